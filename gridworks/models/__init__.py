@@ -1,0 +1 @@
+"""models package."""
