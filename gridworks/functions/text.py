@@ -11,6 +11,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 
 def place_key_of(text: str | None) -> str | None:
@@ -19,7 +20,7 @@ def place_key_of(text: str | None) -> str | None:
     return " ".join(unicodedata.normalize("NFC", text).split()).lower()
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def place_key(text: pd.Series) -> pd.Series:
     """Matching key of typed or stored place names; blank text gives ''."""
     return text.map(place_key_of, na_action="ignore")

@@ -25,6 +25,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
     )
     if checkpoint_dir:
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
@@ -59,14 +60,22 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def has_shared_dir(spark: SparkSession) -> bool:
+    return bool(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably in the shared checkpoint folder and return the copy.
 
     Used where a plan would otherwise recompute an iterative chain; the copy
-    survives the loss of executors because it lives on shared storage.
+    survives the loss of executors because it lives on shared storage. A
+    session without any checkpoint folder caches instead (lost blocks are then
+    recomputed from lineage).
     """
     spark = df.sparkSession
     sc = spark.sparkContext
+    if not has_shared_dir(spark):
+        return df.persist()
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(shared_dir(spark) + "/rdd-checkpoints")
     return df.checkpoint(eager=True)
