@@ -8,3 +8,14 @@ Subpackages:
     models     per-series forecasting models trained inside Spark tasks
     streaming  Structured Streaming versions of the ingest and telemetry jobs
 """
+
+import sys as _sys
+
+try:
+    from pyspark import cloudpickle as _cloudpickle
+
+    # Ship this package's code with every Python task, so executors need no
+    # installed copy of it.
+    _cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+except (ImportError, AttributeError, ValueError):
+    pass
