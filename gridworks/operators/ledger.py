@@ -90,7 +90,7 @@ def _open_step(acc: Column, b: Column) -> Column:
 def clamped_balance(events: DataFrame, entity: str, event_id: str, ts: str, seq: str,
                     s: str = "s", lo: str = "lo", hi: str = "hi", out: str = "balance",
                     block_seconds: int = DAY_SECONDS) -> DataFrame:
-    """Balance after each event, starting at 0 per entity, in order of (ts, seq).
+    """Balance after each event, starting at 0 per entity, in order of (ts, seq, event id).
 
     ``events`` holds one row per event with its function columns (s, lo, hi).
     Returns ``entity, event_id, ts, seq, out``.
@@ -101,7 +101,7 @@ def clamped_balance(events: DataFrame, entity: str, event_id: str, ts: str, seq:
           .withColumn("_blk", F.floor(epoch_seconds(F.col("_ts")) / F.lit(block_seconds))))
     # 1. one composed function per entity and block
     per_block = ev.groupBy("_ent", "_blk").agg(F.aggregate(
-        F.array_sort(F.collect_list(F.struct("_ts", "_seq", F.col("_s").alias("s"), F.col("_lo").alias("lo"),
+        F.array_sort(F.collect_list(F.struct("_ts", "_seq", "_id", F.col("_s").alias("s"), F.col("_lo").alias("lo"),
                                              F.col("_hi").alias("hi")))),
         _identity(), _compose).alias("_f"))
     # 2. opening balance of every block: fold the block functions in order
@@ -114,7 +114,7 @@ def clamped_balance(events: DataFrame, entity: str, event_id: str, ts: str, seq:
     # 3. replay each block from its opening balance, blocks spread over tasks by hash
     staged = (ev.join(opens, on=["_ent", "_blk"])
               .repartition("_ent", "_blk")
-              .sortWithinPartitions("_ent", "_blk", "_ts", "_seq")
+              .sortWithinPartitions("_ent", "_blk", "_ts", "_seq", "_id")
               .select("_ent", "_blk", "_id", "_ts", "_seq", "_start", "_s", "_lo", "_hi"))
     fields = {f.name: f for f in staged.schema.fields}
     result_schema = T.StructType([fields["_ent"], fields["_id"], fields["_ts"], fields["_seq"],

@@ -46,6 +46,22 @@ def normalised_rows(rows, places: int = 6) -> list[tuple]:
     return sorted(out, key=_key)
 
 
+def _close(a, b, tol: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=tol, abs_tol=tol)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, tol) for x, y in zip(a, b))
+    return a == b
+
+
+def _close_rows(raw, ref, places: int) -> bool:
+    """Rows equal up to a tolerance of 10^-places (sorted on values rounded coarser)."""
+    tol = 10.0 ** -places
+    got = sorted((tuple(_norm(v, 12) for v in r) for r in raw), key=lambda r: _key(tuple(_norm(v, places - 3) for v in r)))
+    want = sorted((tuple(_norm(v, 12) for v in r) for r in ref), key=lambda r: _key(tuple(_norm(v, places - 3) for v in r)))
+    return all(_close(g, w, tol) for g, w in zip(got, want))
+
+
 def duckdb_rows(sql: str, tables: dict[str, str]) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
@@ -66,11 +82,8 @@ def compare(df: DataFrame, sql: str, tables: dict[str, str], places: int = 6) ->
     raw = [tuple(r) for r in df.collect()]
     got = normalised_rows(raw, places)
     want = normalised_rows(ref, places)
-    if got != want and len(got) == len(want):
-        # values that differ only in the last rounded digit (half-way cases) are equal
-        coarse = max(places - 2, 0)
-        if normalised_rows(raw, coarse) == normalised_rows(ref, coarse):
-            return problems
+    if got != want and len(got) == len(want) and _close_rows(raw, ref, places):
+        return problems
     if len(got) != len(want):
         problems.append(f"row count {len(got)} vs {len(want)}")
     got_set, want_set = set(got), set(want)

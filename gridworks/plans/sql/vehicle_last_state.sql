@@ -1,4 +1,4 @@
-WITH r AS (SELECT DISTINCT ON (vehicle_id, ts) * FROM fleet_readings ORDER BY vehicle_id, ts)
-SELECT vehicle_id, arg_max(fleet_id, ts) AS fleet_id, max(ts) AS ts, arg_max(charge_kwh, ts) AS charge_kwh,
-       arg_max(frequency_hz, ts) AS frequency_hz
-FROM r WHERE charge_kwh IS NOT NULL GROUP BY vehicle_id
+WITH r AS (SELECT DISTINCT ON (vehicle_id, ts) * FROM fleet_readings ORDER BY vehicle_id, ts), last AS (
+    SELECT *, row_number() OVER (PARTITION BY vehicle_id ORDER BY ts DESC) AS rn FROM r WHERE charge_kwh IS NOT NULL
+)
+SELECT vehicle_id, fleet_id, ts, charge_kwh, frequency_hz FROM last WHERE rn = 1
