@@ -1,0 +1,201 @@
+"""Small recurrent forecasters (Elman RNN, GRU, LSTM) trained per series inside Spark tasks.
+
+Each (series, flavor) group is trained by ``applyInPandas``: sliding windows of
+``length`` steps, inputs = scaled price plus calendar covariates, targets = the
+next scaled price at every step, mean squared error, back-propagation through
+time, Adam. Many series and flavors train in parallel across the cluster; a
+group holds one series, whose size is bounded by its time span.
+
+Forecasts are recursive: the hidden state is warmed up on the last ``context``
+known steps, then each prediction is fed back as the next input together with
+that step's known covariates.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+
+FLAVORS = ("lstm", "gru", "rnn")
+GATES = {"rnn": 1, "gru": 3, "lstm": 4}
+
+
+@dataclass
+class RecurrentParams:
+    hidden: int = 20
+    length: int = 20
+    batch: int = 16
+    epochs: int = 1
+    rate: float = 0.001
+    seed: int = 42
+
+
+def _sigmoid(a):
+    return 1.0 / (1.0 + np.exp(-a))
+
+
+def init(flavor: str, inputs: int, p: RecurrentParams) -> dict[str, np.ndarray]:
+    rng = np.random.default_rng(p.seed)
+    k, h = GATES[flavor], p.hidden
+    s = 1.0 / np.sqrt(h)
+    return {"W": rng.uniform(-s, s, (inputs, k * h)), "U": rng.uniform(-s, s, (h, k * h)), "b": np.zeros(k * h),
+            "Wo": rng.uniform(-s, s, (h, 1)), "bo": np.zeros(1)}
+
+
+def _step(flavor, w, x, h, c):
+    """One cell step; returns new (h, c) and a cache for the backward pass."""
+    H = h.shape[1]
+    if flavor == "rnn":
+        hn = np.tanh(x @ w["W"] + h @ w["U"] + w["b"])
+        return hn, c, (x, h, hn)
+    if flavor == "gru":
+        ax = x @ w["W"] + w["b"]
+        hu = h @ w["U"]
+        z = _sigmoid(ax[:, :H] + hu[:, :H])
+        r = _sigmoid(ax[:, H:2 * H] + hu[:, H:2 * H])
+        hn_part = hu[:, 2 * H:]
+        n = np.tanh(ax[:, 2 * H:] + r * hn_part)
+        hn = (1 - z) * n + z * h
+        return hn, c, (x, h, z, r, n, hn_part)
+    a = x @ w["W"] + h @ w["U"] + w["b"]
+    i, f, g, o = _sigmoid(a[:, :H]), _sigmoid(a[:, H:2 * H]), np.tanh(a[:, 2 * H:3 * H]), _sigmoid(a[:, 3 * H:])
+    cn = f * c + i * g
+    tc = np.tanh(cn)
+    hn = o * tc
+    return hn, cn, (x, h, c, i, f, g, o, tc)
+
+
+def _back(flavor, w, grads, cache, dh, dc):
+    """Backward through one step; accumulates grads, returns (dh_prev, dc_prev)."""
+    if flavor == "rnn":
+        x, h, hn = cache
+        da = dh * (1 - hn * hn)
+        grads["W"] += x.T @ da
+        grads["U"] += h.T @ da
+        grads["b"] += da.sum(0)
+        return da @ w["U"].T, dc
+    if flavor == "gru":
+        x, h, z, r, n, hn_part = cache
+        H = h.shape[1]
+        dn = dh * (1 - z)
+        dz = dh * (h - n)
+        dh_prev = dh * z
+        dan = dn * (1 - n * n)
+        dr = dan * hn_part
+        dar = dr * r * (1 - r)
+        daz = dz * z * (1 - z)
+        dax = np.concatenate([daz, dar, dan], axis=1)
+        dhu = np.concatenate([daz, dar, dan * r], axis=1)
+        grads["W"] += x.T @ dax
+        grads["b"] += dax.sum(0)
+        grads["U"] += h.T @ dhu
+        dh_prev = dh_prev + dhu @ w["U"].T
+        return dh_prev, dc
+    x, h, c, i, f, g, o, tc = cache
+    do = dh * tc
+    dcn = dc + dh * o * (1 - tc * tc)
+    di, dg, df = dcn * g, dcn * i, dcn * c
+    da = np.concatenate([di * i * (1 - i), df * f * (1 - f), dg * (1 - g * g), do * o * (1 - o)], axis=1)
+    grads["W"] += x.T @ da
+    grads["U"] += h.T @ da
+    grads["b"] += da.sum(0)
+    return da @ w["U"].T, dcn * f
+
+
+def _loss_and_grads(flavor, w, X, Y, need_grads=True):
+    """X: (B, L, D), Y: (B, L). Mean squared error of one-step-ahead outputs."""
+    B, L, _ = X.shape
+    H = w["U"].shape[0]
+    h, c = np.zeros((B, H)), np.zeros((B, H))
+    caches, hs = [], []
+    for t in range(L):
+        h, c, cache = _step(flavor, w, X[:, t, :], h, c)
+        caches.append(cache)
+        hs.append(h)
+    Hs = np.stack(hs, axis=1)
+    out = (Hs @ w["Wo"])[:, :, 0] + w["bo"][0]
+    err = out - Y
+    loss = float(np.mean(err * err))
+    if not need_grads:
+        return loss, None
+    grads = {k: np.zeros_like(v) for k, v in w.items()}
+    dout = 2.0 * err / err.size
+    grads["Wo"] += np.einsum("blh,bl->h", Hs, dout)[:, None]
+    grads["bo"] += dout.sum()
+    dh_next, dc_next = np.zeros((B, H)), np.zeros((B, H))
+    for t in reversed(range(L)):
+        dh = dh_next + dout[:, t:t + 1] @ w["Wo"].T
+        dh_next, dc_next = _back(flavor, w, grads, caches[t], dh, dc_next)
+    return loss, grads
+
+
+def windows(inputs: np.ndarray, targets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """All full windows of ``length`` steps: inputs[i:i+L] with targets[i:i+L]."""
+    n = len(inputs) - length + 1
+    if n <= 0:
+        return np.zeros((0, length, inputs.shape[1])), np.zeros((0, length))
+    idx = np.arange(length)[None, :] + np.arange(n)[:, None]
+    return inputs[idx], targets[idx]
+
+
+def train(flavor: str, X: np.ndarray, Y: np.ndarray, Xv: np.ndarray, Yv: np.ndarray,
+          p: RecurrentParams) -> tuple[dict[str, np.ndarray], float, float]:
+    """Fit with Adam; returns weights, last training-epoch loss and validation loss."""
+    w = init(flavor, X.shape[2], p)
+    m = {k: np.zeros_like(v) for k, v in w.items()}
+    v = {k: np.zeros_like(v) for k, v in w.items()}
+    rng = np.random.default_rng(p.seed)
+    b1, b2, eps, step = 0.9, 0.999, 1e-8, 0
+    train_loss = float("nan")
+    for _ in range(p.epochs):
+        order = rng.permutation(len(X))
+        losses = []
+        for s in range(0, len(order), p.batch):
+            sel = order[s:s + p.batch]
+            loss, grads = _loss_and_grads(flavor, w, X[sel], Y[sel])
+            losses.append(loss)
+            step += 1
+            for k in w:
+                m[k] = b1 * m[k] + (1 - b1) * grads[k]
+                v[k] = b2 * v[k] + (1 - b2) * grads[k] * grads[k]
+                w[k] -= p.rate * (m[k] / (1 - b1 ** step)) / (np.sqrt(v[k] / (1 - b2 ** step)) + eps)
+        train_loss = float(np.mean(losses)) if losses else float("nan")
+    val_loss = float("nan")
+    if len(Xv):
+        val_loss = float(np.mean([_loss_and_grads(flavor, w, Xv[s:s + 256], Yv[s:s + 256], False)[0]
+                                  for s in range(0, len(Xv), 256)]))
+    return w, train_loss, val_loss
+
+
+def flatten(w: dict[str, np.ndarray]) -> list[float]:
+    return np.concatenate([w[k].ravel() for k in ("W", "U", "b", "Wo", "bo")]).tolist()
+
+
+def unflatten(flat, flavor: str, inputs: int, hidden: int) -> dict[str, np.ndarray]:
+    k = GATES[flavor]
+    shapes = {"W": (inputs, k * hidden), "U": (hidden, k * hidden), "b": (k * hidden,), "Wo": (hidden, 1), "bo": (1,)}
+    arr, out, at = np.asarray(flat, dtype=np.float64), {}, 0
+    for name, shape in shapes.items():
+        size = int(np.prod(shape))
+        out[name] = arr[at:at + size].reshape(shape)
+        at += size
+    return out
+
+
+def forecast(flavor: str, w: dict[str, np.ndarray], history: np.ndarray, future_cov: np.ndarray) -> np.ndarray:
+    """Recursive forecast: warm up on ``history`` rows (price, covariates...), then
+    predict one step per row of ``future_cov`` feeding predictions back."""
+    H = w["U"].shape[0]
+    h, c = np.zeros((1, H)), np.zeros((1, H))
+    y = 0.0
+    for row in history:
+        h, c, _ = _step(flavor, w, row[None, :], h, c)
+        y = float((h @ w["Wo"])[0, 0] + w["bo"][0])
+    out = np.empty(len(future_cov))
+    for t, cov in enumerate(future_cov):
+        out[t] = y
+        x = np.concatenate([[y], cov])[None, :]
+        h, c, _ = _step(flavor, w, x, h, c)
+        y = float((h @ w["Wo"])[0, 0] + w["bo"][0])
+    return out

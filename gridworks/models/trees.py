@@ -1,0 +1,135 @@
+"""Gradient-boosted regression trees, one ensemble per series, trained in parallel.
+
+The workload is many small series (one per market), so each series' ensemble is
+fitted inside one task by ``groupBy(key).applyInPandas``, with all series
+training at once across the cluster. Within a task the booster is a compact
+histogram method (Friedman's gradient boosting with squared loss): features are
+cut into quantile bins once, and each split search is a ``bincount`` of
+residuals per bin. Training is deterministic, so the same data and settings
+give the same model; ``seed`` is recorded with it.
+"""
+
+from __future__ import annotations
+
+import json
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+
+
+@dataclass
+class BoostParams:
+    trees: int = 100
+    depth: int = 4
+    rate: float = 0.1
+    bins: int = 64
+    min_leaf: int = 1
+    seed: int = 42
+
+
+def _bin(X: np.ndarray, edges: list[np.ndarray]) -> np.ndarray:
+    return np.column_stack([np.searchsorted(e, X[:, j], side="right") for j, e in enumerate(edges)]).astype(np.int32)
+
+
+def _grow(Xb: np.ndarray, g: np.ndarray, nbins: list[int], p: BoostParams):
+    """One tree as flat arrays (feature, split bin, left, right, value); leaves have feature -1."""
+    feature, split, left, right, value = [], [], [], [], []
+
+    def node(idx: np.ndarray, depth: int) -> int:
+        me = len(feature)
+        feature.append(-1)
+        split.append(0)
+        left.append(-1)
+        right.append(-1)
+        value.append(float(g[idx].mean()) if len(idx) else 0.0)
+        if depth == 0 or len(idx) < 2 * p.min_leaf:
+            return me
+        gi = g[idx]
+        total, count = gi.sum(), len(idx)
+        best = (0.0, -1, -1)
+        for j, nb in enumerate(nbins):
+            cnt = np.bincount(Xb[idx, j], minlength=nb)
+            sm = np.bincount(Xb[idx, j], weights=gi, minlength=nb)
+            cl, sl = np.cumsum(cnt)[:-1], np.cumsum(sm)[:-1]
+            cr, sr = count - cl, total - sl
+            ok = (cl >= p.min_leaf) & (cr >= p.min_leaf)
+            if not ok.any():
+                continue
+            with np.errstate(divide="ignore", invalid="ignore"):
+                gain = np.where(ok, sl * sl / cl + sr * sr / cr - total * total / count, -np.inf)
+            b = int(np.argmax(gain))
+            if gain[b] > best[0] + 1e-12:
+                best = (float(gain[b]), j, b)
+        if best[1] < 0:
+            return me
+        _, j, b = best
+        mask = Xb[idx, j] <= b
+        feature[me], split[me] = j, b
+        left[me] = node(idx[mask], depth - 1)
+        right[me] = node(idx[~mask], depth - 1)
+        return me
+
+    node(np.arange(len(g)), p.depth)
+    return (np.array(feature), np.array(split), np.array(left), np.array(right), np.array(value))
+
+
+def _predict_tree(tree, Xb: np.ndarray) -> np.ndarray:
+    feature, split, left, right, value = tree
+    at = np.zeros(len(Xb), dtype=np.int64)
+    for _ in range(64):
+        f = feature[at]
+        inner = f >= 0
+        if not inner.any():
+            break
+        rows = np.nonzero(inner)[0]
+        go_left = Xb[rows, f[rows]] <= split[at[rows]]
+        at[rows] = np.where(go_left, left[at[rows]], right[at[rows]])
+    return value[at]
+
+
+def fit(X: np.ndarray, y: np.ndarray, p: BoostParams = BoostParams()) -> dict:
+    """Fit an ensemble; returns a JSON-serialisable model."""
+    qs = np.linspace(0, 1, p.bins + 1)[1:-1]
+    edges = [np.unique(np.quantile(X[:, j], qs)) for j in range(X.shape[1])]
+    Xb = _bin(X, edges)
+    nbins = [len(e) + 1 for e in edges]
+    base = float(y.mean())
+    pred = np.full(len(y), base)
+    trees = []
+    for _ in range(p.trees):
+        tree = _grow(Xb, y - pred, nbins, p)
+        pred += p.rate * _predict_tree(tree, Xb)
+        trees.append(tree)
+    return {"base": base, "rate": p.rate, "seed": p.seed, "edges": [e.tolist() for e in edges],
+            "trees": [[a.tolist() for a in t] for t in trees]}
+
+
+def predict(model: dict, X: np.ndarray) -> np.ndarray:
+    edges = [np.asarray(e, dtype=np.float64) for e in model["edges"]]
+    Xb = _bin(X, edges)
+    out = np.full(len(X), model["base"])
+    for t in model["trees"]:
+        tree = tuple(np.asarray(a) for a in t)
+        out += model["rate"] * _predict_tree(tree, Xb)
+    return out
+
+
+def fit_predict_groups(features: list[str], target: str, key: str, ts: str, split: str,
+                       p: BoostParams = BoostParams()):
+    """``applyInPandas`` function: fit on a group's train rows, predict its test rows.
+
+    Returns one row per group: key, the model as JSON, and arrays of test
+    instants, actuals and predictions (a group without train rows returns nothing).
+    """
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        train = pdf[pdf[split] == "train"]
+        test = pdf[pdf[split] == "test"].sort_values(ts)
+        if train.empty:
+            return pd.DataFrame(columns=[key, "model", "ts", "actual", "predicted"])
+        model = fit(train[features].to_numpy(dtype=np.float64), train[target].to_numpy(dtype=np.float64), p)
+        predicted = predict(model, test[features].to_numpy(dtype=np.float64)) if len(test) else np.array([])
+        return pd.DataFrame({key: [pdf[key].iloc[0]], "model": [json.dumps(model)],
+                             "ts": [list(test[ts])], "actual": [test[target].tolist()],
+                             "predicted": [predicted.tolist()]})
+    return run

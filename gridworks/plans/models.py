@@ -1,0 +1,206 @@
+"""Forecasting-model jobs: boosted trees on hourly lag features, and recurrent
+networks on scaled 15-minute prices with calendar covariates.
+
+Models are trained per market inside Spark tasks (see ``gridworks.models``); the
+model tables are ordinary DataFrames that can be saved and reloaded by market.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+import numpy as np
+import pandas as pd
+
+from gridworks.models import recurrent
+from gridworks.models.trees import BoostParams, fit_predict_groups
+from gridworks.operators.autocorr import autocorrelation, seasonality
+from gridworks.operators.features import DEFAULT_LAGS
+from gridworks.operators.metrics import accuracy
+from gridworks.plans.features import FEATURE_COLUMNS, hourly_features
+from gridworks.plans.prices import (DEFAULT_CUTOFF, _axis_bounds, calendar_covariates, gap_fill, price_file_ingest,
+                                    split_and_scale)
+
+TREE_FEATURES = [f"{c}_lag{n}" for c in FEATURE_COLUMNS for n in DEFAULT_LAGS] + ["hour"]
+
+
+def tree_models(features: DataFrame, params: BoostParams = BoostParams()) -> DataFrame:
+    """One row per market: the fitted ensemble (JSON) and its test-hour predictions."""
+    cols = ["market", "ts", "split", "price", *TREE_FEATURES]
+    schema = T.StructType([
+        T.StructField("market", T.StringType()), T.StructField("model", T.StringType()),
+        T.StructField("ts", T.ArrayType(T.TimestampType())), T.StructField("actual", T.ArrayType(T.DoubleType())),
+        T.StructField("predicted", T.ArrayType(T.DoubleType()))])
+    data = features.select(*cols).withColumn("hour", F.col("hour").cast("double"))
+    return data.groupBy("market").applyInPandas(
+        fit_predict_groups(TREE_FEATURES, "price", "market", "ts", "split", params), schema)
+
+
+def tree_predictions(models: DataFrame) -> DataFrame:
+    rows = models.select("market", F.arrays_zip("ts", "actual", "predicted").alias("_z")).select(
+        "market", F.explode("_z").alias("_p"))
+    return rows.select("market", F.col("_p.ts").alias("ts"), F.col("_p.actual").alias("actual"),
+                       F.col("_p.predicted").alias("predicted"),
+                       (F.col("_p.predicted") - F.col("_p.actual")).alias("residual"))
+
+
+def tree_rmse(models: DataFrame) -> DataFrame:
+    """RMSE of each market's test-hour forecasts."""
+    p = tree_predictions(models)
+    return p.groupBy("market").agg(F.count("*").cast("bigint").alias("n"),
+                                   F.sqrt(F.avg(F.col("residual") * F.col("residual"))).alias("rmse"))
+
+
+def save_models(models: DataFrame, path: str, partition: str = "market") -> None:
+    """Persist a model table, one folder per market (or flavor)."""
+    models.write.mode("overwrite").partitionBy(partition).parquet(path)
+
+
+def load_models(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path)
+
+
+def price_tree_forecast(spark: SparkSession, root: str, model_dir: str | None = None,
+                        params: BoostParams = BoostParams()) -> DataFrame:
+    """Boosted-tree forecasts of each market's held-out last 24 hours, one step ahead.
+
+    With ``model_dir`` the fitted models (with per-market test RMSE) are saved
+    there and the forecasts are read back from that one fit.
+    """
+    models = tree_models(hourly_features(spark, root), params)
+    if model_dir:
+        scored = models.join(tree_rmse(models), on="market", how="left")
+        save_models(scored, model_dir)
+        models = load_models(spark, model_dir)
+    return tree_predictions(models)
+
+
+# ---------------------------------------------------------------- recurrent networks
+
+DEFAULT_CONTEXT = 20
+HORIZONS = (291, 2910)
+MODEL_SCHEMA = T.StructType([
+    T.StructField("market", T.StringType()), T.StructField("flavor", T.StringType()),
+    T.StructField("context", T.IntegerType()), T.StructField("hidden", T.IntegerType()),
+    T.StructField("inputs", T.IntegerType()), T.StructField("weights", T.ArrayType(T.DoubleType())),
+    T.StructField("train_windows", T.LongType()), T.StructField("train_loss", T.DoubleType()),
+    T.StructField("val_loss", T.DoubleType()), T.StructField("lo", T.DoubleType()), T.StructField("hi", T.DoubleType()),
+    T.StructField("trained_until", T.TimestampType())])
+FORECAST_SCHEMA = T.StructType([
+    T.StructField("market", T.StringType()), T.StructField("flavor", T.StringType()),
+    T.StructField("step", T.IntegerType()), T.StructField("ts", T.TimestampType()),
+    T.StructField("predicted", T.DoubleType())])
+
+
+def recurrent_inputs(spark: SparkSession, root: str, cutoff: dt.datetime = DEFAULT_CUTOFF,
+                     max_lag: int = 500) -> DataFrame:
+    """Scaled gap-filled prices with calendar covariates and the market's context length
+    (its detected period, or 20 steps when it has none), one row per market and step."""
+    prices = price_file_ingest(spark, root)
+    filled = gap_fill(prices, keep_position=True)
+    scaled = split_and_scale(filled, cutoff)
+    covs = calendar_covariates(scaled, _axis_bounds(prices))
+    series = filled.filter(F.col("price_eur_mwh").isNotNull()).select("market", "_pos", "price_eur_mwh")
+    period = seasonality(autocorrelation(series, ["market"], "_pos", "price_eur_mwh", max_lag=max_lag), ["market"],
+                         max_lag=max_lag)
+    context = F.when(F.col("period") > 0, F.col("period")).otherwise(F.lit(DEFAULT_CONTEXT)).cast("int")
+    return (covs.join(period, on="market", how="left").withColumn("context", F.coalesce(context, F.lit(DEFAULT_CONTEXT)))
+            .select("market", "ts", "split", "scaled", "lo", "hi", "hour", "month_scaled", "week", "context"))
+
+
+def _features(pdf: pd.DataFrame) -> np.ndarray:
+    weeks = np.stack([np.asarray(w, dtype=np.float64) for w in pdf["week"]])
+    return np.column_stack([pdf["scaled"].to_numpy(dtype=np.float64), pdf["hour"].to_numpy(dtype=np.float64) / 23.0,
+                            pdf["month_scaled"].to_numpy(dtype=np.float64), weeks])
+
+
+def _train_group(p: recurrent.RecurrentParams):
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("ts")
+        if pdf["scaled"].isna().any() or (pdf["split"] == "train").sum() < p.length + 1:
+            return pd.DataFrame(columns=[f.name for f in MODEL_SCHEMA.fields])
+        x = _features(pdf)
+        train = (pdf["split"] == "train").to_numpy()
+        n_train = int(train.sum())
+        X, Y = recurrent.windows(x[:n_train - 1], x[1:n_train, 0], p.length)
+        Xv, Yv = recurrent.windows(x[n_train:-1], x[n_train + 1:, 0], p.length)
+        flavor = pdf["flavor"].iloc[0]
+        w, train_loss, val_loss = recurrent.train(flavor, X, Y, Xv, Yv, p)
+        return pd.DataFrame({
+            "market": [pdf["market"].iloc[0]], "flavor": [flavor], "context": [int(pdf["context"].iloc[0])],
+            "hidden": [p.hidden], "inputs": [x.shape[1]], "weights": [recurrent.flatten(w)],
+            "train_windows": [len(X)], "train_loss": [train_loss], "val_loss": [val_loss],
+            "lo": [float(pdf["lo"].iloc[0])], "hi": [float(pdf["hi"].iloc[0])],
+            "trained_until": [pdf.loc[train, "ts"].iloc[-1]]})
+    return run
+
+
+def _with_flavors(inputs: DataFrame, flavors=recurrent.FLAVORS) -> DataFrame:
+    return inputs.withColumn("flavor", F.explode(F.array(*[F.lit(f) for f in flavors])))
+
+
+def recurrent_models(inputs: DataFrame, params: recurrent.RecurrentParams = recurrent.RecurrentParams(),
+                     flavors=recurrent.FLAVORS) -> DataFrame:
+    """One model row per market and flavor (weights, losses, scaling bounds, context)."""
+    return _with_flavors(inputs, flavors).groupBy("market", "flavor").applyInPandas(_train_group(params), MODEL_SCHEMA)
+
+
+def _forecast_group(steps: int):
+    def run(series: pd.DataFrame, models: pd.DataFrame) -> pd.DataFrame:
+        if series.empty or models.empty:
+            return pd.DataFrame(columns=[f.name for f in FORECAST_SCHEMA.fields])
+        m = models.iloc[0]
+        series = series.sort_values("ts")
+        x = _features(series)
+        train = (series["split"] == "train").to_numpy()
+        n_train = int(train.sum())
+        w = recurrent.unflatten(m["weights"], m["flavor"], int(m["inputs"]), int(m["hidden"]))
+        history = x[max(0, n_train - int(m["context"])):n_train]
+        future = x[n_train:n_train + steps, 1:]
+        scaled = recurrent.forecast(m["flavor"], w, history, future)
+        lo, hi = float(m["lo"]), float(m["hi"])
+        return pd.DataFrame({"market": m["market"], "flavor": m["flavor"],
+                             "step": np.arange(1, len(scaled) + 1, dtype=np.int32),
+                             "ts": series["ts"].iloc[n_train:n_train + len(scaled)].to_numpy(),
+                             "predicted": lo + scaled * (hi - lo)})
+    return run
+
+
+def recurrent_forecasts(inputs: DataFrame, models: DataFrame, steps: int = max(HORIZONS)) -> DataFrame:
+    """Recursive forecasts of ``steps`` quarter-hours after each model's training end, in EUR/MWh."""
+    series = _with_flavors(inputs)
+    return (series.groupBy("market", "flavor").cogroup(models.groupBy("market", "flavor"))
+            .applyInPandas(_forecast_group(steps), FORECAST_SCHEMA))
+
+
+def price_rnn_train(spark: SparkSession, root: str, model_dir: str | None = None,
+                    params: recurrent.RecurrentParams = recurrent.RecurrentParams()) -> DataFrame:
+    """LSTM, GRU and plain recurrent models per market with their validation loss."""
+    models = recurrent_models(recurrent_inputs(spark, root), params)
+    if model_dir:
+        save_models(models, model_dir, partition="flavor")
+        return load_models(spark, model_dir)
+    return models
+
+
+def price_rnn_forecast(spark: SparkSession, root: str, model_dir: str | None = None,
+                       horizons=HORIZONS) -> DataFrame:
+    """Accuracy of recursive forecasts from the stored models over each horizon after the cutoff.
+
+    Forecasts are scaled back to EUR/MWh before scoring against the ingested prices.
+    """
+    inputs = recurrent_inputs(spark, root)
+    models = load_models(spark, model_dir) if model_dir else recurrent_models(inputs)
+    fc = recurrent_forecasts(inputs, models, max(horizons))
+    actual = price_file_ingest(spark, root).select("market", "ts", F.col("price_eur_mwh").alias("actual"))
+    pairs = fc.join(actual, on=["market", "ts"])
+    scored = [accuracy(pairs.filter(F.col("step") <= h).withColumn("horizon_steps", F.lit(h)),
+                       ["market", "flavor", "horizon_steps"]) for h in horizons]
+    out = scored[0]
+    for s_ in scored[1:]:
+        out = out.unionByName(s_)
+    return out.withColumnRenamed("flavor", "model")

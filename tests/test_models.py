@@ -1,0 +1,76 @@
+"""Model checks: gradients, repeatability, save and load, and skill on a planted signal."""
+
+import datetime as dt
+import math
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from gridworks.models import recurrent, trees
+from gridworks.plans.models import load_models, save_models, tree_models, tree_predictions, TREE_FEATURES
+
+
+@pytest.mark.parametrize("flavor", recurrent.FLAVORS)
+def test_recurrent_gradients_match_finite_differences(flavor):
+    rng = np.random.default_rng(0)
+    X, Y = rng.normal(size=(3, 4, 6)), rng.normal(size=(3, 4))
+    w = recurrent.init(flavor, 6, recurrent.RecurrentParams(hidden=5))
+    _, grads = recurrent._loss_and_grads(flavor, w, X, Y)
+    for name in w:
+        idx = tuple(0 for _ in w[name].shape)
+        old = w[name][idx]
+        w[name][idx] = old + 1e-6
+        up, _ = recurrent._loss_and_grads(flavor, w, X, Y, False)
+        w[name][idx] = old - 1e-6
+        down, _ = recurrent._loss_and_grads(flavor, w, X, Y, False)
+        w[name][idx] = old
+        assert (up - down) / 2e-6 == pytest.approx(grads[name][idx], rel=1e-4, abs=1e-8), name
+
+
+def test_recurrent_training_is_repeatable_and_learns():
+    t = np.arange(600)
+    signal = 0.5 + 0.4 * np.sin(2 * np.pi * t / 24)
+    x = np.column_stack([signal, (t % 24) / 23.0])
+    X, Y = recurrent.windows(x[:-1], x[1:, 0], 20)
+    p = recurrent.RecurrentParams(epochs=5, rate=0.01)
+    w1, loss1, _ = recurrent.train("gru", X, Y, X[:50], Y[:50], p)
+    w2, loss2, _ = recurrent.train("gru", X, Y, X[:50], Y[:50], p)
+    assert loss1 == loss2 and np.allclose(recurrent.flatten(w1), recurrent.flatten(w2))
+    constant = float(np.mean((Y - Y.mean()) ** 2))
+    assert loss1 < constant
+    future = recurrent.forecast("gru", w1, x[-24:], x[:48, 1:])
+    assert future.shape == (48,) and np.isfinite(future).all()
+    back = recurrent.unflatten(recurrent.flatten(w1), "gru", 2, p.hidden)
+    assert all(np.array_equal(back[k], w1[k]) for k in w1)
+
+
+def test_boosted_trees_beat_a_constant_and_repeat():
+    rng = np.random.default_rng(1)
+    X = rng.normal(size=(500, 4))
+    y = 3 * X[:, 0] - 2 * (X[:, 1] > 0) + rng.normal(scale=0.1, size=500)
+    m1 = trees.fit(X[:400], y[:400])
+    m2 = trees.fit(X[:400], y[:400])
+    p1, p2 = trees.predict(m1, X[400:]), trees.predict(m2, X[400:])
+    assert np.array_equal(p1, p2) and np.isfinite(p1).all()
+    assert np.mean((p1 - y[400:]) ** 2) < 0.2 * np.var(y[400:])
+
+
+def test_tree_forecast_per_market_with_save_and_load(spark, scratch):
+    base = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    rows = []
+    for market, shift in (("A", 0.0), ("B", 50.0)):
+        for h in range(300):
+            vals = {f: math.sin(h / 5.0 + i) for i, f in enumerate(TREE_FEATURES)}
+            vals["hour"] = float(h % 24)
+            price = shift + 10 * vals["price_lag1"] + vals["hour"]
+            rows.append((market, base + dt.timedelta(hours=h), "test" if h >= 276 else "train", price,
+                         *[vals[f] for f in TREE_FEATURES]))
+    cols = ["market", "ts", "split", "price", *TREE_FEATURES]
+    feats = spark.createDataFrame(rows, cols).withColumn("hour", F.col("hour").cast("int"))
+    models = tree_models(feats)
+    save_models(models, scratch + "/trees")
+    preds = tree_predictions(load_models(spark, scratch + "/trees"))
+    got = preds.groupBy("market").agg(F.count("*").alias("n"), F.sqrt(F.avg(F.col("residual") ** 2)).alias("rmse"))
+    for r in got.collect():
+        assert r.n == 24 and r.rmse < 3.0
