@@ -24,16 +24,23 @@ def distinct_readings(readings: DataFrame) -> DataFrame:
     return readings.dropDuplicates(["vehicle_id", "ts"])
 
 
+def last_values(cols, ts: str = "ts"):
+    """Values of the latest reading by ``ts`` (NULLs kept). Readings sharing a vehicle and
+    ts are identical copies, so the columns come from one reading; ``max_by`` keeps
+    fixed-width buffers and lets Spark use a hash aggregate."""
+    return [F.max_by(c, ts).alias(c) for c in cols]
+
+
 def imbalance_per_tick(readings: DataFrame, target_hz: float = NOMINAL_HZ) -> DataFrame:
     """Per fleet and minute: each vehicle's last reading, summed charge, mean frequency,
     imbalance = charge - (frequency - target) and the dispatch signal."""
     tick = F.date_trunc("minute", "ts")
     last = (readings.groupBy("fleet_id", "vehicle_id", tick.alias("tick"))
-            .agg(F.max(F.struct("ts", "charge_kwh", "frequency_hz")).alias("_r")))
+            .agg(*last_values(["charge_kwh", "frequency_hz"])))
     per_tick = last.groupBy("fleet_id", "tick").agg(
         F.count(F.lit(1)).alias("vehicles"),
-        F.coalesce(F.sum("_r.charge_kwh"), F.lit(0.0)).alias("charge_sum_kwh"),
-        F.avg("_r.frequency_hz").alias("frequency_hz"))
+        F.coalesce(F.sum("charge_kwh"), F.lit(0.0)).alias("charge_sum_kwh"),
+        F.avg("frequency_hz").alias("frequency_hz"))
     return with_signal(per_tick, target_hz)
 
 
@@ -65,9 +72,8 @@ def fleet_soc_hourly(spark: SparkSession, root: str) -> DataFrame:
     """Hourly fleet state of charge from each vehicle's last reading with a charge value."""
     r = read_table(spark, root, "fleet_readings").filter(F.col("charge_kwh").isNotNull())
     hour = F.date_trunc("hour", "ts")
-    last = (r.groupBy("fleet_id", "vehicle_id", hour.alias("hour"))
-            .agg(F.max(F.struct("ts", "charge_kwh")).alias("_r")))
-    c = F.col("_r.charge_kwh")
+    last = r.groupBy("fleet_id", "vehicle_id", hour.alias("hour")).agg(*last_values(["charge_kwh"]))
+    c = F.col("charge_kwh")
     out = last.groupBy("fleet_id", "hour").agg(
         F.count(F.lit(1)).alias("vehicles"), F.sum(c).alias("total_kwh"), F.avg(c).alias("mean_kwh"),
         F.min(c).alias("min_kwh"), F.max(c).alias("max_kwh"))
@@ -90,8 +96,8 @@ def readings_lateness(spark: SparkSession, root: str) -> DataFrame:
 def vehicle_last_state(spark: SparkSession, root: str) -> DataFrame:
     """Latest reading with a charge value of every vehicle."""
     r = read_table(spark, root, "fleet_readings").filter(F.col("charge_kwh").isNotNull())
-    last = r.groupBy("vehicle_id").agg(F.max(F.struct("ts", "fleet_id", "charge_kwh", "frequency_hz")).alias("_r"))
-    return last.select("vehicle_id", "_r.fleet_id", "_r.ts", "_r.charge_kwh", "_r.frequency_hz")
+    last = r.groupBy("vehicle_id").agg(F.max("ts").alias("ts"), *last_values(["fleet_id", "charge_kwh", "frequency_hz"]))
+    return last.select("vehicle_id", "fleet_id", "ts", "charge_kwh", "frequency_hz")
 
 
 def approx_fleet_hourly_vehicles(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:

@@ -29,7 +29,7 @@ from gridworks.operators.dedupe import keep_first
 from gridworks.plans.fleet import clean_battery_events
 from gridworks.plans.frequency import clean_deviations
 from gridworks.plans.prices import parse_price_rows
-from gridworks.plans.telemetry import with_signal
+from gridworks.plans.telemetry import last_values, with_signal
 
 
 def _source(spark: SparkSession, source_dir: str, schema: T.StructType, files_per_batch: int | None) -> DataFrame:
@@ -130,10 +130,10 @@ def fleet_imbalance_stream(spark: SparkSession, source_dir: str, schema: T.Struc
     """
     readings = _kept_readings(_source(spark, source_dir, schema, files_per_batch), lateness)
     last = (readings.groupBy(F.window("ts", "1 minute").alias("w"), "fleet_id", "vehicle_id")
-            .agg(F.max(F.struct("ts", "charge_kwh", "frequency_hz")).alias("_r")))
+            .agg(*last_values(["charge_kwh", "frequency_hz"])))
     per_tick = (last.groupBy("w", "fleet_id").agg(
-        F.count(F.lit(1)).alias("vehicles"), F.coalesce(F.sum("_r.charge_kwh"), F.lit(0.0)).alias("charge_sum_kwh"),
-        F.avg("_r.frequency_hz").alias("frequency_hz")).withColumn("tick", F.col("w.start")))
+        F.count(F.lit(1)).alias("vehicles"), F.coalesce(F.sum("charge_kwh"), F.lit(0.0)).alias("charge_sum_kwh"),
+        F.avg("frequency_hz").alias("frequency_hz")).withColumn("tick", F.col("w.start")))
     out = with_signal(per_tick, target_hz)
     writer = (out.writeStream.format("parquet").outputMode("append").option("path", target_dir)
               .option("checkpointLocation", checkpoint_dir))
