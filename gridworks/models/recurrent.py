@@ -43,74 +43,64 @@ def init(flavor: str, inputs: int, p: RecurrentParams) -> dict[str, np.ndarray]:
             "Wo": rng.uniform(-s, s, (h, 1)), "bo": np.zeros(1)}
 
 
-def _step(flavor, w, x, h, c):
-    """One cell step; returns new (h, c) and a cache for the backward pass."""
+def _step(flavor, w, ax, h, c):
+    """One cell step from the input projection ``ax = x @ W + b``; returns new (h, c) and a cache."""
     H = h.shape[1]
     if flavor == "rnn":
-        hn = np.tanh(x @ w["W"] + h @ w["U"] + w["b"])
-        return hn, c, (x, h, hn)
+        hn = np.tanh(ax + h @ w["U"])
+        return hn, c, (h, hn)
     if flavor == "gru":
-        ax = x @ w["W"] + w["b"]
         hu = h @ w["U"]
         z = _sigmoid(ax[:, :H] + hu[:, :H])
         r = _sigmoid(ax[:, H:2 * H] + hu[:, H:2 * H])
         hn_part = hu[:, 2 * H:]
         n = np.tanh(ax[:, 2 * H:] + r * hn_part)
         hn = (1 - z) * n + z * h
-        return hn, c, (x, h, z, r, n, hn_part)
-    a = x @ w["W"] + h @ w["U"] + w["b"]
+        return hn, c, (h, z, r, n, hn_part)
+    a = ax + h @ w["U"]
     i, f, g, o = _sigmoid(a[:, :H]), _sigmoid(a[:, H:2 * H]), np.tanh(a[:, 2 * H:3 * H]), _sigmoid(a[:, 3 * H:])
     cn = f * c + i * g
     tc = np.tanh(cn)
     hn = o * tc
-    return hn, cn, (x, h, c, i, f, g, o, tc)
+    return hn, cn, (h, c, i, f, g, o, tc)
 
 
 def _back(flavor, w, grads, cache, dh, dc):
-    """Backward through one step; accumulates grads, returns (dh_prev, dc_prev)."""
+    """Backward through one step; accumulates U grads, returns (d ax, dh_prev, dc_prev)."""
     if flavor == "rnn":
-        x, h, hn = cache
+        h, hn = cache
         da = dh * (1 - hn * hn)
-        grads["W"] += x.T @ da
         grads["U"] += h.T @ da
-        grads["b"] += da.sum(0)
-        return da @ w["U"].T, dc
+        return da, da @ w["U"].T, dc
     if flavor == "gru":
-        x, h, z, r, n, hn_part = cache
-        H = h.shape[1]
+        h, z, r, n, hn_part = cache
         dn = dh * (1 - z)
         dz = dh * (h - n)
-        dh_prev = dh * z
         dan = dn * (1 - n * n)
-        dr = dan * hn_part
-        dar = dr * r * (1 - r)
+        dar = dan * hn_part * r * (1 - r)
         daz = dz * z * (1 - z)
         dax = np.concatenate([daz, dar, dan], axis=1)
         dhu = np.concatenate([daz, dar, dan * r], axis=1)
-        grads["W"] += x.T @ dax
-        grads["b"] += dax.sum(0)
         grads["U"] += h.T @ dhu
-        dh_prev = dh_prev + dhu @ w["U"].T
-        return dh_prev, dc
-    x, h, c, i, f, g, o, tc = cache
+        return dax, dh * z + dhu @ w["U"].T, dc
+    h, c, i, f, g, o, tc = cache
     do = dh * tc
     dcn = dc + dh * o * (1 - tc * tc)
     di, dg, df = dcn * g, dcn * i, dcn * c
     da = np.concatenate([di * i * (1 - i), df * f * (1 - f), dg * (1 - g * g), do * o * (1 - o)], axis=1)
-    grads["W"] += x.T @ da
     grads["U"] += h.T @ da
-    grads["b"] += da.sum(0)
-    return da @ w["U"].T, dcn * f
+    return da, da @ w["U"].T, dcn * f
 
 
 def _loss_and_grads(flavor, w, X, Y, need_grads=True):
     """X: (B, L, D), Y: (B, L). Mean squared error of one-step-ahead outputs."""
-    B, L, _ = X.shape
+    B, L, D = X.shape
     H = w["U"].shape[0]
+    AX = X @ w["W"] + w["b"]
     h, c = np.zeros((B, H)), np.zeros((B, H))
     caches, hs = [], []
     for t in range(L):
-        h, c, cache = _step(flavor, w, X[:, t, :], h, c)
+        h, c, cache = _step(flavor, w, AX[:, t, :], h, c)
         caches.append(cache)
         hs.append(h)
     Hs = np.stack(hs, axis=1)
@@ -123,10 +113,13 @@ def _loss_and_grads(flavor, w, X, Y, need_grads=True):
     dout = 2.0 * err / err.size
     grads["Wo"] += np.einsum("blh,bl->h", Hs, dout)[:, None]
     grads["bo"] += dout.sum()
+    dAX = np.empty_like(AX)
     dh_next, dc_next = np.zeros((B, H)), np.zeros((B, H))
     for t in reversed(range(L)):
         dh = dh_next + dout[:, t:t + 1] @ w["Wo"].T
-        dh_next, dc_next = _back(flavor, w, grads, caches[t], dh, dc_next)
+        dAX[:, t, :], dh_next, dc_next = _back(flavor, w, grads, caches[t], dh, dc_next)
+    grads["W"] += X.reshape(-1, D).T @ dAX.reshape(-1, dAX.shape[2])
+    grads["b"] += dAX.sum(axis=(0, 1))
     return loss, grads
 
 
@@ -190,12 +183,12 @@ def forecast(flavor: str, w: dict[str, np.ndarray], history: np.ndarray, future_
     h, c = np.zeros((1, H)), np.zeros((1, H))
     y = 0.0
     for row in history:
-        h, c, _ = _step(flavor, w, row[None, :], h, c)
+        h, c, _ = _step(flavor, w, row[None, :] @ w["W"] + w["b"], h, c)
         y = float((h @ w["Wo"])[0, 0] + w["bo"][0])
     out = np.empty(len(future_cov))
     for t, cov in enumerate(future_cov):
         out[t] = y
         x = np.concatenate([[y], cov])[None, :]
-        h, c, _ = _step(flavor, w, x, h, c)
+        h, c, _ = _step(flavor, w, x @ w["W"] + w["b"], h, c)
         y = float((h @ w["Wo"])[0, 0] + w["bo"][0])
     return out
