@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gridworks.functions.parsing import strip_ws
 from gridworks.operators.dedupe import keep_latest
 from gridworks.operators.metrics import accuracy
-from gridworks.plans.prices import _axis_bounds, calendar_covariates, price_file_ingest
+from gridworks.plans.prices import axis_bounds, calendar_covariates, price_file_ingest
 from gridworks.sources.tables import read_table
 
 
@@ -38,7 +38,7 @@ def forecast_latest(spark: SparkSession, root: str) -> DataFrame:
 def forecast_step_covariates(spark: SparkSession, root: str) -> DataFrame:
     """Calendar covariates of every forecast step and whether it lies on the market's price axis."""
     latest = forecast_latest(spark, root)
-    bounds = _axis_bounds(price_file_ingest(spark, root)).select("market", "first_ts", "last_ts")
+    bounds = axis_bounds(price_file_ingest(spark, root)).select("market", "first_ts", "last_ts")
     with_bounds = latest.join(bounds, on="market", how="left")
     cov = calendar_covariates(with_bounds, bounds, ts="target_ts")
     covered = F.coalesce((F.col("target_ts") >= F.col("first_ts")) & (F.col("target_ts") <= F.col("last_ts")),

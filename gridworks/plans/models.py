@@ -22,7 +22,7 @@ from gridworks.operators.autocorr import autocorrelation, seasonality
 from gridworks.operators.features import DEFAULT_LAGS
 from gridworks.operators.metrics import accuracy
 from gridworks.plans.features import FEATURE_COLUMNS, hourly_features
-from gridworks.plans.prices import (DEFAULT_CUTOFF, _axis_bounds, calendar_covariates, gap_fill, price_file_ingest,
+from gridworks.plans.prices import (DEFAULT_CUTOFF, axis_bounds, calendar_covariates, gap_fill, price_file_ingest,
                                     split_and_scale)
 
 TREE_FEATURES = [f"{c}_lag{n}" for c in FEATURE_COLUMNS for n in DEFAULT_LAGS] + ["hour"]
@@ -103,7 +103,7 @@ def recurrent_inputs(spark: SparkSession, root: str, cutoff: dt.datetime = DEFAU
     prices = price_file_ingest(spark, root)
     filled = gap_fill(prices, keep_position=True)
     scaled = split_and_scale(filled, cutoff)
-    covs = calendar_covariates(scaled, _axis_bounds(prices))
+    covs = calendar_covariates(scaled, axis_bounds(prices))
     series = filled.filter(F.col("price_eur_mwh").isNotNull()).select("market", "_pos", "price_eur_mwh")
     period = seasonality(autocorrelation(series, ["market"], "_pos", "price_eur_mwh", max_lag=max_lag), ["market"],
                          max_lag=max_lag)

@@ -60,7 +60,8 @@ def quarantine_prices(rows: DataFrame) -> DataFrame:
     return bad.select(*cols).unionByName(dupes.select(*cols))
 
 
-def _axis_bounds(prices: DataFrame) -> DataFrame:
+def axis_bounds(prices: DataFrame) -> DataFrame:
+    """First and last instant and mean price of each market's series."""
     return prices.groupBy("market").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
                                         F.avg("price_eur_mwh").alias("mean_price"))
 
@@ -68,7 +69,7 @@ def _axis_bounds(prices: DataFrame) -> DataFrame:
 def gap_fill(prices: DataFrame, keep_position: bool = False) -> DataFrame:
     """Complete 15-minute axis per market from its first to last instant; holes and NULL
     prices take the market mean and are flagged ``imputed``."""
-    bounds = _axis_bounds(prices)
+    bounds = axis_bounds(prices)
     axis = regular_axis(bounds, ["market"], "first_ts", "last_ts", STEP_SECONDS)
     filled = (axis.join(prices, on=["market", "ts"], how="left")
               .join(bounds.select("market", "mean_price"), on="market")
@@ -213,7 +214,7 @@ def price_minmax_scale(spark: SparkSession, root: str, cutoff: dt.datetime = DEF
 def price_covariates(spark: SparkSession, root: str) -> DataFrame:
     """Hour, scaled month and one-hot ISO week for every step of each market's axis."""
     prices = price_file_ingest(spark, root)
-    bounds = _axis_bounds(prices)
+    bounds = axis_bounds(prices)
     axis = regular_axis(bounds, ["market"], "first_ts", "last_ts", STEP_SECONDS).select("market", "ts")
     cov = calendar_covariates(axis, bounds)
     return cov.select("market", "ts", F.col("hour").cast("int").alias("hour"), "month_scaled",

@@ -104,6 +104,11 @@ def resolve_requests(requests: DataFrame, places: DataFrame) -> DataFrame:
                     F.when(resolved, F.col("lat")).alias("lat"), F.when(resolved, F.col("lon")).alias("lon")))
 
 
+def rejected_requests(resolved: DataFrame) -> DataFrame:
+    """Requests that could not be resolved (empty or unknown), for their own table."""
+    return resolved.filter(F.col("status") != "resolved").select("request_id", "requested_at", "place", "status")
+
+
 # ---------------------------------------------------------------- jobs
 
 

@@ -1,10 +1,8 @@
 """Literal cases for each job family, built from small rows in the tests."""
 
 import datetime as dt
-import math
 
 import pytest
-from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from gridworks.operators.autocorr import autocorrelation, seasonality
@@ -189,5 +187,8 @@ def test_station_pages_and_places(spark):
                                    "place_id long, name string, country string, lat double, lon double, population long")
     reqs = spark.createDataFrame([(1, "  SPRINGFIELD\t"), (2, ""), (3, None), (4, "Nowhere")],
                                  "request_id long, place string").withColumn("requested_at", F.current_timestamp())
-    got = {r.request_id: (r.status, r.place_id) for r in resolve_requests(reqs, places).collect()}
+    resolved = resolve_requests(reqs, places)
+    got = {r.request_id: (r.status, r.place_id) for r in resolved.collect()}
     assert got == {1: ("resolved", 2), 2: ("empty", None), 3: ("empty", None), 4: ("unknown", None)}
+    from gridworks.plans.stations import rejected_requests
+    assert sorted(r.request_id for r in rejected_requests(resolved).collect()) == [2, 3, 4]
