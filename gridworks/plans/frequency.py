@@ -82,19 +82,21 @@ def seasonality_report(series: DataFrame, max_lag: int = 500) -> DataFrame:
                       F.coalesce(F.col("period"), F.lit(0)).cast("int").alias("period"))
 
 
-def run_frequency_pipeline(lines: DataFrame, out_root: str, strict: bool = False) -> dict[str, str]:
+def run_frequency_pipeline(lines: DataFrame, out_root: str, strict: bool = False,
+                           mode: str = "errorifexists") -> dict[str, str]:
     """The whole file flow: clean → monthly archives → reload → impute → series CSV → report.
 
     Writes ``archive/``, ``quarantine/``, ``series/`` and ``report/`` below
-    ``out_root`` and returns their paths.
+    ``out_root`` and returns their paths. Existing output is an error unless
+    ``mode`` says otherwise.
     """
     spark = lines.sparkSession
     paths = {name: f"{out_root.rstrip('/')}/{name}" for name in ("archive", "quarantine", "series", "report")}
-    write_monthly_archives(clean_deviations(lines, strict=strict), paths["archive"])
-    quarantine_lines(lines).write.mode("overwrite").parquet(paths["quarantine"])
+    write_monthly_archives(clean_deviations(lines, strict=strict), paths["archive"], mode=mode)
+    quarantine_lines(lines).write.mode(mode).parquet(paths["quarantine"])
     reloaded = read_monthly_archives(spark, paths["archive"])
-    write_series_csv(impute_hz(reloaded), paths["series"])
-    seasonality_report(read_series_csv(spark, paths["series"])).write.mode("overwrite").parquet(paths["report"])
+    write_series_csv(impute_hz(reloaded), paths["series"], mode=mode)
+    seasonality_report(read_series_csv(spark, paths["series"])).write.mode(mode).parquet(paths["report"])
     return paths
 
 

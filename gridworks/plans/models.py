@@ -55,9 +55,9 @@ def tree_rmse(models: DataFrame) -> DataFrame:
                                    F.sqrt(F.avg(F.col("residual") * F.col("residual"))).alias("rmse"))
 
 
-def save_models(models: DataFrame, path: str, partition: str = "market") -> None:
+def save_models(models: DataFrame, path: str, partition: str = "market", mode: str = "errorifexists") -> None:
     """Persist a model table, one folder per market (or flavor)."""
-    models.write.mode("overwrite").partitionBy(partition).parquet(path)
+    models.write.mode(mode).partitionBy(partition).parquet(path)
 
 
 def load_models(spark: SparkSession, path: str) -> DataFrame:

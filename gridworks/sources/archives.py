@@ -31,13 +31,14 @@ def _archive_schema() -> T.StructType:
             .add("year", T.IntegerType()).add("month", T.IntegerType()).add("recorder_id", T.LongType()))
 
 
-def write_monthly_archives(df: DataFrame, root: str, value: str = "deviation_mhz", decimals: int = 1) -> None:
+def write_monthly_archives(df: DataFrame, root: str, value: str = "deviation_mhz", decimals: int = 1,
+                           mode: str = "errorifexists") -> None:
     """Write ``recorder_id, ts, value, year, month`` rows as one gzip CSV per recorder-month."""
     out = (df.repartition("recorder_id", "year", "month")
            .sortWithinPartitions("recorder_id", "year", "month", "ts")
            .select(F.date_format("ts", "yyyy-MM-dd HH:mm:ss").alias("Time"),
                    format_fixed(F.col(value), decimals).alias("Frequency"), "year", "month", "recorder_id"))
-    (out.write.mode("overwrite").partitionBy("year", "month", "recorder_id")
+    (out.write.mode(mode).partitionBy("year", "month", "recorder_id")
      .option("header", "true").option("compression", "gzip").csv(root))
 
 
@@ -49,7 +50,7 @@ def read_monthly_archives(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_series_csv(df: DataFrame, root: str, key: tuple[str, ...] = ("recorder_id", "year", "month"),
-                     ts: str = "ts", value: str = "frequency_hz") -> None:
+                     ts: str = "ts", value: str = "frequency_hz", mode: str = "errorifexists") -> None:
     """CSV per key with a header and the row position (0-based, time order) as first column.
 
     Positions come from a window per recorder-month, a group bounded by the
@@ -59,7 +60,7 @@ def write_series_csv(df: DataFrame, root: str, key: tuple[str, ...] = ("recorder
     out = (df.withColumn("position", pos).repartition(*key).sortWithinPartitions(*key, ts)
            .select("position", F.date_format(ts, "yyyy-MM-dd HH:mm:ss").alias("Time"),
                    F.col(value).alias("Frequency"), *key))
-    out.write.mode("overwrite").partitionBy(*key).option("header", "true").csv(root)
+    out.write.mode(mode).partitionBy(*key).option("header", "true").csv(root)
 
 
 def read_series_csv(spark: SparkSession, root: str) -> DataFrame:
