@@ -70,7 +70,9 @@ def ingest_price_stream(spark: SparkSession, source_dir: str, schema: T.StructTy
     """Typed price table kept correct across batches and restarts.
 
     Within a batch the first row in file order wins; a market and instant
-    already in the table is never replaced by a later batch.
+    already in the table is never replaced by a later batch. Progress lives in
+    the checkpoint; the keys already seen are the target table's own keys, so
+    a replayed or re-read batch adds nothing.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_price_rows(batch).filter(F.col("ts").isNotNull() & F.col("_price_ok"))
