@@ -7,8 +7,15 @@ candidates come from an equi-join on neighbouring cells.
 k best candidates from the 3 x 3 cells around it, and the answer is certified
 exact when the k-th distance is below the *clearance*: the shortest distance
 from the point to anything outside those cells. Only uncertified points go on
-to the next, coarser level; the last level spans the globe. Each level's
-leftover points are checkpointed so the chain is not recomputed.
+to the next, coarser level. Points still open after the last level (far from
+all targets) use per-cell target summaries instead: each non-empty 1-degree
+cell has a centre and the exact largest distance R from it to its targets, so
+for a point at distance D from the centre every target in the cell lies
+between D - R and D + R. Ordering cells by D + R gives a bound that already
+holds k targets, and only cells whose D - R is within that bound contribute
+candidates. The summary table has at most 180 x 360 rows whatever the number
+of targets, so it is broadcast. Each level's leftover points are checkpointed
+so the chain is not recomputed.
 
 ``count_within`` covers the whole search circle with cells, widening the
 longitude span with latitude and wrapping at the 180th meridian.
@@ -24,8 +31,10 @@ from pyspark.sql import functions as F
 from gridworks.functions.geo import EARTH_RADIUS_KM, KM_PER_DEGREE, haversine_km
 from gridworks.session import cut_lineage
 
-# Cell sizes in degrees; each divides 180 and 360, and the last covers the globe.
-LEVELS_DEG = (0.05, 0.2, 1.0, 4.5, 18.0, 45.0, 180.0)
+# Cell sizes in degrees of the neighbourhood search; each divides 180 and 360.
+LEVELS_DEG = (0.05, 0.2, 1.0, 4.5, 18.0)
+# Cell size of the target summaries used for points left after the last level.
+SUMMARY_CELL_DEG = 1.0
 CLEARANCE_MARGIN_KM = 1e-6
 
 
@@ -78,8 +87,7 @@ def nearest_k(points: DataFrame, targets: DataFrame, k: int, point_id: str = "po
     pts = points.select(F.col(point_id).alias("_pid"), F.col("lat").alias("_plat"), F.col("lon").alias("_plon"))
     tg = targets.select(F.col(target_id).alias("_tid"), F.col("lat").alias("_tlat"), F.col("lon").alias("_tlon"))
     results = []
-    for depth, c in enumerate(levels):
-        last = depth == len(levels) - 1
+    for c in levels:
         pts = cut_lineage(pts)
         cells = (pts.withColumn("_ci", _lat_cell(F.col("_plat"), c)).withColumn("_cj", _lon_cell(F.col("_plon"), c))
                  .withColumn("_clear", _clearance_km(F.col("_plat"), F.col("_plon"), F.col("_ci"), F.col("_cj"), c)))
@@ -91,15 +99,13 @@ def nearest_k(points: DataFrame, targets: DataFrame, k: int, point_id: str = "po
                                                         F.col("_tlon"))))
         ranked = cand.withColumn("rank", F.row_number().over(
             Window.partitionBy("_pid").orderBy("distance_km", "_tid"))).filter(F.col("rank") <= k)
-        if last:
-            results.append(ranked.select("_pid", "rank", "_tid", "distance_km"))
-            break
         summary = (ranked.groupBy("_pid").agg(F.count(F.lit(1)).alias("_found"), F.max("distance_km").alias("_dk"))
                    .join(cells.select("_pid", "_clear"), on="_pid")
                    .filter((F.col("_found") == k) & (F.col("_dk") < F.col("_clear") - F.lit(CLEARANCE_MARGIN_KM)))
                    .select("_pid"))
         results.append(ranked.join(summary, on="_pid", how="left_semi").select("_pid", "rank", "_tid", "distance_km"))
         pts = pts.join(summary, on="_pid", how="left_anti")
+    results.append(_summary_search(cut_lineage(pts), tg, k))
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
@@ -107,6 +113,33 @@ def nearest_k(points: DataFrame, targets: DataFrame, k: int, point_id: str = "po
                       F.col("_tid").alias(target_id), "distance_km")
 
 
+def _summary_search(pts: DataFrame, tg: DataFrame, k: int, c: float = SUMMARY_CELL_DEG) -> DataFrame:
+    """Exact k nearest for the remaining points through bounded per-cell target summaries."""
+    centre_lat = F.least(F.lit(90.0), (F.col("ci") + F.lit(0.5)) * F.lit(c) - F.lit(90.0))
+    centre_lon = (F.col("cj") + F.lit(0.5)) * F.lit(c) - F.lit(180.0)
+    tcells = (tg.withColumn("ci", _lat_cell(F.col("_tlat"), c)).withColumn("cj", _lon_cell(F.col("_tlon"), c))
+              .withColumn("_clat", centre_lat).withColumn("_clon", centre_lon))
+    cells = tcells.groupBy("ci", "cj", "_clat", "_clon").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.max(haversine_km(F.col("_clat"), F.col("_clon"), F.col("_tlat"), F.col("_tlon"))).alias("_r"))
+    # at most 180/c * 360/c (+ one pole row) summaries, independent of the number of targets
+    pairs = (pts.withColumn("_all", F.lit(0))
+             .join(F.broadcast(cells.withColumn("_all", F.lit(0))), on="_all")
+             .withColumn("_d", haversine_km(F.col("_plat"), F.col("_plon"), F.col("_clat"), F.col("_clon")))
+             .withColumn("_lb", F.col("_d") - F.col("_r") - F.lit(CLEARANCE_MARGIN_KM))
+             .withColumn("_ub", F.col("_d") + F.col("_r")))
+    by_ub = Window.partitionBy("_pid").orderBy("_ub", "ci", "cj")
+    pairs = pairs.withColumn("_cum", F.sum("_n").over(by_ub.rowsBetween(Window.unboundedPreceding, 0)))
+    bound = F.min(F.when(F.col("_cum") >= k, F.col("_ub"))).over(Window.partitionBy("_pid"))
+    chosen = (pairs.withColumn("_bound", F.coalesce(bound, F.lit(float("inf"))))
+              .filter(F.col("_lb") <= F.col("_bound")).select("_pid", "_plat", "_plon", "ci", "cj"))
+    cand = (chosen.join(tcells.select("ci", "cj", "_tid", "_tlat", "_tlon"), on=["ci", "cj"])
+            .withColumn("distance_km", haversine_km(F.col("_plat"), F.col("_plon"), F.col("_tlat"), F.col("_tlon"))))
+    ranked = cand.withColumn("rank", F.row_number().over(
+        Window.partitionBy("_pid").orderBy("distance_km", "_tid"))).filter(F.col("rank") <= k)
+    return ranked.select("_pid", "rank", "_tid", "distance_km")
+
+
 def _span_cells(lo: Column, hi: Column) -> Column:
     return F.sequence(lo, hi)
 

@@ -117,3 +117,20 @@ def test_blocked_ledger_matches_sequential_fold(spark):
         for _, i, _, _, s, lo, hi in sorted((r for r in rows if r[0] == ent), key=lambda r: (r[2], r[3], r[1])):
             x = min(hi, max(lo, x + s))
             assert math.isclose(got[i], x, abs_tol=1e-9), i
+
+
+def test_nearest_k_far_points_and_short_target_lists(spark):
+    rng = random.Random(17)
+    # targets only in one small region, so distant points must be answered from the cell summaries
+    targets = [(3000 + i, 35 + rng.uniform(0, 10), -100 + rng.uniform(0, 15)) for i in range(80)]
+    targets += [(4000, 89.95, 45.0), (4001, -60.0, 179.99)]
+    points = _points(rng, 25, 1)
+    tdf = spark.createDataFrame(targets, "target_id long, lat double, lon double")
+    pdf = spark.createDataFrame(points, "point_id long, lat double, lon double")
+    for k in (30, 200):
+        got = {}
+        for r in nearest_k(pdf, tdf, k).collect():
+            got.setdefault(r.point_id, []).append((r.rank, r.target_id, round(r.distance_km, 6)))
+        for pid, lat, lon in points:
+            ranked = sorted((haversine(lat, lon, tl, to), tid) for tid, tl, to in targets)[:k]
+            assert sorted(got[pid]) == [(i + 1, tid, round(d, 6)) for i, (d, tid) in enumerate(ranked)], (k, pid)
