@@ -121,3 +121,20 @@ def fleet_signal_daily(spark: SparkSession, root: str) -> DataFrame:
     return out.select("fleet_id", "day", *[F.col(c).cast("bigint").alias(c) for c in
                                             ("ticks", "charge_ticks", "discharge_ticks", "null_ticks")],
                       "mean_imbalance")
+
+
+def fleet_dispatch_energy(spark: SparkSession, root: str) -> DataFrame:
+    """Energy the dispatch signals request per fleet and UTC day.
+
+    Each minute tick asks every reporting vehicle of the fleet to charge or
+    discharge at the signal's rate for one minute: dispatch_kw x vehicles / 60
+    kWh. Ticks without a signal request nothing.
+    """
+    ticks = fleet_imbalance(spark, root)
+    energy = F.col("dispatch_kw") * F.col("vehicles") / F.lit(60.0)
+    out = ticks.groupBy("fleet_id", F.to_date("tick").alias("day")).agg(
+        F.coalesce(F.sum(F.when(F.col("signal") == "charge", energy)), F.lit(0.0)).alias("charge_kwh"),
+        F.coalesce(F.sum(F.when(F.col("signal") == "discharge", energy)), F.lit(0.0)).alias("discharge_kwh"),
+        F.sum(F.when(F.col("signal").isNotNull(), F.col("vehicles"))).cast("bigint").alias("vehicle_minutes"))
+    return out.select("fleet_id", "day", "charge_kwh", "discharge_kwh",
+                      F.coalesce(F.col("vehicle_minutes"), F.lit(0)).cast("bigint").alias("vehicle_minutes"))
