@@ -11,6 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridworks.llm.storage import text_rows
+
 #: Families of ISO 639-1 codes; any other language is a family of its own.
 FAMILIES = {
     "germanic": ("af", "da", "de", "en", "is", "nb", "nl", "nn", "no", "sv"),
@@ -153,4 +155,5 @@ def identify(docs: DataFrame, model: dict, id_col: str = "doc_id", text_col: str
 
     Null texts and texts without a letter are ``und`` with score 0; repeated rows are judged alike.
     """
-    return docs.select(id_col, predicted(model, F.col(text_col)).alias("found")).select(id_col, "found.lang_pred", "found.score")
+    return text_rows(docs, id_col, text_col).select(F.col("id").alias(id_col), predicted(model, F.col("text")).alias("found")).select(
+        id_col, "found.lang_pred", "found.score")

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridworks.llm.storage import saved
+from gridworks.llm.storage import saved, text_rows
 from gridworks.llm.tokens import Encoder, pack_ids
 
 #: Pieces ranked by one task for one length.
@@ -88,7 +88,7 @@ def cut_pieces(docs: DataFrame, definition: str, size: int, end_id: int, id_col:
             yield pa.RecordBatch.from_arrays([batch[0].take(pa.array(columns[0])), *map(pa.array, columns[1:])],
                                              names=["id", "start", "length", "ids_crc32", "doc_tokens"])
 
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    rows = text_rows(docs, id_col, text_col)
     kind = rows.schema["id"].dataType.simpleString()
     return rows.mapInArrow(run, f"id {kind}, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint")
 

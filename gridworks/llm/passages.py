@@ -17,9 +17,11 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridworks.llm.storage import text_rows
+
 #: Words in the runs whose hashes compete as minimisers.
 ANCHOR = 8
-#: Words of text whose windows are computed at once (a longer text is taken whole).
+#: Words of text whose windows are computed and compared at once (a longer text is taken whole).
 BATCH_WORDS = 2_000_000
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -168,17 +170,18 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     Ranges of one document may overlap. Rows with a null id or text have none.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, words = [], 0
         for batch in batches:
-            order = np.argsort(batch[0].to_numpy(), kind="stable")
-            held, words = [], 0
-            for i in order.tolist():
-                held.append((batch[0][i].as_py(), batch[1][i].as_py().encode().split()))
+            for i, text in zip(batch[0].to_pylist(), batch[1]):
+                held.append((i, text.as_py().encode().split()))
                 words += len(held[-1][1])
-                if words > BATCH_WORDS or i == order[-1]:
-                    yield from _windows_of(held, width)
+                if words > BATCH_WORDS:
+                    yield from _windows_of(sorted(held, key=lambda h: h[0]), width)
                     held, words = [], 0
+        if held:
+            yield from _windows_of(sorted(held, key=lambda h: h[0]), width)
 
-    rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")).na.drop()
+    rows = text_rows(docs, id_col, text_col).select(F.col("id").cast("bigint").alias("id"), "text").na.drop()
     windows = rows.mapInArrow(cut, SCHEMA).repartition("bucket").sortWithinPartitions("bucket", "id", "start")
     return windows.mapInArrow(lambda batches: _repeats(batches, width), SCHEMA).select("id", "start", "length")
 
@@ -194,7 +197,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     ranges = (repeated_passages(docs, id_col, text_col, width).groupBy("id")
               .agg(F.collect_set(F.struct("start", "length")).alias("ranges")))
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(ranges, "id", "left")
+    rows = text_rows(docs, id_col, text_col).join(ranges, "id", "left")
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridworks.llm.components import connected_components
-from gridworks.llm.storage import saved
+from gridworks.llm.storage import saved, text_rows
 
 #: Shingles whose bits are counted at once; bounds the memory a long text takes.
 BLOCK = 1 << 16
@@ -48,7 +48,7 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             values = [fingerprint(text.as_py(), shingle) for text in batch[1]]
             yield pa.RecordBatch.from_arrays([batch[0], pa.array(values, pa.int64())], names=["id", "fp"])
 
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    rows = text_rows(docs, id_col, text_col)
     return rows.mapInArrow(compute, f"id {rows.schema['id'].dataType.simpleString()}, fp bigint")
 
 

@@ -21,15 +21,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from gridworks.llm.storage import text_rows
+
 #: Distinct pieces whose ids a task keeps at hand before it starts afresh.
-KEPT_PIECES = 1_000_000
+KEPT_PIECES = 500_000
 #: Byte-level BPE writes the bytes 0x80-0xFF as these characters.
 BYTE_SYMBOLS = {b: chr(b) for b in (*range(0xA1, 0xAD), *range(0xAE, 0x100))}
 BYTE_SYMBOLS |= {b: chr(0x122 + i) for i, b in enumerate((*range(0x80, 0xA1), 0xAD))}
 #: Letters below this are whole characters of Latin alphabets, which composition leaves alone.
 LATIN_END = "\u0180"
 #: Bytes of ids handed back to Spark at once; those of a longer text go alone.
-BATCH_BYTES = 1 << 24
+BATCH_BYTES = 1 << 22
+#: Texts decoded at once.
+BATCH_TEXTS = 500
 
 
 def token_texts(tokenizer: Tokenizer) -> list[str]:
@@ -125,7 +129,7 @@ def encode(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: s
                     yield pa.RecordBatch.from_arrays([batch[0].slice(at, len(held)), ids], names=["id", "ids"])
                     held, size, at = [], 0, i
 
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    rows = text_rows(docs, id_col, text_col)
     kind = rows.schema["id"].dataType.simpleString()
     return rows.mapInArrow(run, f"id {kind}, ids array<int>").withColumnRenamed("id", id_col)
 
@@ -147,6 +151,7 @@ def decode(rows: DataFrame, definition: str, ids_col: str = "ids", to: str = "te
         else:
             one = lambda ids: tokenizer.decode(ids.tolist(), skip_special_tokens=False)
         for ids in batches:
-            yield ids.map(lambda x: "" if x is None else one(x))
+            for at in range(0, len(ids), BATCH_TEXTS):
+                yield ids.iloc[at: at + BATCH_TEXTS].map(lambda x: "" if x is None else one(x))
 
     return rows.withColumn(to, texts(F.col(ids_col)))
