@@ -108,17 +108,18 @@ def similar_vectors(rows: DataFrame, least: float = 0.93, id_col: str = "vec_id"
     come near enough are traversed together, each pair in a task of its own; it reports one
     row per linked vector, never the pairs.
     """
-    unit = usable(rows, id_col, vector_col, F.col(label_col).cast("string").alias("label")).filter("label is not null").withColumn(
-        "v", F.expr("transform(v, x -> x / sqrt(aggregate(v, 0D, (s, y) -> s + y * y)))"))
+    proper = usable(rows, id_col, vector_col, F.col(label_col).cast("string").alias("label")).filter("label is not null")
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
                 points = matrix(batch["v"])
-                key = hilbert_keys(points, 0, points.shape[1] ** -0.5)
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(key)], names=[*batch.schema.names, "key"])
+                points = points / np.sqrt((points ** 2).sum(1))[:, None]
+                vectors = pa.FixedSizeListArray.from_arrays(points.ravel(), points.shape[1]).cast(pa.list_(pa.float64()))
+                yield pa.RecordBatch.from_arrays([batch["id"], vectors, batch["label"], pa.array(hilbert_keys(points, 0, points.shape[1] ** -0.5))],
+                                                 names=["id", "v", "label", "key"])
 
-    ordered = (unit.mapInArrow(keys, "id bigint, v array<double>, label string, key bigint")
+    ordered = (proper.mapInArrow(keys, "id bigint, v array<double>, label string, key bigint")
                .repartitionByRange("label", "key").sortWithinPartitions("label", "key", "id"))
     trees = saved(ordered.mapInArrow(_trees, TREE), "trees")
 
