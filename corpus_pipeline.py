@@ -29,10 +29,11 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that an earlier one has; those with nothing left go."""
-    kept = passages.remove_repeats(docs).filter("n_removed > 0").select("doc_id", "n_words", "n_removed", "kept")
-    text = F.coalesce("kept", "text")
-    return docs.join(kept, "doc_id", "left").filter("n_removed is null or n_removed < n_words").select(
-        *[{"text": text, "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)}.get(c, F.col(c)).alias(c) for c in docs.columns])
+    found = docs.join(passages.repeats_by_document(docs), "doc_id", "left").withColumn("left", passages.stripped("text", "ranges"))
+    text = F.when(F.col("left.n_removed") > 0, F.col("left.kept")).otherwise(F.col("text"))
+    changed = {"text": text, "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)}
+    return found.filter("left.n_removed = 0 or left.n_removed < left.n_words").select(
+        *[changed.get(c, F.col(c)).alias(c) for c in docs.columns])
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,9 +12,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridworks.llm.storage import text_rows
@@ -186,6 +187,29 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     return windows.mapInArrow(lambda batches: _repeats(batches, width), SCHEMA).select("id", "start", "length")
 
 
+def repeats_by_document(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 50) -> DataFrame:
+    """``repeated_passages`` with one row per document: the id and ``ranges``, starts and lengths in turn."""
+    found = repeated_passages(docs, id_col, text_col, width)
+    return found.groupBy(F.col("id").alias(id_col)).agg(F.flatten(F.collect_set(F.array("start", "length"))).alias("ranges"))
+
+
+def stripped(text: str, ranges: str) -> Column:
+    """``n_words``, ``n_removed`` and ``kept``: the words of a text outside its ranges, joined by one space."""
+    return F.pandas_udf(_strip, "n_words bigint, n_removed bigint, kept string")(text, ranges)
+
+
+def _strip(texts: pd.Series, ranges: pd.Series) -> pd.DataFrame:
+    rows = []
+    for text, gone in zip(texts, ranges):
+        words = (text or "").encode().split()
+        stay = np.ones(len(words), bool)
+        for start, length in () if gone is None else np.reshape(gone, (-1, 2)):
+            stay[start: start + length] = False
+        kept = words if stay.all() else [words[i] for i in np.flatnonzero(stay).tolist()]
+        rows.append((len(words), len(words) - len(kept), b" ".join(kept).decode()))
+    return pd.DataFrame(rows, columns=["n_words", "n_removed", "kept"])
+
+
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 50) -> DataFrame:
     """Remove every word covered by a window of ``width`` words that a document with a smaller id also has.
 
@@ -195,26 +219,5 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     words and keeps an empty text; rows with a null id keep all their words, and rows that
     repeat an id are judged alike, never against each other.
     """
-    ranges = (repeated_passages(docs, id_col, text_col, width).groupBy("id")
-              .agg(F.collect_set(F.struct("start", "length")).alias("ranges")))
-    rows = text_rows(docs, id_col, text_col).join(ranges, "id", "left")
-
-    def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts, removed, kept = [], [], []
-            for text, ranges in zip(batch["text"], batch["ranges"]):
-                words = (text.as_py() or "").encode().split()
-                counts.append(len(words))
-                if ranges.is_valid:
-                    stay = np.ones(len(words), bool)
-                    for r in ranges.as_py():
-                        stay[r["start"]: r["start"] + r["length"]] = False
-                    words = [words[i] for i in np.flatnonzero(stay).tolist()]
-                removed.append(counts[-1] - len(words))
-                kept.append(b" ".join(words))
-            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(counts, pa.int64()), pa.array(removed, pa.int64()),
-                                              pa.array(kept, pa.binary()).cast(pa.string())], names=["id", "n_words", "n_removed", "kept"])
-
-    kind = rows.schema["id"].dataType.simpleString()
-    return (rows.mapInArrow(strip, f"id {kind}, n_words bigint, n_removed bigint, kept string")
-            .withColumnRenamed("id", id_col))
+    rows = text_rows(docs, id_col, text_col).join(repeats_by_document(docs, id_col, text_col, width).toDF("id", "ranges"), "id", "left")
+    return rows.select(F.col("id").alias(id_col), stripped("text", "ranges").alias("left")).select(id_col, "left.*")
