@@ -47,7 +47,8 @@ def autocorrelation(series: DataFrame, key: Sequence[str], pos: str, value: str,
     key = list(key)
     block = max(block, max_lag)
     stats = series.groupBy(*key).agg(F.count(value).alias("n"), F.avg(value).alias("_m"),
-                                     F.min(value).alias("_lo"), F.max(value).alias("_hi"))
+                                     F.min(value).alias("_lo"), F.max(value).alias("_hi"),
+                                     (F.var_pop(value) * F.count(value)).alias("_s0"))
     centred = (series.join(stats.select(*key, "_m"), on=key)
                .select(*key, F.col(pos).cast("bigint").alias("_pos"), (F.col(value) - F.col("_m")).alias("_d"))
                .withColumn("_blk", F.floor(F.col("_pos") / F.lit(block))))
@@ -58,8 +59,7 @@ def autocorrelation(series: DataFrame, key: Sequence[str], pos: str, value: str,
     partial = (centred.unionByName(halo).groupBy(*key, "_blk")
                .applyInPandas(_lag_sums(max_lag, block, key), schema))
     sums = partial.groupBy(*key, "lag").agg(F.sum("_s").alias("_s"))
-    denom = sums.filter(F.col("lag") == 0).select(*key, F.col("_s").alias("_s0"))
-    lagged = (sums.filter(F.col("lag") > 0).join(denom, on=key).join(stats, on=key)
+    lagged = (sums.filter(F.col("lag") > 0).join(stats, on=key)
               .filter(F.col("lag") <= F.least(F.lit(max_lag), F.col("n") - 1)))
     r = F.when(F.col("_hi") > F.col("_lo"), F.try_divide(F.col("_s"), F.col("_s0")))
     lagged = lagged.withColumn("r", r)

@@ -57,7 +57,9 @@ def consecutive_runs(df: DataFrame, key: Sequence[str], ts: str, step_seconds: i
     rank_expr = -F.abs(F.col("_v")) if peak == "absmax" else F.col("_v")
     q = q.withColumn("_best", F.struct(rank_expr.alias("r"), F.col("_e").alias("e"), F.col("_v").alias("v")))
     in_block = Window.partitionBy(*key, "_blk").orderBy("_e")
-    q = q.withColumn("_grp", F.col("_e") - F.lit(step_seconds) * F.row_number().over(in_block))
+    follows = F.lag("_e").over(in_block) + F.lit(step_seconds) == F.col("_e")
+    q = (q.withColumn("_new", F.when(follows, 0).otherwise(1))
+         .withColumn("_grp", F.sum("_new").over(in_block.rowsBetween(Window.unboundedPreceding, 0))))
     pieces = q.groupBy(*key, "_blk", "_grp").agg(
         F.min("_ts").alias("start_ts"), F.max("_ts").alias("end_ts"),
         F.min("_e").alias("_se"), F.max("_e").alias("_ee"),

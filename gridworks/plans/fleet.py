@@ -28,13 +28,18 @@ def rate_vehicles(vehicles: DataFrame) -> DataFrame:
 
 
 def clean_battery_events(events: DataFrame) -> DataFrame:
-    """One row per event id with a normalised action, an ``applies`` flag and signed energy."""
+    """One row per event id, normalised."""
+    return normalise_battery_events(events.dropDuplicates(["event_id"]))
+
+
+def normalise_battery_events(events: DataFrame) -> DataFrame:
+    """Events with a normalised action, an ``applies`` flag and signed energy."""
     action = F.lower(strip_ws(F.col("action")))
-    deduped = events.dropDuplicates(["event_id"]).withColumn("action", action)
+    named = events.withColumn("action", action)
     applies = (F.col("action").isin(*ENERGY_ACTIONS) & F.col("rate_kw").isNotNull() & F.col("hours").isNotNull())
     energy = F.when(applies, F.when(F.col("action") == "charge", F.col("rate_kw") * F.col("hours"))
                     .otherwise(-(F.col("rate_kw") * F.col("hours"))))
-    return deduped.withColumn("applies", applies).withColumn("energy_kwh", energy).select(
+    return named.withColumn("applies", applies).withColumn("energy_kwh", energy).select(
         "event_id", "vehicle_id", "ts", "seq", "action", "rate_kw", "hours", "applies", "energy_kwh", "received_at")
 
 

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from gridworks.functions.calendar import SAMPLES_PER_DAY_10S, days_in_month
 from gridworks.functions.parsing import parse_number
-from gridworks.functions.units import hz_to_mhz, mhz_to_hz
+from gridworks.functions.units import NOMINAL_HZ, hz_to_mhz, mhz_to_hz
 from gridworks.operators.autocorr import autocorrelation, seasonality
 from gridworks.operators.dedupe import keep_first
 from gridworks.operators.sequence import consecutive_runs, epoch_seconds, previous_instant
 from gridworks.operators.stats import approx_quantiles, describe
+from gridworks.session import new_work_dir
 from gridworks.sources.archives import (read_monthly_archives, read_series_csv, write_monthly_archives,
                                         write_series_csv)
 from gridworks.sources.frequency_text import classify_lines, select_months
@@ -27,16 +28,25 @@ MONTH_KEY = ("recorder_id", "year", "month")
 
 
 def clean_deviations(lines: DataFrame, strict: bool = False, years: Sequence[int] | None = None,
-                     months: Sequence[int] | None = None) -> DataFrame:
-    """One row per recorder and timestamp: deviation from 50 Hz in mHz.
+                     months: Sequence[int] | None = None, nominal_hz: float = NOMINAL_HZ) -> DataFrame:
+    """One row per recorder and timestamp: deviation from the nominal frequency in mHz.
 
     A repeated timestamp keeps the line with the smallest line number, even when
     its value is empty. In strict mode a non-numeric value fails the job.
     """
-    c = classify_lines(select_months(lines, years, months))
+    return first_deviations(data_lines(select_months(lines, years, months), strict, nominal_hz))
+
+
+def data_lines(lines: DataFrame, strict: bool = False, nominal_hz: float = NOMINAL_HZ) -> DataFrame:
+    """Every data line's instant and deviation, with the line's place."""
+    c = classify_lines(lines)
     data = c.filter(~F.col("framing") & F.col("ts").isNotNull() & (F.col("text") != ""))
     hz = parse_number(F.col("value_text"), strict=strict)
-    data = data.withColumn("deviation_mhz", hz_to_mhz(hz))
+    return data.select("recorder_id", "ts", "line_no", "file_name", hz_to_mhz(hz, nominal_hz).alias("deviation_mhz"))
+
+
+def first_deviations(data: DataFrame) -> DataFrame:
+    """The first of each recorder's lines with the same instant."""
     first = keep_first(data, ["recorder_id", "ts"], ["line_no", "file_name"], ["deviation_mhz"])
     return first.select("recorder_id", "ts", "deviation_mhz", F.year("ts").alias("year"),
                         F.month("ts").alias("month"))
@@ -48,9 +58,9 @@ def quarantine_lines(lines: DataFrame) -> DataFrame:
                                                         F.col("text").alias("line_text"))
 
 
-def impute_hz(archived: DataFrame) -> DataFrame:
+def impute_hz(archived: DataFrame, nominal_hz: float = NOMINAL_HZ) -> DataFrame:
     """Hz from archived mHz; NULLs take the recorder-month mean (a grouped mean joined back)."""
-    hz = archived.withColumn("frequency_hz", mhz_to_hz(F.col("deviation_mhz")))
+    hz = archived.withColumn("frequency_hz", mhz_to_hz(F.col("deviation_mhz"), nominal_hz))
     means = hz.groupBy(*MONTH_KEY).agg(F.avg("frequency_hz").alias("_mean"))
     filled = hz.join(means, on=list(MONTH_KEY))
     imputed = F.col("frequency_hz").isNull() & F.col("_mean").isNotNull()
@@ -82,20 +92,22 @@ def seasonality_report(series: DataFrame, max_lag: int = 500) -> DataFrame:
                       F.coalesce(F.col("period"), F.lit(0)).cast("int").alias("period"))
 
 
-def run_frequency_pipeline(lines: DataFrame, out_root: str, strict: bool = False,
-                           mode: str = "errorifexists") -> dict[str, str]:
+def run_frequency_pipeline(lines: DataFrame, out_root: str, strict: bool = False, mode: str = "errorifexists",
+                           years: Sequence[int] | None = None, months: Sequence[int] | None = None,
+                           nominal_hz: float = NOMINAL_HZ) -> dict[str, str]:
     """The whole file flow: clean → monthly archives → reload → impute → series CSV → report.
 
     Writes ``archive/``, ``quarantine/``, ``series/`` and ``report/`` below
     ``out_root`` and returns their paths. Existing output is an error unless
-    ``mode`` says otherwise.
+    ``mode`` says otherwise. ``years`` and ``months`` select files by name.
     """
+    lines = select_months(lines, years, months)
     spark = lines.sparkSession
     paths = {name: f"{out_root.rstrip('/')}/{name}" for name in ("archive", "quarantine", "series", "report")}
-    write_monthly_archives(clean_deviations(lines, strict=strict), paths["archive"], mode=mode)
+    write_monthly_archives(clean_deviations(lines, strict=strict, nominal_hz=nominal_hz), paths["archive"], mode=mode)
     quarantine_lines(lines).write.mode(mode).parquet(paths["quarantine"])
     reloaded = read_monthly_archives(spark, paths["archive"])
-    write_series_csv(impute_hz(reloaded), paths["series"], mode=mode)
+    write_series_csv(impute_hz(reloaded, nominal_hz), paths["series"], mode=mode)
     seasonality_report(read_series_csv(spark, paths["series"])).write.mode(mode).parquet(paths["report"])
     return paths
 
@@ -129,6 +141,13 @@ def freq_seasonality_report(spark: SparkSession, root: str) -> DataFrame:
     return seasonality_report(impute_hz(as_archived(freq_month_archive(spark, root))))
 
 
+def freq_pipeline_files(spark: SparkSession, root: str, years: Sequence[int] | None = None,
+                        months: Sequence[int] | None = None, nominal_hz: float = NOMINAL_HZ) -> DataFrame:
+    """The monthly report of the whole file flow, which leaves its files in a new shared folder."""
+    paths = run_frequency_pipeline(_lines(spark, root), new_work_dir(spark, "frequency"), years=years, months=months, nominal_hz=nominal_hz)
+    return spark.read.parquet(paths["report"])
+
+
 def freq_month_completeness(spark: SparkSession, root: str) -> DataFrame:
     """Expected, observed and missing 10-second samples per recorder-month."""
     archive = freq_month_archive(spark, root)

@@ -13,6 +13,8 @@ from gridworks.functions.parsing import strip_ws
 from gridworks.functions.text import place_key_col
 from gridworks.operators.dedupe import keep_first, keep_latest
 from gridworks.operators.spatial import count_within, nearest_k
+from gridworks.session import new_work_dir
+from gridworks.sources.exports import write_table
 from gridworks.sources.tables import read_table
 
 DEFAULT_COUNTRY = "US"
@@ -33,10 +35,17 @@ STATION_COLUMNS = ("station_id", "title", "address_line1", "town", "country", "l
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Pages with their parsed station array (NULL when the body is not a valid JSON array)."""
-    body = strip_ws(F.col("body"))
-    parsed = F.when(body.startswith("["), F.from_json(F.col("body"), STATION_PAGE_SCHEMA))
-    return pages.withColumn("stations", parsed)
+    """Pages with their parsed station array (NULL when the body is not one valid JSON array).
+
+    The body is parsed as the only element of an array that more text follows, so
+    anything before or after it makes the whole invalid. Elements that are not stations
+    are allowed and give none.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    whole = F.from_json(F.concat(F.lit('{"v":['), "body", F.lit('],"end":1}')), "v array<string>, end int", strict)
+    valid = strip_ws(F.col("body")).startswith("[") & (F.size(whole["v"]) == 1) & (whole["end"] == 1)
+    stations = F.coalesce(F.from_json("body", STATION_PAGE_SCHEMA), F.array().cast(STATION_PAGE_SCHEMA))
+    return pages.withColumn("stations", F.when(valid, stations))
 
 
 def page_stations(parsed: DataFrame) -> DataFrame:
@@ -145,6 +154,20 @@ def place_resolution(spark: SparkSession, root: str) -> DataFrame:
     return out.select("request_id", "status", "place_id", "lat", "lon")
 
 
+def station_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Stored pages that must be fetched again, written to their own table."""
+    path = new_work_dir(spark, "station-quarantine")
+    write_table(quarantine_pages(read_table(spark, root, "station_pages")), path)
+    return spark.read.parquet(path)
+
+
+def place_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Empty and unknown place requests, written to their own table."""
+    path = new_work_dir(spark, "place-rejects")
+    write_table(rejected_requests(resolve_requests(read_table(spark, root, "place_requests"), read_table(spark, root, "places"))), path)
+    return spark.read.parquet(path)
+
+
 def station_search(spark: SparkSession, root: str, k: int = SEARCH_K) -> DataFrame:
     """The k nearest US stations of every resolved place search.
 

@@ -3,11 +3,13 @@
 All jobs interpret instants in UTC ("UTC hour", "UTC date"), so the session time
 zone is pinned to UTC before any plan is built. Work folders for streaming
 checkpoints, archives and lineage cuts live under the folder the cluster names in
-``spark.checkpoint.dir``; jobs never fall back to a machine-local folder.
+``spark.checkpoint.dir``; on a cluster jobs never fall back to a machine-local folder.
 """
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,10 +51,16 @@ def use_utc(spark: SparkSession) -> SparkSession:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared work folder, taken from ``spark.checkpoint.dir``."""
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    """The cluster's shared work folder, taken from ``spark.checkpoint.dir``.
+
+    Where it is unset, a session that runs on this machine alone gets a temporary folder;
+    on a cluster that is an error, as executors would not see each other's files.
+    """
+    sc = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not path and re.match(r"local($|\[)", sc.master):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="gridworks-"))
+        path = sc.getCheckpointDir()
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for "
                            "checkpoints and intermediate tables")
@@ -64,22 +72,13 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def has_shared_dir(spark: SparkSession) -> bool:
-    return bool(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
-
-
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably in the shared checkpoint folder and return the copy.
 
     Used where a plan would otherwise recompute an iterative chain; the copy
-    survives the loss of executors because it lives on shared storage. A
-    session without any checkpoint folder caches instead (lost blocks are then
-    recomputed from lineage).
+    survives the loss of executors because it lives on shared storage.
     """
-    spark = df.sparkSession
-    sc = spark.sparkContext
-    if not has_shared_dir(spark):
-        return df.persist()
+    sc = df.sparkSession.sparkContext
     if not sc.getCheckpointDir():
-        sc.setCheckpointDir(shared_dir(spark) + "/rdd-checkpoints")
+        sc.setCheckpointDir(shared_dir(df.sparkSession) + "/rdd-checkpoints")
     return df.checkpoint(eager=True)

@@ -8,16 +8,10 @@
   layout gives partition pruning by year and month.
 * ``write_series_csv`` / ``read_series_csv``: a CSV with a header whose first
   column is the row position in time order, per recorder-month file.
-* ``read_zipped_csv``: zip archives holding one CSV each, unpacked inside tasks
-  (Spark reads zip as opaque bytes, so each archive is one unit of work).
 """
 
 from __future__ import annotations
 
-import io
-import zipfile
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,7 +19,6 @@ from pyspark.sql import types as T
 from gridworks.functions.units import format_fixed
 
 
-
 def _archive_schema() -> T.StructType:
     return (T.StructType().add("Time", T.TimestampNTZType()).add("Frequency", T.DoubleType())
             .add("year", T.IntegerType()).add("month", T.IntegerType()).add("recorder_id", T.LongType()))
@@ -71,35 +64,3 @@ def read_series_csv(spark: SparkSession, root: str) -> DataFrame:
     raw = spark.read.option("header", "true").schema(schema).csv(root)
     return raw.select("recorder_id", "year", "month", "position", F.col("Time").alias("ts"),
                       F.col("Frequency").alias("frequency_hz"))
-
-
-def _unzip_csv(schema: T.StructType):
-    names = [f.name for f in schema.fields]
-
-    def run(batches):
-        for pdf in batches:
-            frames = []
-            for path, content in zip(pdf["path"], pdf["content"]):
-                with zipfile.ZipFile(io.BytesIO(content)) as zf:
-                    for member in zf.namelist():
-                        if member.endswith("/"):
-                            continue
-                        with zf.open(member) as fh:
-                            part = pd.read_csv(fh, dtype=str, keep_default_na=False)
-                        part.columns = [str(c) for c in part.columns]
-                        part = part.reindex(columns=names[1:])
-                        part.insert(0, "source", f"{path}!{member}")
-                        frames.append(part)
-            if frames:
-                yield pd.concat(frames, ignore_index=True)
-    return run
-
-
-def read_zipped_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read every ``*.zip`` below ``path``; each member CSV's ``columns`` come back as strings
-    with a ``source`` column naming the archive and member."""
-    schema = T.StructType([T.StructField("source", T.StringType())]
-                          + [T.StructField(c, T.StringType()) for c in columns])
-    raw = (spark.read.format("binaryFile").option("pathGlobFilter", "*.zip")
-           .option("recursiveFileLookup", "true").load(path).select("path", "content"))
-    return raw.mapInPandas(_unzip_csv(schema), schema)

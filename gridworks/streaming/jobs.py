@@ -26,8 +26,8 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from gridworks.functions.units import BAND_HI_HZ, BAND_LO_HZ, NOMINAL_HZ
 from gridworks.operators.dedupe import keep_first
-from gridworks.plans.fleet import clean_battery_events
-from gridworks.plans.frequency import clean_deviations
+from gridworks.plans.fleet import normalise_battery_events
+from gridworks.plans.frequency import data_lines, first_deviations
 from gridworks.plans.prices import parse_price_rows
 from gridworks.plans.telemetry import last_values, with_signal
 
@@ -48,56 +48,54 @@ def _start(writer, trigger_available_now: bool) -> StreamingQuery:
     return query
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+def _write_version(target_dir: str):
+    """A sink that gives every batch a folder of its own; a replayed batch replaces its folder only."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{target_dir.rstrip('/')}/batch={batch_id}")
+    return write
 
 
-def _append_new_keys(batch: DataFrame, target_dir: str, keys: list[str], partition_by: list[str]) -> None:
-    """Append rows whose keys the target does not hold yet; replaying a batch adds nothing."""
-    spark = batch.sparkSession
-    if _table_exists(spark, target_dir):
-        existing = spark.read.schema(batch.schema).parquet(target_dir).select(*keys)
-        batch = batch.join(existing, on=keys, how="left_anti")
-    batch.write.mode("append").partitionBy(*partition_by).parquet(target_dir)
+def read_ingested_prices(spark: SparkSession, target_dir: str) -> DataFrame:
+    """The typed price table as of the last batch that ``ingest_price_stream`` wrote."""
+    return keep_first(spark.read.parquet(target_dir), ["market", "ts"], ["file_name", "row_no"], ["price_eur_mwh"]).select(
+        "market", "ts", "price_eur_mwh")
 
 
 def ingest_price_stream(spark: SparkSession, source_dir: str, schema: T.StructType, target_dir: str,
                         checkpoint_dir: str, trigger_available_now: bool = True,
                         files_per_batch: int | None = 1) -> StreamingQuery:
-    """Typed price table kept correct across batches and restarts.
+    """Typed price table kept correct whatever the order and batching of arriving files.
 
-    Within a batch the first row in file order wins; a market and instant
-    already in the table is never replaced by a later batch. Progress lives in
-    the checkpoint; the keys already seen are the target table's own keys, so
-    a replayed or re-read batch adds nothing.
+    Of a market's repeated instants the row first in file order counts, whenever it
+    arrives. The best row per market and instant lives in checkpointed state; each batch
+    appends the keys it touched, and ``read_ingested_prices`` resolves them.
     """
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_price_rows(batch).filter(F.col("ts").isNotNull() & F.col("_price_ok"))
-        first = keep_first(parsed, ["market", "ts"], ["file_name", "row_no"], ["price_eur_mwh"])
-        _append_new_keys(first.select("market", "ts", "price_eur_mwh"), target_dir, ["market", "ts"], ["market"])
-
-    rows = _source(spark, source_dir, schema, files_per_batch)
-    writer = rows.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
+    rows = parse_price_rows(_source(spark, source_dir, schema, files_per_batch)).filter(F.col("ts").isNotNull() & F.col("_price_ok"))
+    first = rows.groupBy("market", "ts").agg(F.min(F.struct("file_name", "row_no", "price_eur_mwh")).alias("first"))
+    writer = (first.select("market", "ts", "first.*").writeStream.outputMode("update").foreachBatch(_write_version(target_dir))
+              .option("checkpointLocation", checkpoint_dir))
     return _start(writer, trigger_available_now)
 
 
+def read_ingested_deviations(spark: SparkSession, target_dir: str) -> DataFrame:
+    """The cleaned deviation table as of the last batch that ``ingest_frequency_stream`` wrote."""
+    return first_deviations(spark.read.parquet(target_dir))
+
+
 def ingest_frequency_stream(spark: SparkSession, source_dir: str, schema: T.StructType, target_dir: str,
                             checkpoint_dir: str, trigger_available_now: bool = True,
                             files_per_batch: int | None = 1) -> StreamingQuery:
     """Cleaned deviation table from line files that each hold whole text files.
 
-    Each batch is cleaned like the batch job (framing needs whole files) and
-    appended by year and month; keys already stored are skipped, so a file
-    seen again after a restart adds nothing.
+    Each batch is cleaned like the batch job (framing needs whole files) and appended with
+    its lines' places; ``read_ingested_deviations`` picks the first line of repeated
+    instants, so neither arrival order nor restarts matter and no batch reads the target.
     """
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        _append_new_keys(clean_deviations(batch), target_dir, ["recorder_id", "ts"], ["year", "month"])
+    def clean(batch: DataFrame, batch_id: int) -> None:
+        _write_version(target_dir)(data_lines(batch), batch_id)
 
     lines = _source(spark, source_dir, schema, files_per_batch)
-    writer = lines.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
+    writer = lines.writeStream.foreachBatch(clean).option("checkpointLocation", checkpoint_dir)
     return _start(writer, trigger_available_now)
 
 
@@ -221,10 +219,11 @@ def battery_ledger_stream(spark: SparkSession, source_dir: str, schema: T.Struct
     event order, so the result does not depend on arrival order. Redeliveries
     are recognised by event id (pending) or by order (already applied).
     """
-    events = clean_battery_events(_source(spark, source_dir, schema, files_per_batch))
+    events = normalise_battery_events(_source(spark, source_dir, schema, files_per_batch))
     on_time = F.col("received_at") <= F.col("ts") + F.expr(f"INTERVAL {lateness}")
     caps = vehicles.filter(F.col("capacity_kwh").isNotNull()).select("vehicle_id", "capacity_kwh")
-    late = events.filter(~on_time)
+    # Redeliveries carry the same times, so these keys leave the state once the watermark passes.
+    late = events.filter(~on_time).withWatermark("received_at", lateness).dropDuplicates(["event_id", "received_at"])
     late_writer = (late.writeStream.format("parquet").outputMode("append").option("path", late_dir)
                    .option("checkpointLocation", checkpoint_dir.rstrip("/") + "-late"))
     late_query = _start(late_writer, trigger_available_now)
@@ -243,4 +242,4 @@ def battery_ledger_stream(spark: SparkSession, source_dir: str, schema: T.Struct
 
 
 __all__ = ["ingest_price_stream", "ingest_frequency_stream", "dedupe_readings_stream", "fleet_imbalance_stream",
-           "band_alerts_stream", "battery_ledger_stream"]
+           "band_alerts_stream", "battery_ledger_stream", "read_ingested_prices", "read_ingested_deviations"]

@@ -7,9 +7,11 @@ import random
 from pyspark.sql import functions as F
 
 from gridworks.functions.geo import EARTH_RADIUS_KM
+from gridworks.operators.features import sliding_windows
 from gridworks.operators.ledger import clamped_balance
 from gridworks.operators.sequence import consecutive_runs, previous_instant
 from gridworks.operators.spatial import count_within, nearest_k
+from gridworks.plans.stations import page_stations, parse_pages, quarantine_pages
 
 UTC = dt.timezone.utc
 
@@ -134,3 +136,29 @@ def test_nearest_k_far_points_and_short_target_lists(spark):
         for pid, lat, lon in points:
             ranked = sorted((haversine(lat, lon, tl, to), tid) for tid, tl, to in targets)[:k]
             assert sorted(got[pid]) == [(i + 1, tid, round(d, 6)) for i, (d, tid) in enumerate(ranked)], (k, pid)
+
+
+def test_runs_need_exact_steps(spark):
+    """Off-grid instants, also across midnight, never join a run."""
+    day = 86400
+    for base in (0, day - 10, day - 5):
+        rows = spark.createDataFrame([(1, s + base, -5.0) for s in (0, 5, 20)] + [(2, s + base, -5.0) for s in (0, 10, 20, 35)], "k int, s long, v double")
+        runs = consecutive_runs(rows.withColumn("ts", F.timestamp_seconds("s")), ["k"], "ts", 10, F.col("v") < 0, "v")
+        assert sorted((r.k, r.start_ts.timestamp() - base, r.samples) for r in runs.collect()) == [(1, 0, 1), (1, 5, 1), (1, 20, 1), (2, 0, 3), (2, 35, 1)]
+
+
+def test_windows_across_a_block_edge(spark, monkeypatch):
+    monkeypatch.setattr("gridworks.operators.features.WINDOW_BLOCK", 22)
+    rows = spark.range(24).selectExpr("1 k", "id p", "timestamp_seconds(id) ts", "if(id = 3, null, double(id)) v")
+    got = sorted(sliding_windows(rows, ["k"], "p", "ts", "v", 20).collect())
+    value = lambda i: None if i == 3 else float(i)
+    assert [(r.inputs, r.targets) for r in got] == [([value(i) for i in range(s, s + 20)], [value(i) for i in range(s + 1, s + 21)]) for s in range(4)]
+
+
+def test_only_whole_json_arrays_are_pages(spark):
+    """Bodies made up for the test; the first five are valid arrays."""
+    bodies = ["[]", ' [{"ID": 1}]\n', "[1, null]", '[{"ID": "x", "UUID": 5}]', '[{"ID": 2, "NumberOfPoints": "many"}]', "['a']", "[{'ID': 1}]", '[{"ID": 1}] x',
+              "[NaN]", '[{"ID": 1}', "[1],[2]", "[]]}", '{"ID": 1}', "", "  ", "7"]
+    pages = spark.createDataFrame([(i, None, "US", b) for i, b in enumerate(bodies)], "page_id long, fetched_at timestamp, country_code string, body string")
+    assert sorted(r.page_id for r in quarantine_pages(pages).collect()) == list(range(5, len(bodies)))
+    assert sorted(r.station_id for r in page_stations(parse_pages(pages)).collect()) == [1, 2]

@@ -1,14 +1,13 @@
 """Sources and sinks round-trip through fresh folders."""
 
 import os
-import zipfile
 
 from pyspark.sql import functions as F
 
 from gridworks.plans.frequency import clean_deviations, impute_hz, run_frequency_pipeline
 from gridworks.plans.prices import ingest_prices
 from gridworks.plans.stations import merge_catalog, page_stations, parse_pages
-from gridworks.sources.archives import (read_monthly_archives, read_series_csv, read_zipped_csv,
+from gridworks.sources.archives import (read_monthly_archives, read_series_csv,
                                         write_monthly_archives, write_series_csv)
 from gridworks.sources.exports import read_months, read_price_csv, read_station_pages, write_table
 from gridworks.sources.frequency_text import read_frequency_files
@@ -58,21 +57,11 @@ def test_whole_frequency_pipeline(spark, scratch):
     assert report.count() == 4 and set(report.columns) >= {"n", "q50", "is_seasonal", "period"}
 
 
-def test_zipped_csv(spark, scratch):
-    folder = os.path.join(scratch, "zips")
-    os.makedirs(folder)
-    with zipfile.ZipFile(os.path.join(folder, "a.csv.zip"), "w") as zf:
-        zf.writestr("a.csv", ",Time,Frequency\n0,2020-01-01 00:00:00,12.0\n1,2020-01-01 00:00:10,\n")
-    df = read_zipped_csv(spark, folder, ["Time", "Frequency"])
-    assert sorted((r.Time, r.Frequency) for r in df.collect()) == [("2020-01-01 00:00:00", "12.0"),
-                                                                   ("2020-01-01 00:00:10", "")]
-
-
 def test_price_csv_and_station_files(spark, scratch):
     folder = os.path.join(scratch, "prices", "DE")
     os.makedirs(folder)
     with open(os.path.join(folder, "spot.csv"), "w") as fh:
-        fh.write("time;pri de spot €/mwh cet min15 a\n2022-10-30T02:30:00+02:00;100,0\n"
+        fh.write("time;price\n2022-10-30T02:30:00+02:00;100,0\n"
                  "2022-10-30T02:00:00+01:00;0,0\n2022-10-30T02:00:00+01:00;5,0\n")
     rows = read_price_csv(spark, os.path.join(scratch, "prices"))
     assert sorted(r.row_no for r in rows.collect()) == [2, 3, 4]

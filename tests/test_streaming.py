@@ -94,6 +94,6 @@ def test_price_stream_keeps_first_and_never_repeats(spark, scratch):
     jobs.ingest_price_stream(spark, src + "/*", schema, out + "/t", out + "/c")
     # a second run with a fresh checkpoint re-reads every file and must add nothing
     jobs.ingest_price_stream(spark, src + "/*", schema, out + "/t", out + "/c2")
-    got = spark.read.parquet(out + "/t").select("market", "ts", "price_eur_mwh")
+    got = jobs.read_ingested_prices(spark, out + "/t")
     want = ingest_prices(spark.createDataFrame(f1 + f2, PRICE_SCHEMA))
     assert normalised_rows(got.collect()) == normalised_rows(want.collect())
