@@ -8,14 +8,13 @@ k best candidates from the 3 x 3 cells around it, and the answer is certified
 exact when the k-th distance is below the *clearance*: the shortest distance
 from the point to anything outside those cells. Only uncertified points go on
 to the next, coarser level. Points still open after the last level (far from
-all targets) use per-cell target summaries instead: each non-empty 1-degree
-cell has a centre and the exact largest distance R from it to its targets, so
-for a point at distance D from the centre every target in the cell lies
-between D - R and D + R. Ordering cells by D + R gives a bound that already
-holds k targets, and only cells whose D - R is within that bound contribute
-candidates. The summary table has at most 180 x 360 rows whatever the number
-of targets, so it is broadcast. Each level's leftover points are checkpointed
-so the chain is not recomputed.
+all targets) descend through summaries of the targets in nested cells. Each
+non-empty cell has a centre, a count and the exact largest distance R from its
+centre to its targets, so for a point at distance D from the centre every target
+in the cell lies between D - R and D + R. Ordering cells by D + R gives a bound
+that already holds k targets, and only cells whose D - R is within that bound are
+opened: their child cells are joined next, and at last their targets. Each
+level's leftover points are checkpointed so the chain is not recomputed.
 
 ``count_within`` covers the whole search circle with cells, widening the
 longitude span with latitude and wrapping at the 180th meridian.
@@ -32,9 +31,10 @@ from gridworks.functions.geo import EARTH_RADIUS_KM, KM_PER_DEGREE, haversine_km
 from gridworks.session import cut_lineage
 
 # Cell sizes in degrees of the neighbourhood search; each divides 180 and 360.
-LEVELS_DEG = (0.05, 0.2, 1.0, 4.5, 18.0)
-# Cell size of the target summaries used for points left after the last level.
-SUMMARY_CELL_DEG = 1.0
+LEVELS_DEG = (0.05, 0.2, 1.0)
+# Cell sizes of the target summaries, coarse to fine, used for points left after the last
+# level; each divides the one before and 180.
+SUMMARY_LEVELS_DEG = (90.0, 30.0, 10.0, 2.0)
 CLEARANCE_MARGIN_KM = 1e-6
 
 
@@ -85,7 +85,7 @@ def nearest_k(points: DataFrame, targets: DataFrame, k: int, point_id: str = "po
     fewer than k rows when fewer targets exist.
     """
     pts = points.select(F.col(point_id).alias("_pid"), F.col("lat").alias("_plat"), F.col("lon").alias("_plon"))
-    tg = targets.select(F.col(target_id).alias("_tid"), F.col("lat").alias("_tlat"), F.col("lon").alias("_tlon"))
+    tg = cut_lineage(targets.select(F.col(target_id).alias("_tid"), F.col("lat").alias("_tlat"), F.col("lon").alias("_tlon")))
     results = []
     for c in levels:
         pts = cut_lineage(pts)
@@ -113,27 +113,49 @@ def nearest_k(points: DataFrame, targets: DataFrame, k: int, point_id: str = "po
                       F.col("_tid").alias(target_id), "distance_km")
 
 
-def _summary_search(pts: DataFrame, tg: DataFrame, k: int, c: float = SUMMARY_CELL_DEG) -> DataFrame:
-    """Exact k nearest for the remaining points through bounded per-cell target summaries."""
-    centre_lat = F.least(F.lit(90.0), (F.col("ci") + F.lit(0.5)) * F.lit(c) - F.lit(90.0))
-    centre_lon = (F.col("cj") + F.lit(0.5)) * F.lit(c) - F.lit(180.0)
-    tcells = (tg.withColumn("ci", _lat_cell(F.col("_tlat"), c)).withColumn("cj", _lon_cell(F.col("_tlon"), c))
-              .withColumn("_clat", centre_lat).withColumn("_clon", centre_lon))
-    cells = tcells.groupBy("ci", "cj", "_clat", "_clon").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.max(haversine_km(F.col("_clat"), F.col("_clon"), F.col("_tlat"), F.col("_tlon"))).alias("_r"))
-    # at most 180/c * 360/c (+ one pole row) summaries, independent of the number of targets
-    pairs = (pts.withColumn("_all", F.lit(0))
-             .join(F.broadcast(cells.withColumn("_all", F.lit(0))), on="_all")
-             .withColumn("_d", haversine_km(F.col("_plat"), F.col("_plon"), F.col("_clat"), F.col("_clon")))
-             .withColumn("_lb", F.col("_d") - F.col("_r") - F.lit(CLEARANCE_MARGIN_KM))
-             .withColumn("_ub", F.col("_d") + F.col("_r")))
-    by_ub = Window.partitionBy("_pid").orderBy("_ub", "ci", "cj")
-    pairs = pairs.withColumn("_cum", F.sum("_n").over(by_ub.rowsBetween(Window.unboundedPreceding, 0)))
-    bound = F.min(F.when(F.col("_cum") >= k, F.col("_ub"))).over(Window.partitionBy("_pid"))
-    chosen = (pairs.withColumn("_bound", F.coalesce(bound, F.lit(float("inf"))))
-              .filter(F.col("_lb") <= F.col("_bound")).select("_pid", "_plat", "_plon", "ci", "cj"))
-    cand = (chosen.join(tcells.select("ci", "cj", "_tid", "_tlat", "_tlon"), on=["ci", "cj"])
+def _summary_cell(lat: Column, lon: Column, c: float) -> list[Column]:
+    """Cell of a coordinate; the pole itself belongs to the last row."""
+    return [F.least(_lat_cell(lat, c), F.lit(int(180 / c) - 1)).alias("ci"), _lon_cell(lon, c).alias("cj")]
+
+
+def cells_to_open(pts: DataFrame, tg: DataFrame, k: int) -> DataFrame:
+    """The finest summary cells that can hold one of a point's k nearest targets.
+
+    ``pts``: ``_pid, _plat, _plon``; ``tg``: ``_tid, _tlat, _tlon``. Returns the points'
+    columns with ``ci`` and ``cj``, one row per point and cell.
+    """
+    coarsest = SUMMARY_LEVELS_DEG[0]
+    rows, columns = int(180 / coarsest), int(360 / coarsest)
+    opened = (pts.withColumn("pi", F.explode(F.sequence(F.lit(0), F.lit(rows - 1))))
+              .withColumn("pj", F.explode(F.sequence(F.lit(0), F.lit(columns - 1)))))
+    above = coarsest
+    for c in SUMMARY_LEVELS_DEG:
+        centre_lat = (F.col("ci") + F.lit(0.5)) * F.lit(c) - F.lit(90.0)
+        centre_lon = (F.col("cj") + F.lit(0.5)) * F.lit(c) - F.lit(180.0)
+        away = haversine_km(F.col("_clat"), F.col("_clon"), F.col("_tlat"), F.col("_tlon"))
+        cells = (tg.select("_tlat", "_tlon", *_summary_cell(F.col("_tlat"), F.col("_tlon"), c))
+                 .withColumn("_clat", centre_lat).withColumn("_clon", centre_lon)
+                 .groupBy("ci", "cj", "_clat", "_clon").agg(F.count(F.lit(1)).alias("_n"), F.max(away).alias("_r"))
+                 .withColumn("pi", F.floor(F.col("ci") * F.lit(c / above) + F.lit(1e-9)))
+                 .withColumn("pj", F.floor(F.col("cj") * F.lit(c / above) + F.lit(1e-9))))
+        pairs = (opened.join(cells, on=["pi", "pj"])
+                 .withColumn("_d", haversine_km(F.col("_plat"), F.col("_plon"), F.col("_clat"), F.col("_clon")))
+                 .withColumn("_lb", F.col("_d") - F.col("_r") - F.lit(CLEARANCE_MARGIN_KM))
+                 .withColumn("_ub", F.col("_d") + F.col("_r") + F.lit(CLEARANCE_MARGIN_KM)))
+        by_ub = Window.partitionBy("_pid").orderBy("_ub", "ci", "cj")
+        pairs = pairs.withColumn("_cum", F.sum("_n").over(by_ub.rowsBetween(Window.unboundedPreceding, 0)))
+        bound = F.min(F.when(F.col("_cum") >= k, F.col("_ub"))).over(Window.partitionBy("_pid"))
+        opened = (pairs.withColumn("_bound", F.coalesce(bound, F.lit(float("inf"))))
+                  .filter(F.col("_lb") <= F.col("_bound"))
+                  .select("_pid", "_plat", "_plon", F.col("ci").alias("pi"), F.col("cj").alias("pj")))
+        above = c
+    return opened.withColumnsRenamed({"pi": "ci", "pj": "cj"})
+
+
+def _summary_search(pts: DataFrame, tg: DataFrame, k: int) -> DataFrame:
+    """Exact k nearest for the remaining points through nested target summaries."""
+    targets = tg.select("_tid", "_tlat", "_tlon", *_summary_cell(F.col("_tlat"), F.col("_tlon"), SUMMARY_LEVELS_DEG[-1]))
+    cand = (cells_to_open(pts, tg, k).join(targets, on=["ci", "cj"])
             .withColumn("distance_km", haversine_km(F.col("_plat"), F.col("_plon"), F.col("_tlat"), F.col("_tlon"))))
     ranked = cand.withColumn("rank", F.row_number().over(
         Window.partitionBy("_pid").orderBy("distance_km", "_tid"))).filter(F.col("rank") <= k)

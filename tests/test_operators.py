@@ -10,7 +10,7 @@ from gridworks.functions.geo import EARTH_RADIUS_KM
 from gridworks.operators.features import sliding_windows
 from gridworks.operators.ledger import clamped_balance
 from gridworks.operators.sequence import consecutive_runs, previous_instant
-from gridworks.operators.spatial import count_within, nearest_k
+from gridworks.operators.spatial import SUMMARY_LEVELS_DEG, _summary_cell, cells_to_open, count_within, nearest_k
 from gridworks.plans.stations import page_stations, parse_pages, quarantine_pages
 
 UTC = dt.timezone.utc
@@ -162,3 +162,13 @@ def test_only_whole_json_arrays_are_pages(spark):
     pages = spark.createDataFrame([(i, None, "US", b) for i, b in enumerate(bodies)], "page_id long, fetched_at timestamp, country_code string, body string")
     assert sorted(r.page_id for r in quarantine_pages(pages).collect()) == list(range(5, len(bodies)))
     assert sorted(r.station_id for r in page_stations(parse_pages(pages)).collect()) == [1, 2]
+
+
+def test_far_points_meet_few_targets(spark):
+    """Places far from every target open only the cells around their nearest ones."""
+    r = random.Random(2)
+    targets = spark.createDataFrame([(i, r.uniform(25, 49), r.uniform(-124, -67)) for i in range(4000)], "_tid int, _tlat double, _tlon double")
+    points = spark.createDataFrame([(i, r.uniform(-60, 0), r.uniform(0, 170)) for i in range(50)], "_pid int, _plat double, _plon double")
+    opened = cells_to_open(points, targets, 10)
+    pairs = opened.join(targets.select("_tid", *_summary_cell(F.col("_tlat"), F.col("_tlon"), SUMMARY_LEVELS_DEG[-1])), ["ci", "cj"]).count()
+    assert 50 * 10 <= pairs < 50 * 4000 * 0.05

@@ -7,7 +7,7 @@ import time
 
 from pyspark.sql import functions as F
 
-from gridworks.plans.compare import normalised_rows
+from comparing import normalised_rows
 from gridworks.plans.fleet import battery_charge_ledger, clean_battery_events
 from gridworks.plans.prices import ingest_prices
 from gridworks.streaming import jobs

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from gridworks.plans.compare import normalised_rows
+from comparing import normalised_rows
 from gridworks.plans.features import merge_weather, upsert_weather
 from gridworks.plans.stations import page_stations, parse_pages, merge_catalog, upsert_catalog
 
