@@ -7,12 +7,14 @@
 * ``read_months``: a ``year=/month=`` partitioned table filtered by year and month,
   so only the chosen partitions are listed and read.
 * ``write_table``: write a result table, optionally partitioned.
+* ``merge_into``: merge new rows into a versioned table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -67,3 +69,31 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame | None:
+    """The latest version of a table kept by ``merge_into``; None if there is none yet."""
+    try:
+        versions = spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    latest = versions.agg(F.max("version")).first()[0]
+    return spark.read.parquet(f"{path.rstrip('/')}/version={latest}") if latest is not None else None
+
+
+def merge_into(spark: SparkSession, path: str, incoming: DataFrame,
+               merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> DataFrame:
+    """Merge ``incoming`` into the table at ``path`` and return its new version.
+
+    Every run writes a version folder of its own, so readers never see half a merge and a
+    failed run leaves the last version in place. ``merge`` takes the current table (None at
+    first) and the new rows; it decides which rows win.
+    """
+    current = read_current(spark, path)
+    merged = merge(current, incoming)
+    last = -1 if current is None else spark.read.parquet(path).agg(F.max("version")).first()[0]
+    target = f"{path.rstrip('/')}/version={last + 1}"
+    merged.write.parquet(target)
+    return spark.read.parquet(target)

@@ -4,6 +4,7 @@ import datetime as dt
 
 from comparing import normalised_rows
 from gridworks.plans.features import merge_weather, upsert_weather
+from gridworks.plans.tables import load_price_files, update_weather
 from gridworks.plans.stations import page_stations, parse_pages, merge_catalog, upsert_catalog
 
 UTC = dt.timezone.utc
@@ -40,3 +41,22 @@ def test_station_catalog_upsert_keeps_newer_fetch(spark):
     assert got == {1: "new", 2: None}
     again = upsert_catalog(merged, older)
     assert normalised_rows(again.collect()) == normalised_rows(merged.collect())
+
+
+def test_tables_keep_newer_rows_over_many_runs(spark, scratch):
+    hour, at = dt.datetime(2022, 6, 1, 10), lambda h: dt.datetime(2022, 6, 1, h, tzinfo=UTC)
+    new = spark.createDataFrame([("M", hour, 20.0, None, at(13))], WX)
+    old = spark.createDataFrame([("M", hour, 5.0, 1.0, at(11)), ("N", hour, 7.0, 1.0, at(11))], WX)
+    path = f"{scratch}/weather"
+    for batch in (new, old, old, new):
+        table = update_weather(batch, path)
+    assert {r.market: r.temp_c for r in table.collect()} == {"M": 20.0, "N": 7.0}
+
+
+def test_price_load_reports_every_row(spark, scratch):
+    rows = [("M", "a", 2, "2022-06-01T00:00:00+02:00", "1,5"), ("M", "a", 3, "2022-06-01T00:00:00+02:00", "2,5"), ("M", "a", 4, "x", "1,0"),
+            ("M", "b", 2, "2022-05-31T22:00:00+00:00", "9,0"), ("M", "b", 3, "2022-06-01T00:15:00+02:00", "n/a"), ("M", "b", 4, "2022-06-01T00:30:00+02:00", "1.x")]
+    table = spark.createDataFrame(rows, "market string, file_name string, row_no int, time_text string, price_text string")
+    report = {r.file_name: tuple(r)[1:7] for r in load_price_files(table, f"{scratch}/load").collect()}
+    assert report == {"a": (3, 1, 0, 1, 0, 1), "b": (3, 1, 1, 0, 1, 1)}
+    assert sorted((r.market, r.price_eur_mwh) for r in spark.read.parquet(f"{scratch}/load/prices").collect() if r.price_eur_mwh) == [("M", 1.5)]
