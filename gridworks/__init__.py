@@ -5,8 +5,8 @@ Subpackages:
     functions  column expressions (parsing, units, calendar, geometry, battery maths)
     operators  reusable DataFrame operators (dedupe, runs, axes, autocorrelation, ledger, spatial)
     plans      the jobs, one function per query, taking (spark, data folder)
-    models     per-series forecasting models trained inside Spark tasks
     streaming  Structured Streaming versions of the ingest and telemetry jobs
+    llm        operators that prepare texts, pages and embeddings for model training
 """
 
 import sys as _sys

@@ -48,10 +48,10 @@ def _start(writer, trigger_available_now: bool) -> StreamingQuery:
     return query
 
 
-def _write_version(target_dir: str):
+def _write_version(target_dir: str, *partition_by: str):
     """A sink that gives every batch a folder of its own; a replayed batch replaces its folder only."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target_dir.rstrip('/')}/batch={batch_id}")
+        batch.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{target_dir.rstrip('/')}/batch={batch_id}")
     return write
 
 
@@ -92,7 +92,8 @@ def ingest_frequency_stream(spark: SparkSession, source_dir: str, schema: T.Stru
     instants, so neither arrival order nor restarts matter and no batch reads the target.
     """
     def clean(batch: DataFrame, batch_id: int) -> None:
-        _write_version(target_dir)(data_lines(batch), batch_id)
+        rows = data_lines(batch).withColumns({"year": F.year("ts"), "month": F.month("ts")})
+        _write_version(target_dir, "year", "month")(rows, batch_id)
 
     lines = _source(spark, source_dir, schema, files_per_batch)
     writer = lines.writeStream.foreachBatch(clean).option("checkpointLocation", checkpoint_dir)
