@@ -3,7 +3,7 @@ clamped battery ledger and its daily roll-ups, fleet capacity and session checks
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridworks.functions.battery import (DEFAULT_EFFICIENCY, charge_hours, effective_voltage, max_current_a,
@@ -14,6 +14,7 @@ from gridworks.sources.tables import read_table
 
 # Battery actions that move energy.
 ENERGY_ACTIONS = ("charge", "discharge")
+HOUR_US = 3_600_000_000
 
 
 def rate_vehicles(vehicles: DataFrame) -> DataFrame:
@@ -60,6 +61,25 @@ def distinct_sessions(sessions: DataFrame) -> DataFrame:
     return sessions.dropDuplicates(["session_id"])
 
 
+def plugged_hours(sessions: DataFrame) -> DataFrame:
+    """``plugged_us``, the microseconds each vehicle is plugged in, per UTC ``hour``.
+
+    Time that several sessions of a vehicle cover counts once. Sessions are cut at full hours
+    first, so overlaps are resolved within one vehicle's hour, however many sessions it has.
+    Open sessions and those that do not end after they start are left out.
+    """
+    last = F.date_trunc("hour", F.col("plug_out") - F.expr("interval 1 microsecond"))
+    hours = F.explode(F.sequence(F.date_trunc("hour", "plug_in"), last, F.expr("interval 1 hour")))
+    start = F.unix_micros("hour")
+    parts = (sessions.filter(F.col("plug_out") > F.col("plug_in")).select("vehicle_id", "plug_in", "plug_out", hours.alias("hour"))
+             .select("vehicle_id", "hour", F.greatest(F.unix_micros("plug_in"), start).alias("from_us"),
+                     F.least(F.unix_micros("plug_out"), start + HOUR_US).alias("to_us")))
+    earlier = Window.partitionBy("vehicle_id", "hour").orderBy("from_us", "to_us").rowsBetween(Window.unboundedPreceding, -1)
+    new_from = F.greatest("from_us", F.max("to_us").over(earlier))
+    return (parts.withColumn("new_us", F.greatest(F.lit(0), F.col("to_us") - new_from))
+            .groupBy("vehicle_id", "hour").agg(F.sum("new_us").alias("plugged_us")))
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -115,6 +135,18 @@ def fleet_flex_capacity(spark: SparkSession, root: str) -> DataFrame:
                       F.col("rated").cast("bigint").alias("rated"), "power_kw", "capacity_kwh")
 
 
+def fleet_flex_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Energy each fleet's plugged-in vehicles could exchange with the grid, per UTC hour.
+
+    Unrated vehicles count as plugged in but add no energy.
+    """
+    plugged = plugged_hours(distinct_sessions(read_table(spark, root, "charge_sessions")))
+    energy = F.col("power_w") / 1000 * F.col("plugged_us") / HOUR_US
+    return plugged.join(vehicle_rating(spark, root), on="vehicle_id").groupBy("fleet_id", "hour").agg(
+        F.count("*").alias("vehicles"), (F.sum("plugged_us") / HOUR_US).alias("plugged_hours"),
+        F.coalesce(F.sum(energy), F.lit(0.0)).alias("flex_kwh"))
+
+
 def session_orphans(spark: SparkSession, root: str) -> DataFrame:
     """Charging sessions whose vehicle is missing from the fleet register."""
     sessions = distinct_sessions(read_table(spark, root, "charge_sessions"))
