@@ -6,12 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ISO_WEEKS = 53
-SAMPLES_PER_DAY_10S = 8640
-
-
-def days_in_month(year: Column, month: Column) -> Column:
-    """Days of a calendar month, leap years included."""
-    return F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
 
 
 def month_bounds(year: Column, month: Column) -> tuple[Column, Column]:

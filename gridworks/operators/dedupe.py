@@ -1,8 +1,8 @@
 """Keep one row per key: first in an order, or latest version.
 
-Both use a hash aggregate over a struct whose leading fields are the ordering,
-so Spark combines partially on the map side and a hot key never lands whole on
-one task (unlike a window with ``row_number``).
+Both are aggregates, so Spark combines partially on the map side and a hot key never lands
+whole on one task (unlike a window with ``row_number``). One order column of fixed width
+and such values make it a hash aggregate, which needs no sort.
 """
 
 from __future__ import annotations
@@ -18,6 +18,10 @@ def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequ
     if values is None:
         values = [c for c in df.columns if c not in keys and c not in order]
     values = [c for c in values if c not in order]
+    if len(order) == 1:
+        pick, end = (F.max_by, F.max) if latest else (F.min_by, F.min)
+        counts = [F.count(F.lit(1)).alias(count_as)] if count_as else []
+        return df.groupBy(*keys).agg(end(order[0]).alias(order[0]), *[pick(c, order[0]).alias(c) for c in values], *counts)
     packed = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], *values)
     picked = F.max(packed) if latest else F.min(packed)
     aggs = [picked.alias("_pick")]
@@ -34,11 +38,14 @@ def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequ
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str] | None = None,
                count_as: str | None = None) -> DataFrame:
-    """One row per ``keys``: the row smallest in ``order`` (NULL values are kept)."""
+    """One row per ``keys``: the row smallest in ``order`` (NULL values are kept).
+
+    With one order column, which must not be NULL, rows that tie must be copies.
+    """
     return _pick(df, keys, order, values, latest=False, count_as=count_as)
 
 
 def keep_latest(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str] | None = None,
                 count_as: str | None = None) -> DataFrame:
-    """One row per ``keys``: the row largest in ``order``, taken whole."""
+    """One row per ``keys``: the row largest in ``order``, taken whole; ties as in ``keep_first``."""
     return _pick(df, keys, order, values, latest=True, count_as=count_as)

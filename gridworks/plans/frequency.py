@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridworks.functions.calendar import SAMPLES_PER_DAY_10S, days_in_month
+from gridworks.functions.calendar import month_bounds
 from gridworks.functions.parsing import parse_number
 from gridworks.functions.units import NOMINAL_HZ, hz_to_mhz, mhz_to_hz
 from gridworks.operators.autocorr import autocorrelation, seasonality
@@ -46,8 +46,10 @@ def data_lines(lines: DataFrame, strict: bool = False, nominal_hz: float = NOMIN
 
 
 def first_deviations(data: DataFrame) -> DataFrame:
-    """The first of each recorder's lines with the same instant."""
-    first = keep_first(data, ["recorder_id", "ts"], ["line_no", "file_name"], ["deviation_mhz"])
+    """The first of each recorder's lines with the same instant, by line number."""
+    # Equal line numbers of two files are told apart by a checksum of the name, so one number gives the order.
+    place = F.shiftleft(F.col("line_no").cast("bigint"), 32).bitwiseOR(F.crc32(F.col("file_name").cast("binary")))
+    first = keep_first(data.withColumn("place", place), ["recorder_id", "ts"], ["place"], ["deviation_mhz"])
     return first.select("recorder_id", "ts", "deviation_mhz", F.year("ts").alias("year"),
                         F.month("ts").alias("month"))
 
@@ -152,7 +154,8 @@ def freq_month_completeness(spark: SparkSession, root: str) -> DataFrame:
     """Expected, observed and missing 10-second samples per recorder-month."""
     archive = freq_month_archive(spark, root)
     out = archive.groupBy(*MONTH_KEY).agg(F.count_distinct("ts").alias("observed"))
-    expected = (days_in_month(F.col("year"), F.col("month")) * F.lit(SAMPLES_PER_DAY_10S)).cast("bigint")
+    start, end = month_bounds(F.col("year"), F.col("month"))
+    expected = F.floor((epoch_seconds(end) - epoch_seconds(start)) / SAMPLE_SECONDS) + 1
     return out.select(*MONTH_KEY, expected.alias("expected"), F.col("observed").cast("bigint").alias("observed"),
                       (expected - F.col("observed")).cast("bigint").alias("missing"),
                       (F.col("observed") / expected).alias("completeness"))
