@@ -19,6 +19,9 @@ NOTICES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
+    ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
+    ("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
@@ -29,6 +32,8 @@ NOTICES = [
     ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
 ]
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)[^/]*$"
+#: Neighbouring lines that one notice may be wrapped over.
+WRAPPED_LINES = 3
 TERM = r"[a-z0-9]+(?:[.-][a-z0-9]+)*"
 
 
@@ -40,9 +45,10 @@ def scan(files: DataFrame, notices: list[tuple[str, str]] = NOTICES, path_col: s
          least: float = 0.8) -> DataFrame:
     """The licence notices in each file: ``path``, ``licence``, ``score``, the best only.
 
-    Every line of every text is compared with every notice by the cosine of their TF-IDF
+    Every line of every text, alone and with its neighbours in passages of up to
+    ``WRAPPED_LINES`` lines, is compared with every notice by the cosine of their TF-IDF
     vectors over the notices' terms; document frequencies are counted over all files. Ties go
-    to the first licence by name. Files without a line scoring ``least`` have no row.
+    to the first licence by name. Files without a passage scoring ``least`` have no row.
     """
     spark = files.sparkSession
     rows = files.select(F.col(path_col).alias("path"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
@@ -58,7 +64,7 @@ def scan(files: DataFrame, notices: list[tuple[str, str]] = NOTICES, path_col: s
     total = found.pop("", 0)
     idf = {t: log((1 + total) / (1 + found.get(t, 0))) + 1 for v in vectors.values() for t in v}
 
-    # Cosines of ``least`` need some of a notice's heaviest terms: lines without any are left out.
+    # Cosines of ``least`` need some of a notice's heaviest terms: passages without any are left out.
     weights, cues = [], set()
     for (notice, licence), tf in vectors.items():
         norm = sum((n * idf[t]) ** 2 for t, n in tf.items()) ** 0.5
@@ -74,8 +80,13 @@ def scan(files: DataFrame, notices: list[tuple[str, str]] = NOTICES, path_col: s
     scales = F.create_map(*[F.lit(x) for item in sorted(idf.items()) for x in item])
 
     cue = "|".join(t.replace(".", r"\.") for t in sorted(cues))
-    lines = rows.filter(F.col("text").rlike(rf"(?i)\b(?:{cue})\b")).select(
-        "path", F.explode(F.split("text", r"\R")).alias("line")).filter(F.col("line").rlike(rf"(?i)\b(?:{cue})\b"))
+    # Each line with a cue, in every passage that holds it.
+    spans = [(ahead, n) for n in range(1, WRAPPED_LINES + 1) for ahead in range(n)]
+    cued = F.filter(F.transform("lines", lambda line, i: F.when(line.rlike(rf"(?i)\b(?:{cue})\b"), i + 1)), lambda i: i.isNotNull())
+    passages = F.transform("cued", lambda i: F.array(*[
+        F.when(i > ahead, F.array_join(F.slice("lines", F.greatest(i - ahead, F.lit(1)), n), " ")) for ahead, n in spans]))
+    lines = (rows.filter(F.col("text").rlike(rf"(?i)\b(?:{cue})\b")).select("path", F.split("text", r"\R").alias("lines"))
+             .select("path", "lines", cued.alias("cued")).select("path", F.explode(F.flatten(passages)).alias("line")).na.drop(subset=["line"]))
     known = (lines.select("path", F.lower("line").alias("line")).distinct()
              .select("path", "line", F.filter(_terms(F.col("line")), lambda t: F.array_contains(vocabulary, t)).alias("terms")))
     counts = F.transform(F.array_distinct("terms"), lambda t: F.struct(

@@ -209,6 +209,15 @@ def test_licences(spark):
     assert licences.resolve(tree.limit(0)).count() == 0
 
 
+def test_licence_notices_wrapped_over_lines(spark):
+    mit = ("/* Permission is hereby granted, free of charge, to any person\n * obtaining a copy of this software and associated\r\n"
+           " * documentation files (the \"Software\") */\n")
+    gpl = "            GNU GENERAL PUBLIC LICENSE\n             Version 3, 29 June 2007\n\n"
+    files = [("a.c", f"{prose(3, 40)}\n{mit}{prose(4, 40)}"), ("COPYING", gpl + prose(5, 300)), ("b.c", f"Our rights\n{prose(6, 9)}\n\n\nreserved.")]
+    found = licences.scan(spark.createDataFrame(files, "path string, text string")).collect()
+    assert {r["path"]: r["licence"] for r in found} == {"a.c": "MIT", "COPYING": "GPL-3.0"}
+
+
 def test_digest_columns(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     text = {r["doc_id"]: r["text"] for r in spark.read.parquet(f"{root}/documents.parquet").collect()}
