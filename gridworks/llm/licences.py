@@ -5,6 +5,7 @@ Uses DataFrame functions only.
 
 from __future__ import annotations
 
+import re
 from math import log
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +13,15 @@ from pyspark.sql import functions as F
 
 from gridworks.llm.storage import saved
 
-#: Notices by SPDX identifier, one line or sentence each, as headers and licence files state them.
+_GNU_HEADER = ("you can redistribute it and/or modify it under the terms of the GNU {name} as published by "
+               "the Free Software Foundation, either version {version} of the License, or (at your option) any later version.")
+_BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
+    "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer "
+    "in the documentation and/or other materials provided with the distribution. ")
+#: Notices by SPDX identifier: short statements, the standard headers of source files, and the titles
+#: and opening or telling passages of the full licence texts.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Apache License Version 2.0, January 2004"),
@@ -30,73 +39,121 @@ NOTICES = [
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
+    ("MIT", "Licensed under the MIT License."),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. "
+                   "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
+    ("Apache-2.0", "\"License\" shall mean the terms and conditions for use, reproduction, and distribution as defined by Sections 1 through 9 of this document."),
+    *[(licence, _GNU_HEADER.format(name=name, version=version)) for licence, name, version in [
+        ("GPL-3.0", "General Public License", "3"), ("GPL-2.0", "General Public License", "2"),
+        ("LGPL-3.0", "Lesser General Public License", "3"), ("LGPL-2.1", "Lesser General Public License", "2.1"),
+        ("LGPL-2.0", "Library General Public License", "2"),
+        ("AGPL-3.0", "Affero General Public License", "3")]],
+    ("GPL-2.0", "you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation."),
+    ("LGPL-2.1", "GNU Lesser General Public License Version 2.1, February 1999"),
+    ("LGPL-2.0", "GNU Library General Public License Version 2, June 1991"),
+    ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
+    ("LGPL-3.0", "This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 of the GNU General Public License, "
+                 "supplemented by the additional permissions listed below."),
+    ("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions 1.1. \"Contributor\" means each individual or legal entity that creates, "
+                "contributes to the creation of, or owns Covered Software."),
+    ("BSD-2-Clause", _BSD_CONDITIONS + "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES"),
+    ("BSD-3-Clause", _BSD_CONDITIONS + "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+                                       "products derived from this software without specific prior written permission."),
+    *[(licence, f"you accept and agree to be bound by the terms and conditions of this Creative Commons {name} 4.0 International Public License")
+      for licence, name in [("CC-BY-4.0", "Attribution"), ("CC-BY-SA-4.0", "Attribution-ShareAlike"), ("CC-BY-NC-4.0", "Attribution-NonCommercial")]],
 ]
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)[^/]*$"
-#: Neighbouring lines that one notice may be wrapped over.
-WRAPPED_LINES = 3
+#: Words that tell a licence from others of nearly the same wording, by the first part of its identifier.
+TELLING_WORDS = {"LGPL": {"lesser", "library"}, "AGPL": {"affero"}, "MPL": {"mozilla"}}
 TERM = r"[a-z0-9]+(?:[.-][a-z0-9]+)*"
+#: Words of a text searched at once; bounds the memory a long text takes.
+BLOCK = 1000
+SPDX_TAG = "SPDX-License-Identifier:"
+_SPDX_NAME = r"\(*[A-Za-z0-9]+(?:[.:-][A-Za-z0-9]+)*\+?\)*"
+SPDX_LINE = rf"{SPDX_TAG}[ \t]*((?!NONE\b|NOASSERTION\b){_SPDX_NAME}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_SPDX_NAME})*)"
 
 
 def _terms(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(f"({TERM})"))
 
 
+def _declared(rows: DataFrame) -> DataFrame:
+    """The first SPDX line of each text; "only" and "or later" are left out, as in the notices' identifiers."""
+    licence = F.regexp_replace(F.regexp_extract("text", SPDX_LINE, 1), r"-only\b|-or-later\b|\+", "")
+    return rows.filter(F.col("text").contains(SPDX_TAG)).select("path", licence.alias("licence")).filter("licence <> ''")
+
+
+def _named(licence: str, term: str) -> bool:
+    """Whether a notice's term names its licence: part of the identifier, as ``mit`` or the 3 of ``GPL-3.0``, or a telling word."""
+    return term in TELLING_WORDS.get(licence.partition("-")[0], ()) or re.search(rf"(^|-){re.escape(term)}(\.0)?(-|$)", licence.lower()) is not None
+
+
 def scan(files: DataFrame, notices: list[tuple[str, str]] = NOTICES, path_col: str = "path", text_col: str = "text",
          least: float = 0.8) -> DataFrame:
     """The licence notices in each file: ``path``, ``licence``, ``score``, the best only.
 
-    Every line of every text, alone and with its neighbours in passages of up to
-    ``WRAPPED_LINES`` lines, is compared with every notice by the cosine of their TF-IDF
-    vectors over the notices' terms; document frequencies are counted over all files. Ties go
-    to the first licence by name. Files without a passage scoring ``least`` have no row.
+    Every notice is compared with passages of its own length in words, wherever they begin and
+    however they are wrapped, by the cosine of their TF-IDF vectors over the notices' terms;
+    document frequencies are counted over all files. A passage must also hold those words of the
+    notice that name the licence. The best notice is the one that accounts for
+    most words (its length times its squared score), then the first listed. An SPDX line comes
+    before all notices, with score 1, and may name any licence. Files without an SPDX line or a
+    passage scoring ``least`` have no row.
     """
     spark = files.sparkSession
     rows = files.select(F.col(path_col).alias("path"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    templates = spark.createDataFrame([(i, *n) for i, n in enumerate(notices)], "notice int, licence string, wording string").select(
-        "notice", "licence", F.explode(_terms(F.col("wording"))).alias("term")).groupBy("notice", "licence", "term").agg(F.count("*").alias("tf"))
-    vectors: dict[tuple[int, str], dict[str, int]] = {}
-    for r in templates.collect():
-        vectors.setdefault((r["notice"], r["licence"]), {})[r["term"]] = r["tf"]
-    vocabulary = F.array(*[F.lit(t) for t in sorted({t for v in vectors.values() for t in v})])
-
-    counted = rows.select(F.explode(F.concat(F.array_intersect(_terms(F.col("text")), vocabulary), F.array(F.lit("")))).alias("term"))
+    wordings = [re.findall(TERM, wording.lower()) for _, wording in notices]
+    vocabulary = sorted({t for words in wordings for t in words})
+
+    counted = rows.select(F.explode(F.concat(F.array_intersect(_terms(F.col("text")), F.array(*map(F.lit, vocabulary))), F.array(F.lit("")))).alias("term"))
     found = {r["term"]: r["count"] for r in counted.groupBy("term").count().collect()}
     total = found.pop("", 0)
-    idf = {t: log((1 + total) / (1 + found.get(t, 0))) + 1 for v in vectors.values() for t in v}
-
-    # Cosines of ``least`` need some of a notice's heaviest terms: passages without any are left out.
-    weights, cues = [], set()
-    for (notice, licence), tf in vectors.items():
-        norm = sum((n * idf[t]) ** 2 for t, n in tf.items()) ** 0.5
-        unit = {t: n * idf[t] / norm for t, n in tf.items()}
-        weights += [(notice, licence, t, w, idf[t]) for t, w in unit.items()]
-        light = 1.0
+    idf = {t: log((1 + total) / (1 + found.get(t, 0))) + 1 for t in vocabulary}
+
+    # A passage that fits holds every naming term, and some of the notice's heaviest terms, without
+    # which its cosine stays below ``least``. The rarest such choice tells where to look.
+    weights, cues = [], {}
+    for notice, ((licence, _), words) in enumerate(zip(notices, wordings)):
+        norm = sum((words.count(t) * idf[t]) ** 2 for t in set(words)) ** 0.5
+        unit = {t: words.count(t) * idf[t] / norm for t in set(words)}
+        names = {t for t in unit if _named(licence, t)}
+        weights += [(notice, licence, len(words), len(names), t, w * idf[t], int(t in names)) for t, w in unit.items()]
+        heavy, light = [], 1.0
         for t in sorted(unit, key=lambda t: (-unit[t], t)):
             if light < least ** 2 - 1e-9:
                 break
-            cues.add(t)
+            heavy.append(t)
             light -= unit[t] ** 2
-    weighted = spark.createDataFrame(weights, "notice int, licence string, term string, weight double, idf double")
+        cues.setdefault(len(words), set()).update(min([heavy, *[[t] for t in sorted(names)]], key=lambda c: sum(found.get(t, 0) for t in c)))
+    weighted = spark.createDataFrame(weights, "notice int, licence string, width int, names int, term string, weight double, named int")
     scales = F.create_map(*[F.lit(x) for item in sorted(idf.items()) for x in item])
 
-    cue = "|".join(t.replace(".", r"\.") for t in sorted(cues))
-    # Each line with a cue, in every passage that holds it.
-    spans = [(ahead, n) for n in range(1, WRAPPED_LINES + 1) for ahead in range(n)]
-    cued = F.filter(F.transform("lines", lambda line, i: F.when(line.rlike(rf"(?i)\b(?:{cue})\b"), i + 1)), lambda i: i.isNotNull())
-    passages = F.transform("cued", lambda i: F.array(*[
-        F.when(i > ahead, F.array_join(F.slice("lines", F.greatest(i - ahead, F.lit(1)), n), " ")) for ahead, n in spans]))
-    lines = (rows.filter(F.col("text").rlike(rf"(?i)\b(?:{cue})\b")).select("path", F.split("text", r"\R").alias("lines"))
-             .select("path", "lines", cued.alias("cued")).select("path", F.explode(F.flatten(passages)).alias("line")).na.drop(subset=["line"]))
-    known = (lines.select("path", F.lower("line").alias("line")).distinct()
-             .select("path", "line", F.filter(_terms(F.col("line")), lambda t: F.array_contains(vocabulary, t)).alias("terms")))
+    def passages(width: int) -> Column:
+        """Passages of so many words around the cues, each beginning an eighth of its length after the one before."""
+        step = max(1, width // 8)
+        at = F.filter(F.transform("words", lambda w, i: F.when(w.isin(sorted(cues[width])), i)), lambda i: i.isNotNull())
+        begins = F.array_distinct(F.flatten(F.transform(at, lambda i: F.sequence(
+            F.greatest(F.lit(0), F.floor((i - width + step) / step).cast("int")), F.floor(i / step).cast("int")))))
+        return F.transform(begins, lambda b: F.struct(F.lit(width).alias("width"), F.sort_array(
+            F.filter(F.slice("words", b * step + 1, width), lambda w: w.isin(vocabulary))).alias("terms")))
+
+    every_cue = F.array(*[F.lit(t) for t in sorted(set().union(*cues.values()))])
+    blocks = F.transform(F.sequence(F.lit(0), F.floor(F.greatest(F.size("words") - 1, F.lit(0)) / BLOCK).cast("int")),
+                         lambda b: F.slice("words", b * BLOCK + 1, BLOCK + max(cues)))
+    cued = (rows.select("path", _terms(F.col("text")).alias("words")).filter(F.arrays_overlap("words", every_cue))
+            .select("path", F.explode(blocks).alias("words")).filter(F.arrays_overlap("words", every_cue)))
+    known = cued.select("path", F.explode(F.concat(*map(passages, sorted(cues)))).alias("passage")).select("path", "passage.*").distinct()
     counts = F.transform(F.array_distinct("terms"), lambda t: F.struct(
         t.alias("term"), F.size(F.filter("terms", lambda x: x == t)).alias("tf")))
     norm = F.sqrt(F.aggregate("counts", F.lit(0.0), lambda s, c: s + F.pow(c["tf"] * scales[c["term"]], F.lit(2))))
-    scored = (known.withColumn("counts", counts).select("path", "line", norm.alias("norm"), F.inline("counts"))
-              .join(weighted, "term").groupBy("path", "line", "norm", "notice", "licence")
-              .agg((F.sum(F.col("tf") * F.col("idf") * F.col("weight")) / F.col("norm")).alias("score")))
-    best = F.max_by(F.struct("licence", "score"), F.struct(F.round("score", 9), -F.col("notice")))
-    return scored.filter(F.col("score") >= least).groupBy("path").agg(best.alias("best")).select("path", "best.*")
+    scored = (known.withColumn("counts", counts).select("path", "width", F.xxhash64("terms").alias("passage"), norm.alias("norm"), F.inline("counts"))
+              .join(F.broadcast(weighted), ["width", "term"]).groupBy("path", "width", "passage", "norm", "notice", "licence", "names")
+              .agg((F.sum(F.col("tf") * F.col("weight")) / F.col("norm")).alias("score"), F.sum("named").alias("named")))
+    fitting = scored.filter((F.col("score") >= least) & (F.col("named") == F.col("names"))).select(
+        "path", "licence", "score", F.round(F.pow("score", F.lit(2)) * F.col("width"), 6).alias("words"), "notice")
+    declared = _declared(rows).select("path", "licence", F.lit(1.0).alias("score"), F.lit(float("inf")).alias("words"), F.lit(0).alias("notice"))
+    best = F.max_by(F.struct("licence", "score"), F.struct("words", -F.col("notice"), "licence"))
+    return fitting.union(declared).groupBy("path").agg(best.alias("best")).select("path", "best.*")
 
 
 def resolve(files: DataFrame, notices: list[tuple[str, str]] = NOTICES, path_col: str = "path", text_col: str = "text",

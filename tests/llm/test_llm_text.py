@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import textwrap
 import zlib
 from collections import Counter, defaultdict
 
@@ -218,6 +219,35 @@ def test_licence_notices_wrapped_over_lines(spark):
     assert {r["path"]: r["licence"] for r in found} == {"a.c": "MIT", "COPYING": "GPL-3.0"}
 
 
+def test_licence_headers_spdx_lines_and_notices_within_long_lines(spark):
+    gpl = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
+           "the Free Software Foundation, either version 3 of the License, or (at your option) any later version. This program is distributed in the "
+           "hope that it will be useful, but WITHOUT ANY WARRANTY")
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "
+           "\"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish")
+    apache = ("Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. You may "
+              "obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, software")
+    bsd = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are "
+           "met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. 2. "
+           "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+           "documentation and/or other materials provided with the distribution. ")
+    third = ("3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this "
+             "software without specific prior written permission. ")
+    as_is = ("THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT "
+             "LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED.")
+    wrapped = lambda text: "\n".join(f" * {line}" for line in textwrap.wrap(text, 60))
+    inside = f"{prose(7, 1020)} Released under the MIT License. {prose(8, 50)}"
+    # Made-up files around real notices.
+    files = {"gpl": (gpl, "GPL-3.0"), "gpl wrapped": (wrapped(gpl), "GPL-3.0"), "gpl 2": (wrapped(gpl.replace("version 3", "version 2")), "GPL-2.0"),
+             "lgpl": (gpl.replace("GNU General", "GNU Lesser General"), "LGPL-3.0"), "mit": (mit, "MIT"), "mit wrapped": (wrapped(mit), "MIT"),
+             "apache": (apache, "Apache-2.0"), "apache wrapped": (wrapped(apache), "Apache-2.0"), "inside": (inside, "MIT"),
+             "bsd 2": (wrapped(bsd + as_is), "BSD-2-Clause"), "bsd 3": (wrapped(bsd + third + as_is), "BSD-3-Clause"),
+             "spdx": ("# SPDX-License-Identifier: MIT\nx = 1", "MIT"), "spdx choice": ("/* SPDX-License-Identifier: GPL-2.0-or-later OR ISC */", "GPL-2.0 OR ISC"),
+             "other": ("Released under the BSD License.", None), "no spdx": ("SPDX-License-Identifier: NOASSERTION", None)}
+    found = licences.scan(spark.createDataFrame([(p, t) for p, (t, _) in files.items()], "path string, text string")).collect()
+    assert {r["path"]: r["licence"] for r in found} == {p: licence for p, (_, licence) in files.items() if licence}
+
+
 def test_digest_columns(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     text = {r["doc_id"]: r["text"] for r in spark.read.parquet(f"{root}/documents.parquet").collect()}
