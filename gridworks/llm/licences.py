@@ -63,6 +63,8 @@ NOTICES = [
       for licence, name in [("CC-BY-4.0", "Attribution"), ("CC-BY-SA-4.0", "Attribution-ShareAlike"), ("CC-BY-NC-4.0", "Attribution-NonCommercial")]],
 ]
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)[^/]*$"
+#: Licence files that decide for their directory even if no notice in them is known: not NOTICE files, nor code.
+DECISIVE_FILE = r"(?i)(^|/)(licen[cs]es?|copying)([-_.][^/]*)?(?<!\.(py|js|ts|c|h|cc|cpp|java|go|rs|rb|sh|php|json|xml|yml|yaml|css))$"
 #: Words that tell a licence from others of nearly the same wording, by the first part of its identifier.
 TELLING_WORDS = {"LGPL": {"lesser", "library"}, "AGPL": {"affero"}, "MPL": {"mozilla"}}
 TERM = r"[a-z0-9]+(?:[.-][a-z0-9]+)*"
@@ -163,19 +165,23 @@ def resolve(files: DataFrame, notices: list[tuple[str, str]] = NOTICES, path_col
     Returns one row per input row: ``path``, ``licence``, ``score``, ``basis`` (``own``,
     ``inherited`` or ``none``) and ``licence_path``, the file it was read from. A null path has
     no directory; null and empty texts have no notice. Of several licence files in a
-    directory the one scoring best counts, then the first by name.
+    directory the one scoring best counts, then the first by name. If the nearest holds no known
+    notice, the licence is unknown, whatever the directories above say: the basis is ``none``
+    and ``licence_path`` names that file.
     """
     own = saved(scan(files, notices, path_col, text_col, least), "notices")
     parent = lambda column: F.regexp_replace(column, r"/?[^/]*$", "")
-    granted = own.filter(F.col("path").rlike(LICENCE_FILE)).groupBy(parent(F.col("path")).alias("above")).agg(
-        F.min_by(F.struct("licence", "score", F.col("path").alias("licence_path")), F.struct(-F.col("score"), "path")).alias("granted"))
+    holders = files.select(F.col(path_col).alias("path")).filter(F.col("path").rlike(LICENCE_FILE)).distinct().join(own, "path", "left").filter(
+        F.col("licence").isNotNull() | F.col("path").rlike(DECISIVE_FILE))
+    granted = holders.groupBy(parent(F.col("path")).alias("above")).agg(F.min_by(
+        F.struct("licence", "score", F.col("path").alias("licence_path")), F.struct(-F.coalesce("score", F.lit(0.0)), "path")).alias("granted"))
 
     paths = files.select(F.col(path_col).alias("path")).withColumn("directory", parent(F.col("path")))
     steps = F.split("directory", "/")
     above = F.concat(F.array(F.lit("")), F.transform(F.sequence(F.lit(1), F.size(steps)), lambda n: F.array_join(F.slice(steps, 1, n), "/")))
     inherited = (paths.select("directory").distinct().na.drop().select("directory", F.explode(F.array_distinct(above)).alias("above"))
                  .join(granted, "above").groupBy("directory").agg(F.max_by("granted", F.length("above")).alias("granted")))
-    basis = F.when(F.col("own.licence").isNotNull(), "own").when(F.col("granted").isNotNull(), "inherited").otherwise("none")
+    basis = F.when(F.col("own.licence").isNotNull(), "own").when(F.col("granted.licence").isNotNull(), "inherited").otherwise("none")
     return paths.join(own.select("path", F.struct("licence", "score", F.col("path").alias("licence_path")).alias("own")), "path", "left").join(
         inherited, "directory", "left").select("path", F.coalesce("own", "granted").alias("found"), basis.alias("basis")).select(
         "path", "found.licence", "found.score", "basis", "found.licence_path")

@@ -248,6 +248,16 @@ def test_licence_headers_spdx_lines_and_notices_within_long_lines(spark):
     assert {r["path"]: r["licence"] for r in found} == {p: licence for p, (_, licence) in files.items() if licence}
 
 
+def test_nearest_licence_file_decides_even_if_unknown(spark):
+    mit = "Released under the MIT License."
+    files = [("a/LICENSE", mit), ("a/x.py", "x"), ("a/vendor/LICENSE.txt", "Use it as you like."), ("a/vendor/lib/y.py", "y"), ("a/vendor/own.py", mit),
+             ("a/b/NOTICE", "Written by many."), ("a/b/license_tools.py", "z"), ("a/b/z.py", "z")]
+    found = {r["path"]: (r["licence"], r["basis"], r["licence_path"]) for r in licences.resolve(spark.createDataFrame(files, "path string, text string")).collect()}
+    above, unknown = ("MIT", "inherited", "a/LICENSE"), (None, "none", "a/vendor/LICENSE.txt")
+    assert found == {"a/LICENSE": ("MIT", "own", "a/LICENSE"), "a/x.py": above, "a/vendor/LICENSE.txt": unknown, "a/vendor/lib/y.py": unknown,
+                     "a/vendor/own.py": ("MIT", "own", "a/vendor/own.py"), "a/b/NOTICE": above, "a/b/license_tools.py": above, "a/b/z.py": above}
+
+
 def test_digest_columns(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     text = {r["doc_id"]: r["text"] for r in spark.read.parquet(f"{root}/documents.parquet").collect()}
