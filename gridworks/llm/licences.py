@@ -159,7 +159,7 @@ def scan(files: DataFrame, notices: list[tuple[str, str]] = NOTICES, path_col: s
 
 
 def resolve(files: DataFrame, notices: list[tuple[str, str]] = NOTICES, path_col: str = "path", text_col: str = "text",
-            least: float = 0.8) -> DataFrame:
+            least: float = 0.8, keep: tuple[str, ...] = ()) -> DataFrame:
     """The licence of every file: its own notice, else that of the nearest directory above with a licence file.
 
     Returns one row per input row: ``path``, ``licence``, ``score``, ``basis`` (``own``,
@@ -167,7 +167,7 @@ def resolve(files: DataFrame, notices: list[tuple[str, str]] = NOTICES, path_col
     no directory; null and empty texts have no notice. Of several licence files in a
     directory the one scoring best counts, then the first by name. If the nearest holds no known
     notice, the licence is unknown, whatever the directories above say: the basis is ``none``
-    and ``licence_path`` names that file.
+    and ``licence_path`` names that file. The columns named in ``keep`` are returned as well, last.
     """
     own = saved(scan(files, notices, path_col, text_col, least), "notices")
     parent = lambda column: F.regexp_replace(column, r"/?[^/]*$", "")
@@ -176,12 +176,13 @@ def resolve(files: DataFrame, notices: list[tuple[str, str]] = NOTICES, path_col
     granted = holders.groupBy(parent(F.col("path")).alias("above")).agg(F.min_by(
         F.struct("licence", "score", F.col("path").alias("licence_path")), F.struct(-F.coalesce("score", F.lit(0.0)), "path")).alias("granted"))
 
-    paths = files.select(F.col(path_col).alias("path")).withColumn("directory", parent(F.col("path")))
+    kept = F.struct(F.lit(0).alias("_"), *keep).alias("kept")
+    paths = files.select(F.col(path_col).alias("path"), kept).withColumn("directory", parent(F.col("path")))
     steps = F.split("directory", "/")
     above = F.concat(F.array(F.lit("")), F.transform(F.sequence(F.lit(1), F.size(steps)), lambda n: F.array_join(F.slice(steps, 1, n), "/")))
     inherited = (paths.select("directory").distinct().na.drop().select("directory", F.explode(F.array_distinct(above)).alias("above"))
                  .join(granted, "above").groupBy("directory").agg(F.max_by("granted", F.length("above")).alias("granted")))
     basis = F.when(F.col("own.licence").isNotNull(), "own").when(F.col("granted.licence").isNotNull(), "inherited").otherwise("none")
     return paths.join(own.select("path", F.struct("licence", "score", F.col("path").alias("licence_path")).alias("own")), "path", "left").join(
-        inherited, "directory", "left").select("path", F.coalesce("own", "granted").alias("found"), basis.alias("basis")).select(
-        "path", "found.licence", "found.score", "basis", "found.licence_path")
+        inherited, "directory", "left").select("path", F.coalesce("own", "granted").alias("found"), basis.alias("basis"), "kept").select(
+        "path", "found.licence", "found.score", "basis", "found.licence_path", *[F.col("kept")[c].alias(c) for c in keep])
