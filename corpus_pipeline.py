@@ -16,8 +16,14 @@ from gridworks.sources.tables import read_table
 
 
 def identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language: those without any letters go."""
-    found = language.predicted(language.learn(docs), F.col("text"))
+    """Documents in a language: those without any letters go.
+
+    If no document says its language, none can be told apart, and all with letters stay.
+    """
+    model = language.learn(docs.filter(F.col("lang") != language.UNKNOWN))
+    if not model["groups"][""]:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = language.predicted(model, F.col("text"))
     return docs.filter(found["lang_pred"] != language.UNKNOWN)
 
 

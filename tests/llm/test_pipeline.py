@@ -19,3 +19,10 @@ def test_stages(spark, tmp_path):
     assert set(states["near duplicates"]) == {2, 4, 5, 6}
     assert states["repeated passages"] == {2: (texts[2], len(texts[2])), 4: (f"{words(80, 3)} end", len(words(80, 3)) + 4), 5: (texts[5], len(texts[5]))}
     assert {r["doc_id"] for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == {2, 4, 5}
+
+
+def test_documents_stay_without_known_languages(spark, tmp_path):
+    schema = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+    kept = lambda langs: {r["doc_id"] for r in corpus_pipeline.identified(spark, spark.createDataFrame(
+        [(i, text, lang, "s", 9) for i, (text, lang) in enumerate(zip(["one two", "drei vier", "12 34", None], langs))], schema), str(tmp_path)).collect()}
+    assert kept([None] * 4) == kept(["und"] * 4) == kept(["en", "und", None, None]) == {0, 1}
