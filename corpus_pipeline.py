@@ -2,7 +2,7 @@
 
 Each stage takes the session, the documents its predecessor kept and the folder of the stored
 tables, and returns the documents it keeps in the columns it was given; the last returns
-the pieces of the packed sequences. Documents without an id go with the near duplicates.
+the pieces of the packed sequences. Ids may be missing or repeated.
 """
 
 from __future__ import annotations
@@ -28,14 +28,29 @@ def identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near duplicates."""
-    groups = simhash.near_duplicates(docs)
-    return docs.join(groups.filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """One document of each group of near duplicates: that with the smallest id, or one without an id if none has any.
+
+    Rows are told apart by id and text; of rows equal in both, one stays.
+    """
+    keyed = docs.withColumn("key", F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id"),
+                                            F.xxhash64("text").alias("text_hash")))
+    firsts = simhash.near_duplicates(keyed, "key").filter("key = component_id").select("key")
+    return keyed.join(firsts, "key", "left_semi").dropDuplicates(["key"]).select(docs.columns)
+
+
+def _with_own_keys(docs: DataFrame) -> DataFrame:
+    """``key``: the id, or where it is missing or shared by several texts a number above all usual ids, made from the text."""
+    own = F.xxhash64("doc_id", "text").bitwiseAND(F.lit(2**62 - 1)).bitwiseOR(F.lit(2**62))
+    shared = docs.filter("doc_id IS NOT NULL").groupBy("doc_id").count().filter("count > 1").select("doc_id", F.lit(True).alias("shared"))
+    if shared.isEmpty():
+        return docs.withColumn("key", F.coalesce("doc_id", own))
+    return docs.join(shared, "doc_id", "left").withColumn("key", F.when(F.col("shared"), own).otherwise(F.coalesce("doc_id", own)))
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that an earlier one has; those with nothing left go."""
-    found = docs.join(passages.repeats_by_document(docs), "doc_id", "left").withColumn("left", passages.stripped("text", "ranges"))
+    keyed = _with_own_keys(docs)
+    found = keyed.join(passages.repeats_by_document(keyed, "key"), "key", "left").withColumn("left", passages.stripped("text", "ranges"))
     text = F.when(F.col("left.n_removed") > 0, F.col("left.kept")).otherwise(F.col("text"))
     changed = {"text": text, "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)}
     return found.filter("left.n_removed = 0 or left.n_removed < left.n_words").select(

@@ -26,3 +26,16 @@ def test_documents_stay_without_known_languages(spark, tmp_path):
     kept = lambda langs: {r["doc_id"] for r in corpus_pipeline.identified(spark, spark.createDataFrame(
         [(i, text, lang, "s", 9) for i, (text, lang) in enumerate(zip(["one two", "drei vier", "12 34", None], langs))], schema), str(tmp_path)).collect()}
     assert kept([None] * 4) == kept(["und"] * 4) == kept(["en", "und", None, None]) == {0, 1}
+
+
+def test_repeated_and_missing_ids(spark, tmp_path):
+    words = lambda n, k: " ".join(f"{k}{i}" for i in range(n))
+    shared = words(60, "s")
+    rows = [(1, words(80, "a"))] * 3 + [(2, words(80, "b")), (2, f"{words(90, 'c')} {shared}"), (3, words(80, "b")), (None, words(80, "a")),
+                                        (None, words(80, "d")), (None, words(80, "d")), (None, f"{shared} {words(90, 'e')}"), (0, f"{words(70, 'f')} {shared}")]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    found = lambda df: sorted(((r["doc_id"], r["text"]) for r in df.collect()), key=str)
+    distinct = corpus_pipeline.distinct_documents(spark, docs.repartition(3), str(tmp_path))
+    assert found(distinct) == sorted([rows[0], rows[3], rows[4], rows[7], rows[9], rows[10]], key=str)
+    left = corpus_pipeline.without_repeats(spark, distinct, str(tmp_path))
+    assert found(left) == sorted([rows[0], rows[3], (2, words(90, "c")), rows[7], (None, words(90, "e")), rows[10]], key=str)
