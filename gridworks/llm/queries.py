@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridworks.llm import covertree, language, neighbours, packing, passages, simhash, tokens, urls, warc
+from gridworks.llm import bestfit, covertree, hardnegatives, language, neighbours, packing, passages, simhash, tokens, urls, warc, whitening
 from gridworks.session import new_work_dir
 from gridworks.sources.tables import read_table
 
@@ -81,3 +81,21 @@ def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents in training sequences of 4096 tokens."""
     return packing.pack(read_table(spark, sf_dir, "documents"), tokenizer_definition())
+
+
+def hard_negatives(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Hard negatives of every fiftieth vector, with the labels of every seventh moved to the next one."""
+    rows = read_table(spark, sf_dir, "embeddings")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hardnegatives.mine(rows.select("vec_id", "embedding", moved.alias("label")), "id % 50 = 0")
+
+
+def tightly_packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents in as few sequences of 2048 tokens as best-fit packing finds."""
+    return bestfit.pack(read_table(spark, sf_dir, "documents"), tokenizer_definition())
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every vector's four leading components at unit variance. ``deviation`` is null where it exceeds a bigint."""
+    found = whitening.whiten(read_table(spark, sf_dir, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").try_cast("bigint"))

@@ -65,3 +65,20 @@ def hilbert_keys(points: np.ndarray, curve: int, spread: float) -> np.ndarray:
         for axis in x:
             key = key << 1 | axis >> b & 1
     return key
+
+
+#: Largest scaled component of ``whole_vectors``; products of such numbers stay exact in a double.
+LARGEST = float(1 << 22)
+
+
+def whole_vectors(rows: DataFrame, scale: int, id_col: str, vector_col: str, *more: str) -> DataFrame:
+    """``id``, ``x`` and the columns ``more``: every component c as the whole number floor(``scale`` * c).
+
+    Left out are vectors that are null, empty, of another length than most, or hold a null, a
+    non-finite number or one beyond ``LARGEST`` when scaled. Zero vectors stay.
+    """
+    scaled = F.transform(vector_col, lambda c: c.cast("double") * scale)
+    fits = (F.size(vector_col) > 0) & F.forall(scaled, lambda c: c.isNotNull() & (F.abs(c) <= LARGEST))
+    found = rows.filter(fits).select(F.col(id_col).alias("id"), F.transform(scaled, lambda c: F.floor(c)).alias("x"), *more)
+    lengths = found.groupBy(F.size("x").alias("n")).count().orderBy(F.desc("count"), "n").first()
+    return found.filter(F.size("x") == (lengths["n"] if lengths else 0))
