@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridworks.llm.storage import text_rows
+from gridworks.llm.storage import saved, text_rows
 
 #: Families of ISO 639-1 codes; any other language is a family of its own.
 FAMILIES = {
@@ -70,21 +70,20 @@ def fit_svm(x: np.ndarray, positive: np.ndarray, steps: int = 300, penalty: floa
     return np.append(weights[:-1] * scale, weights[-1])
 
 
-def fit(x: np.ndarray, langs: list[str]) -> dict:
-    """One-versus-one classifiers between the families, and between the languages of each family."""
-    langs_array = np.array(langs)
-    families = np.array([FAMILY_OF.get(lang, lang) for lang in langs])
-    model = {"groups": {"": sorted(set(families))}, "pairs": []}
-    model["groups"] |= {f: sorted(set(langs_array[families == f])) for f in model["groups"][""]}
-    weights = []
-    for group, names in model["groups"].items():
-        labels = langs_array if group else families
-        for a, b in combinations(names, 2):
-            rows = (labels == a) | (labels == b)
-            model["pairs"].append((group, a, b))
-            weights.append(fit_svm(x[rows], labels[rows] == a))
-    model["weights"] = np.array(weights).reshape(-1, FEATURES + 1)
-    return model
+def pairs_of(langs: list[str]) -> dict:
+    """A model without weights: the families, the languages of each, and every pair of names to tell apart."""
+    families = {lang: FAMILY_OF.get(lang, lang) for lang in langs}
+    groups = {"": sorted(set(families.values()))}
+    groups |= {family: sorted(lang for lang in langs if families[lang] == family) for family in groups[""]}
+    return {"groups": groups, "pairs": [(group, a, b) for group, names in groups.items() for a, b in combinations(names, 2)],
+            "weights": np.zeros((0, FEATURES + 1))}
+
+
+def _fitted(rows: pa.Table) -> pa.Table:
+    """Weights of one duel from its rows."""
+    x = np.frombuffer(b"".join(rows["x"].to_pylist()), "<f4").reshape(-1, FEATURES)
+    weights = fit_svm(x, rows["first"].to_numpy())
+    return pa.table({"duel": rows["duel"][:1], "weights": pa.array([weights.tolist()], pa.list_(pa.float64()))})
 
 
 def _winner(model: dict, margins: np.ndarray, group: str) -> tuple[str, float]:
@@ -117,27 +116,33 @@ def learn(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
     """Fit the classifiers on at most ``rows_per_language`` texts of every language.
 
     Rows without a language or without letters teach nothing. The sample is the rows
-    with the smallest hashes, the same at every run; its features, not its texts,
-    reach the driver. A table without labelled rows gives a model that knows no language.
+    with the smallest hashes, the same at every run. Each pair of languages, and of families, is told apart by
+    a classifier that one task fits on the sample; only the weights reach the
+    driver. A table without labelled rows gives a model that knows no language.
     """
-    rows = labelled.select(F.xxhash64(id_col, text_col).alias("key"), F.col(lang_col).alias("lang"),
-                           F.col(text_col).alias("text")).filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    spark = labelled.sparkSession
+    rows = labelled.select(F.xxhash64(id_col, text_col).alias("key"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).filter("lang is not null")
+    # A common language is thinned out by hash before its rows are ranked.
+    share = F.least(F.lit(1.0), F.lit(4.0 * rows_per_language) / F.col("count"))
+    thin = rows.join(F.broadcast(rows.groupBy("lang").count()), "lang").filter(
+        (F.col("key") / 2.0 ** 64 + 0.5 <= share) & F.col("text").rlike(r"\p{L}"))
     order = Window.partitionBy("lang").orderBy("key")
-    lasts = (rows.select("lang", "key").distinct().withColumn("n", F.row_number().over(order))
-             .filter(F.col("n") <= rows_per_language).groupBy("lang").agg(F.max("key").alias("last")).collect())
-    if not lasts:
-        return fit(np.zeros((0, FEATURES)), [])
-    chosen = F.create_map(*[F.lit(v) for r in lasts for v in (r["lang"], r["last"])])
-    sample = rows.filter(F.col("key") <= chosen[F.col("lang")]).dropDuplicates(["lang", "key"])
+    sample = thin.dropDuplicates(["lang", "key"]).withColumn("n", F.row_number().over(order)).filter(F.col("n") <= rows_per_language)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             vectors = [frequencies(text.as_py()).astype("<f4").tobytes() for text in batch["text"]]
             yield pa.RecordBatch.from_arrays([batch["key"], batch["lang"], pa.array(vectors, pa.binary())], names=["key", "lang", "x"])
 
-    found = sample.mapInArrow(features, "key bigint, lang string, x binary").orderBy("lang", "key").collect()
-    x = np.frombuffer(b"".join(r["x"] for r in found), "<f4").reshape(-1, FEATURES).astype(float)
-    return fit(x, [r["lang"] for r in found])
+    found = saved(sample.select("key", "lang", "text").mapInArrow(features, "key bigint, lang string, x binary"), "language-sample")
+    model = pairs_of([r["lang"] for r in found.select("lang").distinct().collect()])
+    sides = [(i, lang, name == a) for i, (group, a, b) in enumerate(model["pairs"]) for name in (a, b)
+             for lang in ([name] if group else model["groups"][name])]
+    if sides:
+        rows = found.join(spark.createDataFrame(sides, "duel int, lang string, first boolean"), "lang").select("duel", "first", "x")
+        fitted = rows.groupBy("duel").applyInArrow(_fitted, "duel int, weights array<double>").orderBy("duel").collect()
+        model["weights"] = np.array([r["weights"] for r in fitted])
+    return model
 
 
 def predicted(model: dict, text: Column) -> Column:

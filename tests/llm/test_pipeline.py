@@ -39,3 +39,27 @@ def test_repeated_and_missing_ids(spark, tmp_path):
     assert found(distinct) == sorted([rows[0], rows[3], rows[4], rows[7], rows[9], rows[10]], key=str)
     left = corpus_pipeline.without_repeats(spark, distinct, str(tmp_path))
     assert found(left) == sorted([rows[0], rows[3], (2, words(90, "c")), rows[7], (None, words(90, "e")), rows[10]], key=str)
+
+
+def test_unwanted_languages_go_and_missing_ones_are_filled(spark, tmp_path):
+    """What a text is written in decides, not what its row says."""
+    english, german = ["the house and the garden of the king", "there is nothing that they have with them"], ["das Haus und der Garten des Königs", "es gibt nichts was sie bei sich haben"]
+    rows = [(i, t, lang, "s", len(t)) for i, (t, lang) in enumerate([(t, "en") for t in english * 9] + [(t, "de") for t in german * 9] + [
+        ("the king and the house", None), ("der König und das Haus", None), ("the garden of the king", None)])]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    kept = {r["doc_id"]: r["lang"] for r in corpus_pipeline.identified(spark, docs, str(tmp_path), ["en"]).collect()}
+    assert set(kept) == {*range(18), 36, 38} and kept[38] == "en"
+    everything = {r["doc_id"]: r["lang"] for r in corpus_pipeline.identified(spark, docs, str(tmp_path)).collect()}
+    assert len(everything) == len(rows) and everything[37] == "de"
+
+
+def test_clashing_columns_and_an_empty_table(spark, tmp_path):
+    """Columns with names that the stages use inside come through unchanged."""
+    own = ["key", "own", "left", "ranges", "found", "doc", "shared", "repeated"]
+    docs = spark.createDataFrame([(i, f"some text {i} " * 30, "en", "s", 9, *own) for i in (1, 2)],
+                                 ["doc_id", "text", "lang", "source", "n_chars", *own])
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, str(tmp_path))
+        assert [tuple(r)[5:] for r in docs.collect()] == [tuple(own)] * docs.count() and docs.count() > 0
+    docs.limit(0).write.parquet(f"{tmp_path}/documents.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
