@@ -2,11 +2,13 @@
 
 Each stage takes the session, the documents its predecessor kept and the folder of the stored
 tables, and returns the documents it keeps in the columns it was given; the last returns
-the pieces of the packed sequences. Ids may be missing or repeated.
+the pieces of the packed sequences. Ids may be missing or repeated, and further columns may have any names.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,16 +17,20 @@ from gridworks.llm.storage import saved
 from gridworks.sources.tables import read_table
 
 
-def identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language: those without any letters go.
+def identified(spark: SparkSession, docs: DataFrame, sf_dir: str, languages: Collection[str] | None = None) -> DataFrame:
+    """Documents written in one of ``languages``, by default in any; those without letters go.
 
-    If no document says its language, none can be told apart, and all with letters stay.
+    What counts is the language predicted from the text, learned from the documents that name theirs;
+    documents that name none get the predicted one. If no document names a language, none
+    can be told apart, and all with letters stay.
     """
     model = language.learn(docs.filter(F.col("lang") != language.UNKNOWN))
     if not model["groups"][""]:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    found = language.predicted(model, F.col("text"))
-    return docs.filter(found["lang_pred"] != language.UNKNOWN)
+    row = F.struct(*docs.columns).alias("doc")
+    found = docs.select(row, language.predicted(model, F.col("text"))["lang_pred"].alias("found")).filter(F.col("found") != language.UNKNOWN)
+    wanted = found if languages is None else found.filter(F.col("found").isin(*languages))
+    return wanted.select(*[F.coalesce("doc.lang", "found").alias(c) if c == "lang" else F.col(f"doc.{c}") for c in docs.columns])
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,19 +38,21 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     Rows are told apart by id and text; of rows equal in both, one stays.
     """
-    keyed = docs.withColumn("key", F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id"),
-                                            F.xxhash64("text").alias("text_hash")))
-    firsts = simhash.near_duplicates(keyed, "key").filter("key = component_id").select("key")
-    return keyed.join(firsts, "key", "left_semi").dropDuplicates(["key"]).select(docs.columns)
+    keyed = docs.select(F.struct(*docs.columns).alias("doc"), F.struct(
+        F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64("text").alias("text_hash")).alias("key"))
+    firsts = simhash.near_duplicates(keyed, "key", "doc.text").filter("key = component_id").select("key")
+    return keyed.join(firsts, "key", "left_semi").dropDuplicates(["key"]).select("doc.*")
 
 
 def _with_own_keys(docs: DataFrame) -> DataFrame:
-    """``key``: the id, or where it is missing or shared by several texts a number above all usual ids, made from the text."""
+    """``doc``, its ``text`` and ``key``: the id, or where it is missing or shared by several texts a number above all usual ids, made from the text."""
     own = F.xxhash64("doc_id", "text").bitwiseAND(F.lit(2**62 - 1)).bitwiseOR(F.lit(2**62))
-    shared = docs.filter("doc_id IS NOT NULL").groupBy("doc_id").count().filter("count > 1").select("doc_id", F.lit(True).alias("shared"))
-    if shared.isEmpty():
-        return docs.withColumn("key", F.coalesce("doc_id", own))
-    return docs.join(shared, "doc_id", "left").withColumn("key", F.when(F.col("shared"), own).otherwise(F.coalesce("doc_id", own)))
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), "doc_id", "text", own.alias("own"))
+    repeated = docs.filter("doc_id IS NOT NULL").groupBy("doc_id").count().filter("count > 1").select("doc_id", F.lit(True).alias("repeated"))
+    if repeated.isEmpty():
+        return rows.select("doc", "text", F.coalesce("doc_id", "own").alias("key"))
+    return rows.join(repeated, "doc_id", "left").select(
+        "doc", "text", F.when(F.col("repeated"), F.col("own")).otherwise(F.coalesce("doc_id", "own")).alias("key"))
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,7 +62,7 @@ def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     text = F.when(F.col("left.n_removed") > 0, F.col("left.kept")).otherwise(F.col("text"))
     changed = {"text": text, "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)}
     return found.filter("left.n_removed = 0 or left.n_removed < left.n_words").select(
-        *[changed.get(c, F.col(c)).alias(c) for c in docs.columns])
+        *[changed.get(c, F.col(f"doc.{c}")).alias(c) for c in docs.columns])
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
