@@ -47,3 +47,8 @@ def approx_quantiles(df: DataFrame, key: Sequence[str], value: str, probs: Seque
            .agg(F.count(v).alias("n"),
                 F.percentile_approx(v, F.array(*[F.lit(p) for p in probs]), accuracy).alias("_q")))
     return out.select(*key, "n", *[F.col("_q")[i].alias(name) for i, name in enumerate(names)])
+
+
+def bounded_mean(value: str) -> Column:
+    """Mean that rounding cannot carry past the smallest or largest value, so equal values have exactly their own mean."""
+    return F.greatest(F.min(value), F.least(F.max(value), F.avg(value)))

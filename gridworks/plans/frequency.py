@@ -15,10 +15,11 @@ from gridworks.functions.units import NOMINAL_HZ, hz_to_mhz, mhz_to_hz
 from gridworks.operators.autocorr import autocorrelation, seasonality
 from gridworks.operators.dedupe import keep_first
 from gridworks.operators.sequence import consecutive_runs, epoch_seconds, previous_instant
-from gridworks.operators.stats import approx_quantiles, describe
+from gridworks.operators.stats import approx_quantiles, bounded_mean, describe
 from gridworks.session import new_work_dir
 from gridworks.sources.archives import (read_monthly_archives, read_series_csv, write_monthly_archives,
                                         write_series_csv)
+from gridworks.sources.exports import make_current, new_version
 from gridworks.sources.frequency_text import classify_lines, select_months
 from gridworks.sources.tables import read_table
 
@@ -46,10 +47,8 @@ def data_lines(lines: DataFrame, strict: bool = False, nominal_hz: float = NOMIN
 
 
 def first_deviations(data: DataFrame) -> DataFrame:
-    """The first of each recorder's lines with the same instant, by line number."""
-    # Equal line numbers of two files are told apart by a checksum of the name, so one number gives the order.
-    place = F.shiftleft(F.col("line_no").cast("bigint"), 32).bitwiseOR(F.crc32(F.col("file_name").cast("binary")))
-    first = keep_first(data.withColumn("place", place), ["recorder_id", "ts"], ["place"], ["deviation_mhz"])
+    """The first of each recorder's lines with the same instant, by line number, then file name."""
+    first = keep_first(data, ["recorder_id", "ts"], ["line_no", "file_name"], ["deviation_mhz"])
     return first.select("recorder_id", "ts", "deviation_mhz", F.year("ts").alias("year"),
                         F.month("ts").alias("month"))
 
@@ -63,7 +62,7 @@ def quarantine_lines(lines: DataFrame) -> DataFrame:
 def impute_hz(archived: DataFrame, nominal_hz: float = NOMINAL_HZ) -> DataFrame:
     """Hz from archived mHz; NULLs take the recorder-month mean (a grouped mean joined back)."""
     hz = archived.withColumn("frequency_hz", mhz_to_hz(F.col("deviation_mhz"), nominal_hz))
-    means = hz.groupBy(*MONTH_KEY).agg(F.avg("frequency_hz").alias("_mean"))
+    means = hz.groupBy(*MONTH_KEY).agg(bounded_mean("frequency_hz").alias("_mean"))
     filled = hz.join(means, on=list(MONTH_KEY))
     imputed = F.col("frequency_hz").isNull() & F.col("_mean").isNotNull()
     return filled.select("recorder_id", "ts", F.coalesce(F.col("frequency_hz"), F.col("_mean")).alias("frequency_hz"),
@@ -94,23 +93,25 @@ def seasonality_report(series: DataFrame, max_lag: int = 500) -> DataFrame:
                       F.coalesce(F.col("period"), F.lit(0)).cast("int").alias("period"))
 
 
-def run_frequency_pipeline(lines: DataFrame, out_root: str, strict: bool = False, mode: str = "errorifexists",
+def run_frequency_pipeline(lines: DataFrame, out_root: str, strict: bool = False,
                            years: Sequence[int] | None = None, months: Sequence[int] | None = None,
                            nominal_hz: float = NOMINAL_HZ) -> dict[str, str]:
     """The whole file flow: clean → monthly archives → reload → impute → series CSV → report.
 
-    Writes ``archive/``, ``quarantine/``, ``series/`` and ``report/`` below
-    ``out_root`` and returns their paths. Existing output is an error unless
-    ``mode`` says otherwise. ``years`` and ``months`` select files by name.
+    Keeps ``archive``, ``quarantine``, ``series`` and ``report`` below ``out_root`` and returns
+    the paths of their new versions. Another run there replaces what ``current_path`` names, once it is
+    complete. ``years`` and ``months`` select files by name.
     """
     lines = select_months(lines, years, months)
     spark = lines.sparkSession
-    paths = {name: f"{out_root.rstrip('/')}/{name}" for name in ("archive", "quarantine", "series", "report")}
-    write_monthly_archives(clean_deviations(lines, strict=strict, nominal_hz=nominal_hz), paths["archive"], mode=mode)
-    quarantine_lines(lines).write.mode(mode).parquet(paths["quarantine"])
+    paths = {name: new_version(f"{out_root.rstrip('/')}/{name}") for name in ("archive", "quarantine", "series", "report")}
+    write_monthly_archives(clean_deviations(lines, strict=strict, nominal_hz=nominal_hz), paths["archive"])
+    quarantine_lines(lines).write.parquet(paths["quarantine"])
     reloaded = read_monthly_archives(spark, paths["archive"])
-    write_series_csv(impute_hz(reloaded, nominal_hz), paths["series"], mode=mode)
-    seasonality_report(read_series_csv(spark, paths["series"])).write.mode(mode).parquet(paths["report"])
+    write_series_csv(impute_hz(reloaded, nominal_hz), paths["series"])
+    seasonality_report(read_series_csv(spark, paths["series"])).write.parquet(paths["report"])
+    for path in paths.values():
+        make_current(spark, path)
     return paths
 
 

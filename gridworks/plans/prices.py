@@ -18,7 +18,7 @@ from gridworks.operators.autocorr import autocorrelation, seasonality
 from gridworks.operators.dedupe import keep_first
 from gridworks.operators.features import minmax_apply, minmax_fit, sliding_windows
 from gridworks.operators.sequence import consecutive_runs, epoch_seconds, previous_instant
-from gridworks.operators.stats import approx_quantiles, describe
+from gridworks.operators.stats import approx_quantiles, bounded_mean, describe
 from gridworks.operators.timeaxis import regular_axis
 from gridworks.sources.tables import read_table
 
@@ -63,7 +63,7 @@ def quarantine_prices(rows: DataFrame) -> DataFrame:
 def axis_bounds(prices: DataFrame) -> DataFrame:
     """First and last instant and mean price of each market's series."""
     return prices.groupBy("market").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
-                                        F.avg("price_eur_mwh").alias("mean_price"))
+                                        bounded_mean("price_eur_mwh").alias("mean_price"))
 
 
 def gap_fill(prices: DataFrame, keep_position: bool = False) -> DataFrame:

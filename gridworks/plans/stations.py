@@ -38,13 +38,14 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     """Pages with their parsed station array (NULL when the body is not one valid JSON array).
 
     The body is parsed as the only element of an array that more text follows, so
-    anything before or after it makes the whole invalid. Elements that are not stations
-    are allowed and give none.
+    anything before or after it makes the whole invalid. Its elements are parsed one by one, so
+    those that are not stations are allowed and give none.
     """
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     whole = F.from_json(F.concat(F.lit('{"v":['), "body", F.lit('],"end":1}')), "v array<string>, end int", strict)
     valid = strip_ws(F.col("body")).startswith("[") & (F.size(whole["v"]) == 1) & (whole["end"] == 1)
-    stations = F.coalesce(F.from_json("body", STATION_PAGE_SCHEMA), F.array().cast(STATION_PAGE_SCHEMA))
+    objects = F.filter(F.from_json("body", "array<string>", strict), lambda text: text.startswith("{"))
+    stations = F.transform(objects, lambda text: F.from_json(text, STATION_PAGE_SCHEMA.elementType))
     return pages.withColumn("stations", F.when(valid, stations))
 
 

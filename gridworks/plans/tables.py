@@ -14,7 +14,7 @@ from gridworks.plans.features import merge_weather, upsert_weather
 from gridworks.plans.prices import MISSING_PRICE_TEXTS, parse_price_rows, quarantine_prices
 from gridworks.plans.stations import merge_catalog, page_stations, parse_pages, upsert_catalog
 from gridworks.session import new_work_dir
-from gridworks.sources.exports import merge_into, write_table
+from gridworks.sources.exports import merge_into, replace_table
 from gridworks.sources.tables import read_table
 
 
@@ -31,18 +31,16 @@ def update_stations(pages: DataFrame, path: str) -> DataFrame:
 
 
 def load_price_files(rows: DataFrame, path: str) -> DataFrame:
-    """Write typed prices, by market, and rejected rows below ``path``; return a report per file.
+    """Load files into the tables ``prices``, by market, and ``rejected`` below ``path``; return a report per file.
 
-    ``path`` must not hold tables yet. The first row in file order of each market and instant
+    Both hold what the last complete load gave, so loading the same files again changes nothing. The first row in file order of each market and instant
     is kept. The report counts each file's rows by what became of them.
     """
-    spark = rows.sparkSession
-    write_table(quarantine_prices(rows), f"{path}/rejected")
-    rejected = spark.read.parquet(f"{path}/rejected").select("file_name", "row_no", "reason")
+    rejected = replace_table(quarantine_prices(rows), f"{path}/rejected").select("file_name", "row_no", "reason")
     missing = F.lower(strip_ws(F.col("price_text"))).isin(*MISSING_PRICE_TEXTS)
     judged = parse_price_rows(rows).withColumn("missing", missing).join(rejected, ["file_name", "row_no"], "left")
     kept = F.col("reason").isNull()
-    write_table(judged.filter(kept).select("market", "ts", "price_eur_mwh"), f"{path}/prices", ["market"])
+    replace_table(judged.filter(kept).select("market", "ts", "price_eur_mwh"), f"{path}/prices", ["market"])
     count = lambda condition, name: F.count_if(condition).alias(name)
     return judged.groupBy("file_name").agg(
         F.count("*").alias("total"), count(kept, "kept"), count(kept & F.col("missing"), "null_prices"),

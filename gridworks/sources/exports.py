@@ -7,11 +7,12 @@
 * ``read_months``: a ``year=/month=`` partitioned table filtered by year and month,
   so only the chosen partitions are listed and read.
 * ``write_table``: write a result table, optionally partitioned.
-* ``merge_into``: merge new rows into a versioned table.
+* ``replace_table``, ``merge_into``: give a versioned table new content, or merge rows into it.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -19,6 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: Versions of a table in the order they became current.
+VERSIONS = "number bigint, folder string"
+
 
 def read_price_csv(spark: SparkSession, path: str, market_from: str = r"/([^/]+)/[^/]*$") -> DataFrame:
     """Rows of ``*.csv`` price exports below ``path`` as (market, file_name, row_no, time_text, price_text).
@@ -71,29 +75,57 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode
     writer.parquet(path)
 
 
-def read_current(spark: SparkSession, path: str) -> DataFrame | None:
-    """The latest version of a table kept by ``merge_into``; None if there is none yet."""
+def new_version(path: str) -> str:
+    """A folder of its own below ``path`` for the next content of the table kept there."""
+    return f"{path.rstrip('/')}/data-{uuid.uuid4().hex}"
+
+
+def make_current(spark: SparkSession, folder: str) -> None:
+    """Record a completely written version as the content of its table."""
+    path, _, name = folder.rpartition("/")
+    last = _versions(spark, path)
+    number = 0 if last is None else last.agg(F.max("number")).first()[0] + 1
+    spark.createDataFrame([(number, name)], VERSIONS).coalesce(1).write.mode("append").parquet(f"{path}/versions")
+
+
+def _versions(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        versions = spark.read.parquet(path)
+        return spark.read.schema(VERSIONS).parquet(f"{path}/versions")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
-    latest = versions.agg(F.max("version")).first()[0]
-    return spark.read.parquet(f"{path.rstrip('/')}/version={latest}") if latest is not None else None
+
+
+def current_path(spark: SparkSession, path: str) -> str | None:
+    """Folder with the current content of the table kept at ``path``; None if there is none yet."""
+    versions = _versions(spark, path.rstrip("/"))
+    latest = None if versions is None else versions.agg(F.max_by("folder", "number")).first()[0]
+    return latest and f"{path.rstrip('/')}/{latest}"
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table kept at ``path``; None if there is none yet."""
+    folder = current_path(spark, path)
+    return folder and spark.read.parquet(folder)
+
+
+def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Make ``df`` the content of the table kept at ``path`` and return it as stored.
+
+    Every run writes a folder of its own, which counts from the moment it is complete. So readers never
+    see half a table, and a run that fails or is killed changes nothing and is in nobody's way.
+    """
+    folder = new_version(path)
+    write_table(df, folder, partition_by)
+    make_current(df.sparkSession, folder)
+    return df.sparkSession.read.parquet(folder)
 
 
 def merge_into(spark: SparkSession, path: str, incoming: DataFrame,
                merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> DataFrame:
-    """Merge ``incoming`` into the table at ``path`` and return its new version.
+    """Merge ``incoming`` into the table kept at ``path`` and return its new content.
 
-    Every run writes a version folder of its own, so readers never see half a merge and a
-    failed run leaves the last version in place. ``merge`` takes the current table (None at
-    first) and the new rows; it decides which rows win.
+    ``merge`` takes the current table (None at first) and the new rows; it decides which rows win.
     """
-    current = read_current(spark, path)
-    merged = merge(current, incoming)
-    last = -1 if current is None else spark.read.parquet(path).agg(F.max("version")).first()[0]
-    target = f"{path.rstrip('/')}/version={last + 1}"
-    merged.write.parquet(target)
-    return spark.read.parquet(target)
+    return replace_table(merge(read_current(spark, path), incoming), path)

@@ -48,10 +48,15 @@ def _start(writer, trigger_available_now: bool) -> StreamingQuery:
     return query
 
 
-def _write_version(target_dir: str, *partition_by: str):
-    """A sink that gives every batch a folder of its own; a replayed batch replaces its folder only."""
+def _write_version(target_dir: str, checkpoint_dir: str, *partition_by: str):
+    """A sink that gives every batch of every stream a folder of its own; a replayed batch replaces its folder only.
+
+    A stream is known by the id in its checkpoint, so one with a new checkpoint, which counts
+    its batches from 0 again, adds to the target.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{target_dir.rstrip('/')}/batch={batch_id}")
+        stream = batch.sparkSession.read.json(f"{checkpoint_dir.rstrip('/')}/metadata").first()["id"]
+        batch.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{target_dir.rstrip('/')}/stream={stream}/batch={batch_id}")
     return write
 
 
@@ -72,7 +77,7 @@ def ingest_price_stream(spark: SparkSession, source_dir: str, schema: T.StructTy
     """
     rows = parse_price_rows(_source(spark, source_dir, schema, files_per_batch)).filter(F.col("ts").isNotNull() & F.col("_price_ok"))
     first = rows.groupBy("market", "ts").agg(F.min(F.struct("file_name", "row_no", "price_eur_mwh")).alias("first"))
-    writer = (first.select("market", "ts", "first.*").writeStream.outputMode("update").foreachBatch(_write_version(target_dir))
+    writer = (first.select("market", "ts", "first.*").writeStream.outputMode("update").foreachBatch(_write_version(target_dir, checkpoint_dir))
               .option("checkpointLocation", checkpoint_dir))
     return _start(writer, trigger_available_now)
 
@@ -93,7 +98,7 @@ def ingest_frequency_stream(spark: SparkSession, source_dir: str, schema: T.Stru
     """
     def clean(batch: DataFrame, batch_id: int) -> None:
         rows = data_lines(batch).withColumns({"year": F.year("ts"), "month": F.month("ts")})
-        _write_version(target_dir, "year", "month")(rows, batch_id)
+        _write_version(target_dir, checkpoint_dir, "year", "month")(rows, batch_id)
 
     lines = _source(spark, source_dir, schema, files_per_batch)
     writer = lines.writeStream.foreachBatch(clean).option("checkpointLocation", checkpoint_dir)

@@ -4,12 +4,13 @@ import os
 
 from pyspark.sql import functions as F
 
+from comparing import normalised_rows
 from gridworks.plans.frequency import clean_deviations, impute_hz, run_frequency_pipeline
 from gridworks.plans.prices import ingest_prices
 from gridworks.plans.stations import merge_catalog, page_stations, parse_pages
 from gridworks.sources.archives import (read_monthly_archives, read_series_csv,
                                         write_monthly_archives, write_series_csv)
-from gridworks.sources.exports import read_months, read_price_csv, read_station_pages, write_table
+from gridworks.sources.exports import read_current, read_months, read_price_csv, read_station_pages, write_table
 from gridworks.sources.frequency_text import read_frequency_files
 
 # Made-up frequency export for the tests (Latin-1, CRLF line ends, a repeated
@@ -53,7 +54,9 @@ def test_whole_frequency_pipeline(spark, scratch):
     _write_text_files(os.path.join(scratch, "raw"))
     paths = run_frequency_pipeline(read_frequency_files(spark, os.path.join(scratch, "raw")),
                                    os.path.join(scratch, "out"))
-    report = spark.read.parquet(paths["report"])
+    run_frequency_pipeline(read_frequency_files(spark, os.path.join(scratch, "raw")), os.path.join(scratch, "out"))
+    report = read_current(spark, os.path.join(scratch, "out", "report"))
+    assert normalised_rows(report.collect()) == normalised_rows(spark.read.parquet(paths["report"]).collect())
     assert report.count() == 4 and set(report.columns) >= {"n", "q50", "is_seasonal", "period"}
 
 

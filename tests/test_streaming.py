@@ -97,3 +97,11 @@ def test_price_stream_keeps_first_and_never_repeats(spark, scratch):
     got = jobs.read_ingested_prices(spark, out + "/t")
     want = ingest_prices(spark.createDataFrame(f1 + f2, PRICE_SCHEMA))
     assert normalised_rows(got.collect()) == normalised_rows(want.collect())
+
+
+def test_stream_with_a_new_checkpoint_adds_to_its_target(spark, scratch):
+    schema = "market string, file_name string, row_no int, time_text string, price_text string"
+    for market in "MN":
+        spark.createDataFrame([(market, market, 2, "2022-06-01T00:00:00+02:00", "1,5")], schema).write.parquet(f"{scratch}/{market}/0")
+        jobs.ingest_price_stream(spark, f"{scratch}/{market}/*", spark.createDataFrame([], schema).schema, f"{scratch}/target", f"{scratch}/checkpoint-{market}")
+    assert {r.market for r in jobs.read_ingested_prices(spark, f"{scratch}/target").collect()} == {"M", "N"}

@@ -4,7 +4,8 @@ import datetime as dt
 
 from comparing import normalised_rows
 from gridworks.plans.features import merge_weather, upsert_weather
-from gridworks.plans.tables import load_price_files, update_weather
+from gridworks.plans.tables import load_price_files, update_stations, update_weather
+from gridworks.sources.exports import new_version, read_current
 from gridworks.plans.stations import page_stations, parse_pages, merge_catalog, upsert_catalog
 
 UTC = dt.timezone.utc
@@ -59,4 +60,22 @@ def test_price_load_reports_every_row(spark, scratch):
     table = spark.createDataFrame(rows, "market string, file_name string, row_no int, time_text string, price_text string")
     report = {r.file_name: tuple(r)[1:7] for r in load_price_files(table, f"{scratch}/load").collect()}
     assert report == {"a": (3, 1, 0, 1, 0, 1), "b": (3, 1, 1, 0, 1, 1)}
-    assert sorted((r.market, r.price_eur_mwh) for r in spark.read.parquet(f"{scratch}/load/prices").collect() if r.price_eur_mwh) == [("M", 1.5)]
+    assert sorted((r.market, r.price_eur_mwh) for r in read_current(spark, f"{scratch}/load/prices").collect() if r.price_eur_mwh) == [("M", 1.5)]
+    again = {r.file_name: tuple(r)[1:7] for r in load_price_files(table.repartition(3), f"{scratch}/load").collect()}
+    assert again == report and read_current(spark, f"{scratch}/load/prices").count() == 2 and read_current(spark, f"{scratch}/load/rejected").count() == 4
+
+
+def test_merge_goes_on_after_a_killed_run(spark, scratch):
+    row = lambda market: spark.createDataFrame([(market, dt.datetime(2022, 6, 1, 10), 20.0, None, dt.datetime(2022, 6, 1, 13, tzinfo=UTC))], WX)
+    update_weather(row("M"), f"{scratch}/weather")
+    # What a run leaves that was killed while it wrote.
+    row("X").write.parquet(new_version(f"{scratch}/weather"))
+    assert {r.market for r in update_weather(row("N"), f"{scratch}/weather").collect()} == {"M", "N"}
+
+
+def test_stations_among_other_array_elements(spark, scratch):
+    schema = "page_id long, fetched_at timestamp, country_code string, body string"
+    at = dt.datetime(2024, 2, 1, tzinfo=UTC)
+    bodies = ['[{"ID": 2}, 7, {"ID": 3, "AddressInfo": {"Title": "a \\"b\\" \\u00e9"}}]', '["x", null, [1], {"ID": 4, "AddressInfo": 5}, true, {}]', '[{"ID": 5}', "7"]
+    found = update_stations(spark.createDataFrame([(i, at, "US", b) for i, b in enumerate(bodies)], schema), f"{scratch}/stations")
+    assert {r.station_id: r.title for r in found.collect()} == {2: None, 3: 'a "b" é', 4: None}
