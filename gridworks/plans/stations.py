@@ -4,7 +4,7 @@ nearest stations for searches and gazetteer places."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,6 +22,8 @@ DEFAULT_ZOOM = 12
 SEARCH_K = 10
 COVERAGE_RADIUS_KM = 25.0
 TOP_PLACES = 10
+# Edits that a suggested place name may be away, and characters by which names are looked up.
+TYPOS, INDEXED = 2, 12
 
 ADDRESS_SCHEMA = T.StructType([
     T.StructField("Title", T.StringType()), T.StructField("AddressLine1", T.StringType()),
@@ -114,6 +116,36 @@ def resolve_requests(requests: DataFrame, places: DataFrame) -> DataFrame:
                     F.when(resolved, F.col("lat")).alias("lat"), F.when(resolved, F.col("lon")).alias("lon")))
 
 
+def _shortened(text: Column) -> Column:
+    """The start of a text without up to ``TYPOS`` (2) of its characters, in every way.
+
+    Two texts within two edits become equal when up to two characters are deleted from each. As
+    only the first ``INDEXED`` characters count, a long text has no more variants than a short one.
+    """
+    start = F.substring(text, 1, INDEXED + TYPOS)
+    without = lambda t, i: F.when(i == 0, t).otherwise(F.concat(F.substring(t, F.lit(1), i - 1), F.substring(t, i + 1, F.lit(INDEXED + TYPOS))))
+    both = F.transform(F.sequence(F.lit(0), F.length(start)), lambda j: F.transform(
+        F.sequence(F.lit(0), F.greatest(j - 1, F.lit(0))), lambda i: F.substring(without(without(start, j), i), 1, INDEXED)))
+    return F.array_distinct(F.flatten(both))
+
+
+def suggest_places(requests: DataFrame, places: DataFrame) -> DataFrame:
+    """The place that each misspelt request probably means: the nearest name at most two edits away.
+
+    ``requests`` has ``request_id`` and ``typed``, a text as ``place_key`` gives it. An edit inserts, removes or
+    replaces one character; of equally near places the one with the largest population counts, then the
+    smallest id. Requests without such a place are left out. Names and distinct typed texts
+    meet where they share a shortened form, so no text is compared with all names.
+    """
+    named = keep_first(places.withColumn("_key", place_key_col(F.col("name"))).withColumn("_less", -F.col("population")).filter("_key <> ''"),
+                       ["_key"], ["_less", "place_id"], ["name", "lat", "lon"])
+    index = named.select("*", F.explode(_shortened(F.col("_key"))).alias("_form"))
+    asked = requests.select("typed").distinct().select("typed", F.explode(_shortened(F.col("typed"))).alias("_form"))
+    near = index.join(asked, "_form").withColumn("distance", F.levenshtein("typed", "_key", TYPOS)).filter("distance >= 0")
+    best = near.groupBy("typed").agg(F.min(F.struct("distance", "_less", "place_id", "name", "lat", "lon")).alias("_place"))
+    return requests.join(best, "typed").select("request_id", "typed", "_place.place_id", "_place.name", "_place.distance", "_place.lat", "_place.lon")
+
+
 def rejected_requests(resolved: DataFrame) -> DataFrame:
     """Requests that could not be resolved (empty or unknown), for their own table."""
     return resolved.filter(F.col("status") != "resolved").select("request_id", "requested_at", "place", "status")
