@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gridworks.sources.text_lines import read_lines
+
 #: Versions of a table in the order they became current.
 VERSIONS = "number bigint, folder string"
 
@@ -28,19 +30,13 @@ def read_price_csv(spark: SparkSession, path: str, market_from: str = r"/([^/]+)
     """Rows of ``*.csv`` price exports below ``path`` as (market, file_name, row_no, time_text, price_text).
 
     Values stay text (the decimal comma would silently become NULL in a typed
-    read); the market is taken from the folder name. Each file is one task, so
-    row numbers are exact.
+    read); the market is taken from the folder name. Files of any size are read in ranges.
     """
-    raw = (spark.read.format("binaryFile").option("pathGlobFilter", "*.csv")
-           .option("recursiveFileLookup", "true").load(path).select("path", "content"))
-    parts = F.split(F.regexp_replace(F.decode(F.col("content"), "UTF-8"), "\r\n", "\n"), "\n", -1)
-    lines = raw.select(F.col("path").alias("file_name"), F.posexplode(parts).alias("_i", "_line"))
-    rows = lines.filter((F.col("_i") > 0) & (F.col("_line") != ""))
-    fields = F.split(F.col("_line"), ";", -1)
-    return rows.select(F.regexp_extract("file_name", market_from, 1).alias("market"), "file_name",
-                       (F.col("_i") + 1).cast("int").alias("row_no"),
-                       fields.getItem(0).alias("time_text"),
-                       F.coalesce(F.try_element_at(fields, F.lit(2)), F.lit("")).alias("price_text"))
+    text = F.regexp_replace(F.decode("line", "UTF-8"), "\r$", "")
+    fields = F.split(text, ";", -1)
+    return read_lines(spark, path, "*.csv").filter((F.col("line_no") > 1) & (text != "")).select(
+        F.regexp_extract("file_name", market_from, 1).alias("market"), "file_name", F.col("line_no").cast("int").alias("row_no"),
+        fields[0].alias("time_text"), F.coalesce(F.try_element_at(fields, F.lit(2)), F.lit("")).alias("price_text"))
 
 
 def read_station_pages(spark: SparkSession, path: str, country_from: str = r"/([A-Z]{2})/[^/]*$") -> DataFrame:

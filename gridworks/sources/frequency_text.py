@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridworks.functions.parsing import is_decimal_comma, parse_local_time, strip_ws
+from gridworks.sources.text_lines import read_lines
 
 FILE_MONTH_PATTERN = r"([0-9]{4})_([0-9]{2})\.txt$"
 RECORDER_PATTERN = r"/([0-9]+)/[^/]*$"
@@ -58,18 +59,9 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 def read_frequency_files(spark: SparkSession, path: str) -> DataFrame:
     """Read raw text files into the line table (``recorder_id, file_name, line_no, line``).
 
-    Each file is read whole by one task (``binaryFile``) so line numbers are
-    exact; files are the unit of parallelism, as they are for the line table.
-    The recorder id is the folder above the file (``AREA/RECORDER/YYYY_MM.txt``).
+    Files of any size are read in ranges. The recorder id is the folder above the file
+    (``AREA/RECORDER/YYYY_MM.txt``).
     """
-    raw = (spark.read.format("binaryFile").option("pathGlobFilter", "*.txt")
-           .option("recursiveFileLookup", "true").load(path).select("path", "content"))
-    parts = F.split(F.decode(F.col("content"), "ISO-8859-1"), "\n", -1)
-    # a final line break leaves one empty element that is not a line
-    trailing = (F.size(parts) > 0) & (F.element_at(parts, -1) == "")
-    parts = F.when(trailing, F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
-    lines = raw.select(F.col("path").alias("file_name"), F.posexplode(parts).alias("_i", "_t"))
-    return lines.select(
+    return read_lines(spark, path, "*.txt").select(
         F.regexp_extract("file_name", RECORDER_PATTERN, 1).cast("bigint").alias("recorder_id"),
-        "file_name", (F.col("_i") + 1).cast("int").alias("line_no"),
-        F.encode(F.col("_t"), "ISO-8859-1").alias("line"))
+        "file_name", F.col("line_no").cast("int").alias("line_no"), "line")
