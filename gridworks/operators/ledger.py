@@ -7,27 +7,25 @@ compose into the same form:
 
     g after f = (s_f + s_g, clamp(lo_f + s_g, lo_g, hi_g), clamp(hi_f + s_g, lo_g, hi_g))
 
-which lets a long history be cut into day blocks:
+which allows a parallel prefix scan:
 
-1. each (entity, day) folds its events into one function (native ``aggregate``);
-2. each entity folds its day functions in order to get every day's opening
-   balance (one row per day, so the group is bounded by the time span);
-3. each (entity, day) replays its events from the opening balance.
-
-Step 3 runs over hash-partitioned, sorted day blocks in ``mapInPandas``, so a
-very active entity is spread over many tasks by day and no history is ever
-collected into one row.
+1. all events are sorted by entity and time into ranges of about equal size, one a task, so an entity
+   with many events, even within a day, spans several;
+2. each task composes the functions of an entity from the start of its range;
+3. of entities that span ranges, the functions of whole ranges are folded in order, which gives the
+   balance that each range opens with. These are fewer than there are tasks.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from gridworks.operators.sequence import DAY_SECONDS, epoch_seconds
+from gridworks.session import new_work_dir
 
 INF = float("inf")
 
@@ -36,18 +34,6 @@ def _clamp(v: Column, lo: Column, hi: Column) -> Column:
     return F.least(hi, F.greatest(lo, v))
 
 
-def _compose(acc: Column, e: Column) -> Column:
-    """The function ``e after acc`` for structs (s, lo, hi)."""
-    return F.struct(
-        (acc["s"] + e["s"]).alias("s"),
-        _clamp(acc["lo"] + e["s"], e["lo"], e["hi"]).alias("lo"),
-        _clamp(acc["hi"] + e["s"], e["lo"], e["hi"]).alias("hi"))
-
-
-def _identity() -> Column:
-    return F.struct(F.lit(0.0).alias("s"), F.lit(-INF).alias("lo"), F.lit(INF).alias("hi"))
-
-
 def event_function(is_charge: Column, energy: Column, capacity: Column) -> tuple[Column, Column, Column]:
     """(s, lo, hi) of one event; ``energy`` is the positive amount moved."""
     s = F.when(is_charge, energy).otherwise(-energy)
@@ -56,69 +42,55 @@ def event_function(is_charge: Column, energy: Column, capacity: Column) -> tuple
     return s, lo, hi
 
 
-def _replay(pdf_iter):
-    """Replay sorted block rows; a block's first row restarts from its opening balance."""
-    prev = None
-    x = 0.0
-    for pdf in pdf_iter:
-        ent = pdf["_ent"].to_numpy()
-        blk = pdf["_blk"].to_numpy(dtype=np.int64)
-        start = pdf["_start"].to_numpy(dtype=np.float64)
-        s = pdf["_s"].to_numpy(dtype=np.float64)
-        lo = pdf["_lo"].to_numpy(dtype=np.float64)
-        hi = pdf["_hi"].to_numpy(dtype=np.float64)
-        out = np.empty(len(pdf), dtype=np.float64)
-        for i in range(len(pdf)):
-            k = (ent[i], blk[i])
-            if k != prev:
-                prev = k
-                x = start[i]
-            x = min(hi[i], max(lo[i], x + s[i]))
-            out[i] = x
-        yield pd.DataFrame({"_ent": ent, "_id": pdf["_id"].to_numpy(dtype=np.int64), "_ts": pdf["_ts"],
-                            "_seq": pdf["_seq"].to_numpy(dtype=np.int64), "balance": out})
+def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For every sorted event the balance from 0 (``_x``) and the function of all its entity's events so far in this task."""
+    task, entity = TaskContext.get().partitionId(), None
+    x, s, lo, hi = 0.0, 0.0, -INF, INF
+    for batch in batches:
+        rows = []
+        for ent, step, low, high in zip(*(batch[c].to_pylist() for c in ("_ent", "_s", "_lo", "_hi"))):
+            if ent != entity:
+                entity, x, s, lo, hi = ent, 0.0, 0.0, -INF, INF
+            x, lo, hi = (min(high, max(low, v + step)) for v in (x, lo, hi))
+            s += step
+            rows.append((x, s, lo, hi))
+        if rows:
+            yield pa.RecordBatch.from_arrays(
+                [*(batch[c] for c in ("_ent", "_id", "_ts", "_seq")), *map(pa.array, zip(*rows)), pa.array([task] * len(rows), pa.int32())],
+                names=["_ent", "_id", "_ts", "_seq", "_x", "_s", "_lo", "_hi", "_task"])
 
 
 def _open_step(acc: Column, b: Column) -> Column:
-    """Advance the running balance over one block and record the block's opening value."""
+    """Advance the running balance over one range and record the range's opening value."""
     f = b["_f"]
     return F.struct(
-        _clamp(acc["x"] + f["s"], f["lo"], f["hi"]).alias("x"),
-        F.array_append(acc["opens"], F.struct(b["_blk"].alias("_blk"), acc["x"].alias("_start"))).alias("opens"))
+        _clamp(acc["x"] + f["_s"], f["_lo"], f["_hi"]).alias("x"),
+        F.array_append(acc["opens"], F.struct(b["_task"].alias("_task"), acc["x"].alias("_start"))).alias("opens"))
 
 
 def clamped_balance(events: DataFrame, entity: str, event_id: str, ts: str, seq: str,
-                    s: str = "s", lo: str = "lo", hi: str = "hi", out: str = "balance",
-                    block_seconds: int = DAY_SECONDS) -> DataFrame:
+                    s: str = "s", lo: str = "lo", hi: str = "hi", out: str = "balance") -> DataFrame:
     """Balance after each event, starting at 0 per entity, in order of (ts, seq, event id).
 
     ``events`` holds one row per event with its function columns (s, lo, hi).
     Returns ``entity, event_id, ts, seq, out``.
     """
-    ev = (events.select(F.col(entity).alias("_ent"), F.col(event_id).alias("_id"), F.col(ts).alias("_ts"),
-                        F.col(seq).alias("_seq"), F.col(s).alias("_s"), F.col(lo).alias("_lo"),
-                        F.col(hi).alias("_hi"))
-          .withColumn("_blk", F.floor(epoch_seconds(F.col("_ts")) / F.lit(block_seconds))))
-    # 1. one composed function per entity and block
-    per_block = ev.groupBy("_ent", "_blk").agg(F.aggregate(
-        F.array_sort(F.collect_list(F.struct("_ts", "_seq", "_id", F.col("_s").alias("s"), F.col("_lo").alias("lo"),
-                                             F.col("_hi").alias("hi")))),
-        _identity(), _compose).alias("_f"))
-    # 2. opening balance of every block: fold the block functions in order
-    init = F.struct(F.lit(0.0).alias("x"),
-                    F.array().cast("array<struct<_blk:bigint,_start:double>>").alias("opens"))
-    opens = (per_block.groupBy("_ent")
-             .agg(F.aggregate(F.array_sort(F.collect_list(F.struct("_blk", "_f"))), init, _open_step).alias("_acc"))
-             .select("_ent", F.explode("_acc.opens").alias("_o"))
-             .select("_ent", F.col("_o._blk").alias("_blk"), F.col("_o._start").alias("_start")))
-    # 3. replay each block from its opening balance, blocks spread over tasks by hash
-    staged = (ev.join(opens, on=["_ent", "_blk"])
-              .repartition("_ent", "_blk")
-              .sortWithinPartitions("_ent", "_blk", "_ts", "_seq", "_id")
-              .select("_ent", "_blk", "_id", "_ts", "_seq", "_start", "_s", "_lo", "_hi"))
-    fields = {f.name: f for f in staged.schema.fields}
-    result_schema = T.StructType([fields["_ent"], fields["_id"], fields["_ts"], fields["_seq"],
-                                  T.StructField("balance", T.DoubleType())])
-    replayed = staged.mapInPandas(_replay, result_schema)
-    return replayed.select(F.col("_ent").alias(entity), F.col("_id").alias(event_id), F.col("_ts").alias(ts),
-                           F.col("_seq").alias(seq), F.col("balance").alias(out))
+    ev = events.select(F.col(entity).alias("_ent"), F.col(event_id).alias("_id"), F.col(ts).alias("_ts"), F.col(seq).alias("_seq"),
+                       F.col(s).alias("_s"), F.col(lo).alias("_lo"), F.col(hi).alias("_hi"))
+    order = ["_ent", "_ts", "_seq", "_id"]
+    kinds = ", ".join(f"{c} {ev.schema[c].dataType.simpleString()}" for c in ("_ent", "_id", "_ts", "_seq"))
+    stored = new_work_dir(events.sparkSession, "ledger")
+    (ev.repartitionByRange(*order).sortWithinPartitions(*order)
+     .mapInArrow(_scan, f"{kinds}, _x double, _s double, _lo double, _hi double, _task int").write.parquet(stored))
+    scanned = events.sparkSession.read.parquet(stored)
+
+    last = F.max_by(F.struct("_s", "_lo", "_hi"), F.struct("_ts", "_seq", "_id"))
+    spanning = scanned.groupBy("_ent").agg(F.min("_task").alias("_a"), F.max("_task").alias("_b")).filter("_a < _b").select("_ent")
+    ranges = scanned.join(F.broadcast(spanning), "_ent").groupBy("_ent", "_task").agg(last.alias("_f"))
+    init = F.struct(F.lit(0.0).alias("x"), F.array().cast("array<struct<_task:int,_start:double>>").alias("opens"))
+    opens = ranges.groupBy("_ent").agg(
+        F.aggregate(F.array_sort(F.collect_list(F.struct("_task", "_f"))), init, _open_step)["opens"].alias("_opens")).select(
+        "_ent", F.inline("_opens"))
+    balance = F.when(F.col("_start").isNull(), F.col("_x")).otherwise(_clamp(F.col("_start") + F.col("_s"), F.col("_lo"), F.col("_hi")))
+    return scanned.join(F.broadcast(opens.filter("_start <> 0")), ["_ent", "_task"], "left").select(
+        F.col("_ent").alias(entity), F.col("_id").alias(event_id), F.col("_ts").alias(ts), F.col("_seq").alias(seq), balance.alias(out))

@@ -101,7 +101,8 @@ def test_runs_and_previous_instant_match_a_full_scan(spark):
         assert [prev[(key, t)] for t in seq] == [None] + seq[:-1]
 
 
-def test_blocked_ledger_matches_sequential_fold(spark):
+def test_ledger_of_many_tasks_matches_sequential_fold(spark):
+    """Vehicle 1 has thousands of events within one day, which several tasks share."""
     rng = random.Random(5)
     base = dt.datetime(2024, 3, 4, tzinfo=UTC)
     rows, caps = [], {1: 60.0, 2: 10.0, 3: 100.0}
@@ -112,8 +113,16 @@ def test_blocked_ledger_matches_sequential_fold(spark):
         e = rng.uniform(0, 30)
         s, lo, hi = (e, -math.inf, caps[ent]) if charge else (-e, 0.0, math.inf)
         rows.append((ent, i, ts, rng.randint(0, 3), s, lo, hi))
+    for i in range(1500, 9000):
+        e = rng.uniform(-9, 9)
+        rows.append((1, i, base + dt.timedelta(seconds=rng.randint(0, 86399)), 0, e, *((-math.inf, caps[1]) if e > 0 else (0.0, math.inf))))
     df = spark.createDataFrame(rows, "ent long, id long, ts timestamp, seq long, s double, lo double, hi double")
-    got = {r.id: r.balance for r in clamped_balance(df, "ent", "id", "ts", "seq", block_seconds=7200).collect()}
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(key, "false")
+    try:
+        got = {r.id: r.balance for r in clamped_balance(df, "ent", "id", "ts", "seq").collect()}
+    finally:
+        spark.conf.set(key, "true")
     for ent in caps:
         x = 0.0
         for _, i, _, _, s, lo, hi in sorted((r for r in rows if r[0] == ent), key=lambda r: (r[2], r[3], r[1])):
