@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from gridworks.llm.packing import cut_pieces
 from gridworks.llm.storage import saved
 
-#: Gaps (kind 0) and items (kind 1) of one sweep. ``free`` is all the room in a gap's sequence.
+#: Gaps (kind 0) and items (kind 1) of one sweep, and a row for each task (kind 2). ``free`` is all the room in a gap's sequence.
 SWEPT = "size bigint, kind int, id bigint, part int, free bigint, level bigint, task int"
 
 
 def _levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``level``: gaps less items so far, among the rows of this task."""
+    """``level``: gaps less items so far, among the rows of this task; a last row has the total."""
     level, task = 0, TaskContext.get().partitionId()
     for batch in batches:
         if len(batch):
@@ -27,6 +27,9 @@ def _levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             level = levels[-1]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(levels), pa.array(np.full(len(batch), task, np.int32))],
                                              names=[*batch.schema.names, "level", "task"])
+    yield pa.RecordBatch.from_arrays([pa.array([v], kind) for v, kind in zip(
+        (0, 2, 0, 0, 0, level, task), (pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int32()))],
+        names=["size", "kind", "id", "part", "free", "level", "task"])
 
 
 def sweep(gaps: DataFrame, items: DataFrame) -> DataFrame:
@@ -45,12 +48,11 @@ def sweep(gaps: DataFrame, items: DataFrame) -> DataFrame:
         items.select("size", F.lit(1), "id", F.lit(0), F.lit(0).cast("bigint")))
     ranges = saved(rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_levels, SWEPT), "ranges")
     earlier = Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    before = ranges.groupBy("task").agg(F.sum(1 - 2 * F.col("kind")).alias("climb")).select(
-        "task", F.coalesce(F.sum("climb").over(earlier), F.lit(0)).alias("before"))
+    before = ranges.filter("kind = 2").select("task", F.coalesce(F.sum("level").over(earlier), F.lit(0)).alias("before"))
     # An item leaves the level that it was on, so it counts as one above where it ends.
     level = F.col("level") + F.col("before") + F.col("kind")
     along = Window.partitionBy("at").orderBy(F.desc("size"), "kind")
-    return ranges.join(F.broadcast(before), "task").withColumn("at", level).select(
+    return ranges.filter("kind < 2").join(F.broadcast(before), "task").withColumn("at", level).select(
         "kind", "id", "part", "size", "free", F.lead("id").over(along).alias("item"), F.lead("size").over(along).alias("length"),
         F.coalesce(F.when(F.col("kind") == 0, F.lead("kind").over(along) == 1).otherwise(F.lag("kind").over(along) == 0),
                    F.lit(False)).alias("matched"))
@@ -62,27 +64,25 @@ def assign(items: DataFrame, size: int) -> DataFrame:
     Returns ``id``, ``sequence_id`` and ``offset``. Works in rounds: every gap takes the item
     that fits it best, then gaps are measured anew. A gap with room for several of the longest items
     left is offered in as many parts. New sequences are opened for items longer than
-    any gap, never more than their total length needs. Besides the placed items only the
-    counts of items and gaps by size, at most ``size`` each, decide how a round begins.
+    any gap, never more than their total length needs.
     """
     spark = items.sparkSession
     gaps = spark.range(0).select("id", F.lit(0).cast("bigint").alias("free"))
     opened, placed = 0, []
     while True:
-        left = {r["size"]: r["count"] for r in items.groupBy("size").count().collect()}
-        if not left:
-            break
         widest = gaps.agg(F.max("free")).first()[0] or 0
-        homeless = sum(length * count for length, count in left.items() if length > widest)
-        new = -(-homeless // size)
+        longest, homeless = items.agg(F.max("size"), F.sum(F.when(F.col("size") > widest, F.col("size")))).first()
+        if not longest:
+            break
+        new = -(-(homeless or 0) // size)
         gaps = gaps.union(spark.range(opened, opened + new).select("id", F.lit(size).cast("bigint")))
         opened += new
-        parts = F.greatest(F.lit(1), F.floor(F.col("free") / max(left))).cast("int")
+        parts = F.greatest(F.lit(1), F.floor(F.col("free") / longest)).cast("int")
         offered = gaps.withColumn("parts", parts).select(
             "id", "free", F.floor(F.col("free") / F.col("parts")).alias("size"), F.explode(F.sequence(F.lit(1), "parts")).alias("part"))
         swept = saved(sweep(offered, items), "swept")
         taken = F.when(F.col("matched"), F.col("length")).otherwise(0)
-        gaps = swept.filter("kind = 0").groupBy("id").agg((F.max("free") - F.sum(taken)).alias("free")).filter("free > 0")
+        gaps = saved(swept.filter("kind = 0").groupBy("id").agg((F.max("free") - F.sum(taken)).alias("free")).filter("free > 0"), "gaps")
         items = swept.filter("kind = 1 and not matched").select("id", "size")
         placed.append(swept.filter("kind = 0 and matched").select(
             F.col("item").alias("id"), F.col("id").alias("sequence_id"), F.lit(len(placed)).alias("round"), "part", "length"))
