@@ -19,6 +19,7 @@ which allows a parallel prefix scan:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -42,8 +43,15 @@ def event_function(is_charge: Column, energy: Column, capacity: Column) -> tuple
     return s, lo, hi
 
 
-def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For every sorted event the balance from 0 (``_x``) and the function of all its entity's events so far in this task."""
+def _values(moves: bool) -> list[str]:
+    return ["_x", "_s", "_lo", "_hi"] + (["_step", "_x0", "_s0", "_lo0", "_hi0"] if moves else [])
+
+
+def _scan(batches: Iterator[pa.RecordBatch], moves: bool = False) -> Iterator[pa.RecordBatch]:
+    """For every sorted event the balance from 0 (``_x``) and the function of all its entity's events so far in this task.
+
+    With ``moves`` also the event's own step and the same four values before the event.
+    """
     task, entity = TaskContext.get().partitionId(), None
     x, s, lo, hi = 0.0, 0.0, -INF, INF
     for batch in batches:
@@ -51,13 +59,14 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ent, step, low, high in zip(*(batch[c].to_pylist() for c in ("_ent", "_s", "_lo", "_hi"))):
             if ent != entity:
                 entity, x, s, lo, hi = ent, 0.0, 0.0, -INF, INF
+            before = (step, x, s, lo, hi) if moves else ()
             x, lo, hi = (min(high, max(low, v + step)) for v in (x, lo, hi))
             s += step
-            rows.append((x, s, lo, hi))
+            rows.append((x, s, lo, hi, *before))
         if rows:
             yield pa.RecordBatch.from_arrays(
                 [*(batch[c] for c in ("_ent", "_id", "_ts", "_seq")), *map(pa.array, zip(*rows)), pa.array([task] * len(rows), pa.int32())],
-                names=["_ent", "_id", "_ts", "_seq", "_x", "_s", "_lo", "_hi", "_task"])
+                names=["_ent", "_id", "_ts", "_seq", *_values(moves), "_task"])
 
 
 def _open_step(acc: Column, b: Column) -> Column:
@@ -69,11 +78,13 @@ def _open_step(acc: Column, b: Column) -> Column:
 
 
 def clamped_balance(events: DataFrame, entity: str, event_id: str, ts: str, seq: str,
-                    s: str = "s", lo: str = "lo", hi: str = "hi", out: str = "balance") -> DataFrame:
+                    s: str = "s", lo: str = "lo", hi: str = "hi", out: str = "balance",
+                    moves: bool = False) -> DataFrame:
     """Balance after each event, starting at 0 per entity, in order of (ts, seq, event id).
 
     ``events`` holds one row per event with its function columns (s, lo, hi).
-    Returns ``entity, event_id, ts, seq, out``.
+    Returns ``entity, event_id, ts, seq, out``; with ``moves`` also ``asked``, the event's signed
+    amount, and ``moved``, the part of it that the limits let through.
     """
     ev = events.select(F.col(entity).alias("_ent"), F.col(event_id).alias("_id"), F.col(ts).alias("_ts"), F.col(seq).alias("_seq"),
                        F.col(s).alias("_s"), F.col(lo).alias("_lo"), F.col(hi).alias("_hi"))
@@ -81,7 +92,7 @@ def clamped_balance(events: DataFrame, entity: str, event_id: str, ts: str, seq:
     kinds = ", ".join(f"{c} {ev.schema[c].dataType.simpleString()}" for c in ("_ent", "_id", "_ts", "_seq"))
     stored = new_work_dir(events.sparkSession, "ledger")
     (ev.repartitionByRange(*order).sortWithinPartitions(*order)
-     .mapInArrow(_scan, f"{kinds}, _x double, _s double, _lo double, _hi double, _task int").write.parquet(stored))
+     .mapInArrow(partial(_scan, moves=moves), f"{kinds}, {', '.join(f'{c} double' for c in _values(moves))}, _task int").write.parquet(stored))
     scanned = events.sparkSession.read.parquet(stored)
 
     last = F.max_by(F.struct("_s", "_lo", "_hi"), F.struct("_ts", "_seq", "_id"))
@@ -91,6 +102,11 @@ def clamped_balance(events: DataFrame, entity: str, event_id: str, ts: str, seq:
     opens = ranges.groupBy("_ent").agg(
         F.aggregate(F.array_sort(F.collect_list(F.struct("_task", "_f"))), init, _open_step)["opens"].alias("_opens")).select(
         "_ent", F.inline("_opens"))
-    balance = F.when(F.col("_start").isNull(), F.col("_x")).otherwise(_clamp(F.col("_start") + F.col("_s"), F.col("_lo"), F.col("_hi")))
+
+    def balance(x: str, s: str, lo: str, hi: str) -> Column:
+        return F.when(F.col("_start").isNull(), F.col(x)).otherwise(_clamp(F.col("_start") + F.col(s), F.col(lo), F.col(hi)))
+
+    after = balance("_x", "_s", "_lo", "_hi")
+    moved = [F.col("_step").alias("asked"), (after - balance("_x0", "_s0", "_lo0", "_hi0")).alias("moved")] if moves else []
     return scanned.join(F.broadcast(opens.filter("_start <> 0")), ["_ent", "_task"], "left").select(
-        F.col("_ent").alias(entity), F.col("_id").alias(event_id), F.col("_ts").alias(ts), F.col("_seq").alias(seq), balance.alias(out))
+        F.col("_ent").alias(entity), F.col("_id").alias(event_id), F.col("_ts").alias(ts), F.col("_seq").alias(seq), after.alias(out), *moved)

@@ -1,4 +1,4 @@
-"""When to charge a vehicle: the cheapest windows by actual prices and by submitted forecasts."""
+"""When to charge a vehicle: the cheapest windows by actual prices and by submitted forecasts, and when to sell energy back."""
 
 from __future__ import annotations
 
@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridworks.operators.features import sums_ahead
+from gridworks.operators.trading import best_trades
 from gridworks.plans.forecasts import forecast_latest
 from gridworks.plans.prices import STEP_SECONDS, gap_fill, price_file_ingest
 
 # A full charge of the usual vehicle.
 CAPACITY_KWH, POWER_KW, EFFICIENCY = 60.0, 10.0, 0.80
+DISCHARGING_KW = 15.0
 
 
 def charge_steps(capacity_kwh: float, power_kw: float, efficiency: float) -> int:
@@ -61,6 +63,26 @@ def planned_charges(latest: DataFrame, filled: DataFrame, capacity_kwh: float =
                        charge_cost(F.col("best_sum"), power_kw).alias("best_cost_eur"))
 
 
+def trading_plans(filled: DataFrame, capacity_kwh: float = CAPACITY_KWH, charging_kw: float = POWER_KW,
+                  discharging_kw: float = DISCHARGING_KW, efficiency: float = EFFICIENCY) -> DataFrame:
+    """The most profitable plan of buying and selling for a battery that starts each UTC day empty, per market.
+
+    ``filled`` is a gap-filled series, so a day has at most 96 steps. Markets without prices are left out.
+    """
+    hours = STEP_SECONDS / 3600
+    trades = best_trades(capacity_kwh, charging_kw * hours, discharging_kw * hours, efficiency)
+    steps = F.array_sort(F.collect_list(F.struct("ts", "price_eur_mwh")))
+    days = filled.filter("price_eur_mwh is not null").groupBy("market", F.to_date("ts").alias("_day")).agg(steps.alias("_steps"))
+    planned = days.withColumn("_trades", trades(F.col("_steps.price_eur_mwh")))
+    profit = F.aggregate(F.zip_with("_steps", "_trades", lambda s, e: -e * s["price_eur_mwh"] / 1000), F.lit(0.0), lambda a, v: a + v)
+    stored = F.transform("_trades", lambda e: F.when(e > 0, e * efficiency).otherwise(e))
+    rows = planned.select("market", profit.alias("day_profit_eur"), stored.alias("_stored"), "_steps", F.posexplode("_trades").alias("_i", "trade_kwh"))
+    charge = F.aggregate(F.slice("_stored", F.lit(1), F.col("_i") + 1), F.lit(0.0), lambda a, v: a + v)
+    step = F.get("_steps", F.col("_i"))
+    return rows.select("market", step["ts"].alias("ts"), step["price_eur_mwh"].alias("price_eur_mwh"), "trade_kwh",
+                       charge.alias("charge_kwh"), "day_profit_eur")
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -72,3 +94,8 @@ def cheapest_charge_window(spark: SparkSession, root: str) -> DataFrame:
 def forecast_charge_cost(spark: SparkSession, root: str) -> DataFrame:
     """What charging by each model's forecast costs, against the cheapest start."""
     return planned_charges(forecast_latest(spark, root), gap_fill(price_file_ingest(spark, root), keep_position=True))
+
+
+def battery_trading_plan(spark: SparkSession, root: str) -> DataFrame:
+    """When a battery buys and sells for the highest profit, per market and day."""
+    return trading_plans(gap_fill(price_file_ingest(spark, root)))

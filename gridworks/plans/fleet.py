@@ -80,6 +80,29 @@ def plugged_hours(sessions: DataFrame) -> DataFrame:
             .groupBy("vehicle_id", "hour").agg(F.sum("new_us").alias("plugged_us")))
 
 
+def measured_sessions(sessions: DataFrame, readings: DataFrame) -> DataFrame:
+    """What the telemetry says about each session with at least two readings, against what its charger allows.
+
+    ``readings`` has ``vehicle_id, ts, charge_kwh``, each reading once. Sessions and readings meet by vehicle and
+    hour, so a busy vehicle spreads over many tasks. An open session lasts to its vehicle's last reading.
+    """
+    known = readings.filter("charge_kwh is not null").select("vehicle_id", "ts", "charge_kwh")
+    spans = known.groupBy("vehicle_id").agg(F.min("ts").alias("_first"), F.max("ts").alias("_last"))
+    within = (sessions.join(spans, "vehicle_id").withColumn("_from", F.greatest("plug_in", "_first")).withColumn("_to", F.least("plug_out", "_last"))
+              .filter("plug_in is not null and _from <= _to"))
+    hours = F.sequence(F.date_trunc("hour", "_from"), F.date_trunc("hour", "_to"), F.expr("interval 1 hour"))
+    parts = within.select("session_id", "vehicle_id", "_from", "_to", F.explode(hours).alias("_hour"))
+    found = parts.join(known.withColumn("_hour", F.date_trunc("hour", "ts")), ["vehicle_id", "_hour"]).filter("ts between _from and _to")
+    reading = F.struct("ts", "charge_kwh")
+    measured = found.groupBy("session_id").agg(F.count("*").alias("readings"), F.min(reading).alias("_a"), F.max(reading).alias("_b")).filter("readings > 1")
+    covered = (F.unix_micros("_b.ts") - F.unix_micros("_a.ts")) / HOUR_US
+    possible = F.col("power_w") / 1000 * F.coalesce("efficiency", F.lit(DEFAULT_EFFICIENCY)) * F.col("covered_hours")
+    return (sessions.join(measured, "session_id").withColumn("covered_hours", covered)
+            .withColumn("measured_kwh", F.col("_b.charge_kwh") - F.col("_a.charge_kwh")).withColumn("possible_kwh", possible)
+            .select("session_id", "vehicle_id", "readings", "covered_hours", "measured_kwh", "possible_kwh",
+                    (F.round(F.abs("measured_kwh"), 3) > F.col("possible_kwh")).alias("excess")))
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -154,6 +177,13 @@ def session_orphans(spark: SparkSession, root: str) -> DataFrame:
     return sessions.join(vehicles, on="vehicle_id", how="left_anti").select("session_id", "vehicle_id", "plug_in")
 
 
+def session_energy_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions checked against telemetry: did the battery change by more than the charger's power allows?"""
+    sessions = distinct_sessions(read_table(spark, root, "charge_sessions"))
+    readings = read_table(spark, root, "fleet_readings").select("vehicle_id", "ts", "charge_kwh")
+    return measured_sessions(sessions, readings.dropDuplicates(["vehicle_id", "ts"]))
+
+
 def station_daily_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Sessions, vehicles, plugged hours and open sessions per station and plug-in day."""
     sessions = distinct_sessions(read_table(spark, root, "charge_sessions")).filter(F.col("station_id").isNotNull())

@@ -14,6 +14,7 @@ from gridworks.functions.parsing import parse_number
 from gridworks.functions.units import NOMINAL_HZ, hz_to_mhz, mhz_to_hz
 from gridworks.operators.autocorr import autocorrelation, seasonality
 from gridworks.operators.dedupe import keep_first
+from gridworks.operators.ledger import clamped_balance, event_function
 from gridworks.operators.sequence import consecutive_runs, epoch_seconds, previous_instant
 from gridworks.operators.stats import approx_quantiles, bounded_mean, describe
 from gridworks.session import new_work_dir
@@ -25,6 +26,9 @@ from gridworks.sources.tables import read_table
 
 SAMPLE_SECONDS = 10
 EXCURSION_MHZ = 100.0
+# A battery that supplies reserve: full power is due from this deviation on.
+RESERVE_BAND_MHZ = 200.0
+RESERVE_CAPACITY_KWH, RESERVE_CHARGING_KW, RESERVE_DISCHARGING_KW = 60.0, 10.0, 15.0
 MONTH_KEY = ("recorder_id", "year", "month")
 
 
@@ -115,6 +119,24 @@ def run_frequency_pipeline(lines: DataFrame, out_root: str, strict: bool = False
     return paths
 
 
+def replay_reserve(deviations: DataFrame, capacity_kwh: float = RESERVE_CAPACITY_KWH, charging_kw: float = RESERVE_CHARGING_KW,
+                   discharging_kw: float = RESERVE_DISCHARGING_KW, band_mhz: float = RESERVE_BAND_MHZ) -> DataFrame:
+    """What a battery that answers every deviation for one sample exchanges with the grid, per recorder and day.
+
+    The battery starts empty and is never reset. It charges while the frequency is high and discharges while
+    it is low, in proportion to the deviation. Energy that it is too full or too empty for is missed.
+    """
+    x = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.coalesce("deviation_mhz", F.lit(0.0)) / band_mhz))
+    energy = F.abs("_x") * F.when(F.col("_x") > 0, charging_kw).otherwise(discharging_kw) * SAMPLE_SECONDS / 3600
+    s, lo, hi = event_function(F.col("_x") > 0, energy, F.lit(capacity_kwh))
+    asked = deviations.select("recorder_id", "ts", F.lit(0).alias("_id"), F.lit(0).alias("_seq"), x.alias("_x"))
+    steps = clamped_balance(asked.select("*", s.alias("s"), lo.alias("lo"), hi.alias("hi")), "recorder_id", "_id", "ts", "_seq",
+                            out="charge_kwh", moves=True)
+    return steps.groupBy("recorder_id", F.to_date("ts").alias("day")).agg(
+        F.sum(F.greatest("moved", F.lit(0.0))).alias("charged_kwh"), F.sum(F.greatest(-F.col("moved"), F.lit(0.0))).alias("discharged_kwh"),
+        F.sum(F.abs(F.col("asked") - F.col("moved"))).alias("missed_kwh"), F.max_by("charge_kwh", "ts").alias("close_kwh"))
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -207,3 +229,8 @@ def approx_freq_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate 1st, 50th and 99th percentiles of deviation per recorder-month."""
     return approx_quantiles(freq_month_archive(spark, root), list(MONTH_KEY), "deviation_mhz", (0.01, 0.5, 0.99),
                             ("p01", "p50", "p99"))
+
+
+def freq_reserve_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Energy a vehicle battery would have exchanged and missed as frequency reserve, per recorder and day."""
+    return replay_reserve(freq_month_archive(spark, root))
