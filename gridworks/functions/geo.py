@@ -24,16 +24,24 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colu
     return F.lit(2.0 * EARTH_RADIUS_KM) * F.asin(F.sqrt(a))
 
 
+def map_x(lon: Column, zoom: int) -> Column:
+    """Position from the left edge of the Web-Mercator map, in tiles."""
+    return (lon + F.lit(180.0)) / F.lit(360.0) * F.lit(float(2 ** zoom))
+
+
+def map_y(lat: Column, zoom: int) -> Column:
+    """Position from the upper edge of the Web-Mercator map, in tiles; latitudes beyond the map lie on its edge."""
+    phi = F.radians(F.least(F.greatest(lat, F.lit(-MERCATOR_MAX_LAT)), F.lit(MERCATOR_MAX_LAT)))
+    return (F.lit(1.0) - F.log(F.tan(phi) + F.lit(1.0) / F.cos(phi)) / F.lit(math.pi)) / F.lit(2.0) * F.lit(float(2 ** zoom))
+
+
+def _tile(position: Column, zoom: int) -> Column:
+    return F.least(F.greatest(F.floor(position), F.lit(0)), F.lit(2 ** zoom - 1)).cast("int")
+
+
 def tile_x(lon: Column, zoom: int) -> Column:
-    n = 2 ** zoom
-    x = F.floor((lon + F.lit(180.0)) / F.lit(360.0) * F.lit(float(n)))
-    return F.least(F.greatest(x, F.lit(0)), F.lit(n - 1)).cast("int")
+    return _tile(map_x(lon, zoom), zoom)
 
 
 def tile_y(lat: Column, zoom: int) -> Column:
-    n = 2 ** zoom
-    limited = F.least(F.greatest(lat, F.lit(-MERCATOR_MAX_LAT)), F.lit(MERCATOR_MAX_LAT))
-    phi = F.radians(limited)
-    y = F.floor((F.lit(1.0) - F.log(F.tan(phi) + F.lit(1.0) / F.cos(phi)) / F.lit(math.pi))
-                / F.lit(2.0) * F.lit(float(n)))
-    return F.least(F.greatest(y, F.lit(0)), F.lit(n - 1)).cast("int")
+    return _tile(map_y(lat, zoom), zoom)

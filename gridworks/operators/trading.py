@@ -34,20 +34,18 @@ def best_moves(prices: np.ndarray, levels: int, up: int, down: int, efficiency:
     """
     series, steps = prices.shape
     moves = np.array(sorted(range(-down, up + 1), key=abs))
-    value = np.zeros((series, levels + 1))
-    choice = np.zeros((steps, series, levels + 1), np.int16)
+    costs = np.where(moves > 0, moves / efficiency, moves)
+    value = np.zeros((steps + 1, levels + 1, series))  # the most that can still be earned from a step and charge on
     for t in reversed(range(steps)):
-        best = np.full_like(value, -np.inf)
-        for i, move in enumerate(moves):
+        value[t] = value[t + 1]
+        for move, cost in zip(moves, costs):
             lo, hi = max(0, -move), levels + 1 - max(0, move)
-            gain = value[:, lo + move:hi + move] - prices[:, t, None] * (move / efficiency if move > 0 else move)
-            better = gain > best[:, lo:hi]
-            best[:, lo:hi][better] = gain[better]
-            choice[t, :, lo:hi][better] = i
-        value = best
+            np.maximum(value[t, lo:hi], value[t + 1, lo + move:hi + move] - cost * prices[:, t], out=value[t, lo:hi])
     charge, taken, rows = np.zeros(series, int), np.zeros((series, steps), int), np.arange(series)
     for t in range(steps):
-        taken[:, t] = moves[choice[t, rows, charge]]
+        after = charge + moves[:, None]
+        gain = value[t + 1, after.clip(0, levels), rows] - costs[:, None] * prices[:, t]
+        taken[:, t] = moves[np.where((after >= 0) & (after <= levels), gain, -np.inf).argmax(axis=0)]
         charge += taken[:, t]
     return taken
 

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from gridworks.functions.geo import tile_x, tile_y
 from gridworks.functions.parsing import strip_ws
 from gridworks.functions.text import place_key_col
+from gridworks.operators.clusters import cluster_tree
 from gridworks.operators.dedupe import keep_first, keep_latest
 from gridworks.operators.spatial import count_within, nearest_k
 from gridworks.session import new_work_dir
@@ -181,6 +182,11 @@ def station_map_tiles(spark: SparkSession, root: str, zoom: int = DEFAULT_ZOOM)
                       F.col("stations").cast("bigint").alias("stations"), "lat", "lon")
 
 
+def station_cluster_tree(spark: SparkSession, root: str) -> DataFrame:
+    """Clusters of station markers for every map zoom, each with the cluster it merges into at the next smaller zoom."""
+    return cluster_tree(stations_with_coordinates(spark, root))
+
+
 def place_resolution(spark: SparkSession, root: str) -> DataFrame:
     """Typed place names resolved to gazetteer coordinates, with empty and unknown requests flagged."""
     out = resolve_requests(read_table(spark, root, "place_requests"), read_table(spark, root, "places"))
