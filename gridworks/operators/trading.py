@@ -51,8 +51,9 @@ def best_moves(prices: np.ndarray, levels: int, up: int, down: int, efficiency:
 
 
 def best_trades(capacity: float, buying: float, selling: float, efficiency: float) -> Callable[[Column], Column]:
-    """Column function: arrays of prices → array of the energy bought (positive) or sold (negative) at each step.
+    """Column function: arrays of prices → struct of two arrays, ``trade`` and ``charge``.
 
+    These are the energy bought (positive) or sold (negative) at each step, and the charge after it.
     ``buying`` and ``selling`` are the most energy traded in a step; ``efficiency`` is the share of bought energy that is stored.
     """
     size, stored, sold = (Fraction(str(v)) for v in (capacity, buying, selling))
@@ -62,8 +63,8 @@ def best_trades(capacity: float, buying: float, selling: float, efficiency: floa
     if levels > MAX_LEVELS:
         raise ValueError(f"capacity and amounts a step share no larger unit than {float(unit)}")
 
-    @F.pandas_udf("array<double>")
-    def trades(prices: pd.Series) -> pd.Series:
+    @F.pandas_udf("trade array<double>, charge array<double>")
+    def trades(prices: pd.Series) -> pd.DataFrame:
         found = []
         for first in range(0, len(prices), TOGETHER):
             part = prices.iloc[first:first + TOGETHER]
@@ -71,8 +72,9 @@ def best_trades(capacity: float, buying: float, selling: float, efficiency: floa
             for row, series in zip(padded, part):
                 row[:len(series)] = series
             units = best_moves(padded, levels, up, down, efficiency)
-            energy = units * float(unit) / np.where(units > 0, efficiency, 1.0)
-            found += [row[:len(series)] for row, series in zip(energy, part)]
-        return pd.Series(found, dtype=object)
+            stored = units * float(unit)
+            energy = np.where(units > 0, stored / efficiency, stored)
+            found += [(e[:len(series)], c[:len(series)]) for e, c, series in zip(energy, stored.cumsum(axis=1), part)]
+        return pd.DataFrame(found, columns=["trade", "charge"])
 
     return trades

@@ -73,14 +73,12 @@ def trading_plans(filled: DataFrame, capacity_kwh: float = CAPACITY_KWH, chargin
     trades = best_trades(capacity_kwh, charging_kw * hours, discharging_kw * hours, efficiency)
     steps = F.array_sort(F.collect_list(F.struct("ts", "price_eur_mwh")))
     days = filled.filter("price_eur_mwh is not null").groupBy("market", F.to_date("ts").alias("_day")).agg(steps.alias("_steps"))
-    planned = days.withColumn("_trades", trades(F.col("_steps.price_eur_mwh")))
-    profit = F.aggregate(F.zip_with("_steps", "_trades", lambda s, e: -e * s["price_eur_mwh"] / 1000), F.lit(0.0), lambda a, v: a + v)
-    stored = F.transform("_trades", lambda e: F.when(e > 0, e * efficiency).otherwise(e))
-    rows = planned.select("market", profit.alias("day_profit_eur"), stored.alias("_stored"), "_steps", F.posexplode("_trades").alias("_i", "trade_kwh"))
-    charge = F.aggregate(F.slice("_stored", F.lit(1), F.col("_i") + 1), F.lit(0.0), lambda a, v: a + v)
-    step = F.get("_steps", F.col("_i"))
-    return rows.select("market", step["ts"].alias("ts"), step["price_eur_mwh"].alias("price_eur_mwh"), "trade_kwh",
-                       charge.alias("charge_kwh"), "day_profit_eur")
+    planned = days.withColumn("_plan", trades(F.col("_steps.price_eur_mwh")))
+    profit = F.aggregate(F.zip_with("_steps", "_plan.trade", lambda s, e: -e * s["price_eur_mwh"] / 1000), F.lit(0.0), lambda a, v: a + v)
+    rows = planned.select("market", profit.alias("day_profit_eur"), F.explode(F.arrays_zip(
+        F.col("_steps").alias("step"), F.col("_plan.trade").alias("trade"), F.col("_plan.charge").alias("charge"))).alias("_r"))
+    return rows.select("market", "_r.step.ts", "_r.step.price_eur_mwh", F.col("_r.trade").alias("trade_kwh"),
+                       F.col("_r.charge").alias("charge_kwh"), "day_profit_eur")
 
 
 # ---------------------------------------------------------------- jobs
