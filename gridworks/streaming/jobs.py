@@ -16,20 +16,19 @@ catch-up); otherwise the query keeps running and is returned to the caller.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from gridworks.functions.units import BAND_HI_HZ, BAND_LO_HZ, NOMINAL_HZ
 from gridworks.operators.dedupe import keep_first
+from gridworks.operators.ledger import event_function
 from gridworks.plans.fleet import normalise_battery_events
 from gridworks.plans.frequency import data_lines, first_deviations
 from gridworks.plans.prices import parse_price_rows
 from gridworks.plans.telemetry import last_values, with_signal
+from gridworks.streaming.ledger import APPLIED, BatteryLedger
 
 
 def _source(spark: SparkSession, source_dir: str, schema: T.StructType, files_per_batch: int | None) -> DataFrame:
@@ -163,55 +162,8 @@ def band_alerts_stream(spark: SparkSession, source_dir: str, schema: T.StructTyp
     return _start(writer, trigger_available_now)
 
 
-LEDGER_OUT = T.StructType([
-    T.StructField("vehicle_id", T.LongType()), T.StructField("event_id", T.LongType()),
-    T.StructField("ts", T.TimestampType()), T.StructField("seq", T.LongType()),
-    T.StructField("charge_kwh", T.DoubleType())])
-LEDGER_STATE = T.StructType([
-    T.StructField("charge", T.DoubleType()), T.StructField("last_ts_us", T.LongType()),
-    T.StructField("last_seq", T.LongType()), T.StructField("last_id", T.LongType()),
-    T.StructField("pending_ids", T.ArrayType(T.LongType())), T.StructField("pending_ts_us", T.ArrayType(T.LongType())),
-    T.StructField("pending_seq", T.ArrayType(T.LongType())), T.StructField("pending_s", T.ArrayType(T.DoubleType())),
-    T.StructField("pending_lo", T.ArrayType(T.DoubleType())), T.StructField("pending_hi", T.ArrayType(T.DoubleType()))])
-
-
-def _ledger_step(key, batches, state):
-    """Buffer a vehicle's events; apply those older than the watermark in (ts, seq, id) order."""
-    if state.exists:
-        (charge, last_ts, last_seq, last_id, p_id, p_ts, p_seq, p_s, p_lo, p_hi) = state.get
-        pending = {int(i): (int(t), int(q), float(s), float(lo), float(hi))
-                   for i, t, q, s, lo, hi in zip(p_id, p_ts, p_seq, p_s, p_lo, p_hi)}
-    else:
-        charge, last_ts, last_seq, last_id, pending = 0.0, None, None, None, {}
-    for pdf in batches:
-        ts = pd.to_datetime(pdf["ts"])
-        if ts.dt.tz is not None:
-            ts = ts.dt.tz_convert("UTC").dt.tz_localize(None)
-        ts_us = ts.to_numpy(dtype="datetime64[us]").astype(np.int64)
-        for i, t, q, s, lo, hi in zip(pdf["event_id"], ts_us, pdf["seq"], pdf["_s"], pdf["_lo"], pdf["_hi"]):
-            order = (int(t), int(q), int(i))
-            if last_ts is not None and order <= (last_ts, last_seq, last_id):
-                continue
-            pending[int(i)] = (int(t), int(q), float(s), float(lo), float(hi))
-    watermark_us = state.getCurrentWatermarkMs() * 1000
-    ready = sorted((v[0], v[1], i) for i, v in pending.items() if v[0] < watermark_us)
-    out = []
-    for t, q, i in ready:
-        _, _, s, lo, hi = pending.pop(i)
-        charge = min(hi, max(lo, charge + s))
-        last_ts, last_seq, last_id = t, q, i
-        out.append((key[0], i, t, q, charge))
-    ids = sorted(pending)
-    state.update((charge, last_ts, last_seq, last_id, ids, [pending[i][0] for i in ids],
-                  [pending[i][1] for i in ids], [pending[i][2] for i in ids], [pending[i][3] for i in ids],
-                  [pending[i][4] for i in ids]))
-    if ids:
-        state.setTimeoutTimestamp(max(min(pending[i][0] for i in ids) // 1000 + 1,
-                                      state.getCurrentWatermarkMs() + 1))
-    if out:
-        frame = pd.DataFrame(out, columns=["vehicle_id", "event_id", "ts_us", "seq", "charge_kwh"])
-        frame["ts"] = pd.to_datetime(frame.pop("ts_us").to_numpy(dtype=np.int64), unit="us")
-        yield frame[["vehicle_id", "event_id", "ts", "seq", "charge_kwh"]]
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def battery_ledger_stream(spark: SparkSession, source_dir: str, schema: T.StructType, vehicles: DataFrame,
@@ -221,7 +173,7 @@ def battery_ledger_stream(spark: SparkSession, source_dir: str, schema: T.Struct
     """Clamped battery charge per applied event from a stream of events.
 
     Events later than ``lateness`` go to ``late_dir``. Kept events wait in
-    per-vehicle state until the watermark passes them, then are applied in
+    state, one by one, until the watermark passes them, then are applied in
     event order, so the result does not depend on arrival order. Redeliveries
     are recognised by event id (pending) or by order (already applied).
     """
@@ -234,17 +186,18 @@ def battery_ledger_stream(spark: SparkSession, source_dir: str, schema: T.Struct
                    .option("checkpointLocation", checkpoint_dir.rstrip("/") + "-late"))
     late_query = _start(late_writer, trigger_available_now)
     kept = (events.filter(on_time & F.col("applies")).withWatermark("ts", lateness).join(caps, on="vehicle_id"))
-    is_charge = F.col("action") == "charge"
-    energy = F.col("rate_kw") * F.col("hours")
-    fn = kept.select("vehicle_id", "event_id", "ts", "seq",
-                     F.when(is_charge, energy).otherwise(-energy).alias("_s"),
-                     F.when(is_charge, F.lit(float("-inf"))).otherwise(F.lit(0.0)).alias("_lo"),
-                     F.when(is_charge, F.col("capacity_kwh")).otherwise(F.lit(float("inf"))).alias("_hi"))
-    ledger = fn.groupBy("vehicle_id").applyInPandasWithState(
-        _ledger_step, LEDGER_OUT, LEDGER_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    step, lo, hi = event_function(F.col("action") == "charge", F.col("rate_kw") * F.col("hours"), F.col("capacity_kwh"))
+    fn = kept.select("vehicle_id", "ts", F.unix_micros("ts").alias("ts_us"), "seq", "event_id", step.alias("s"), lo.alias("lo"), hi.alias("hi"))
+    ledger = fn.groupBy("vehicle_id").transformWithState(BatteryLedger(), APPLIED, "append", "EventTime").select(
+        "vehicle_id", "event_id", F.timestamp_micros("ts_us").alias("ts"), "seq", "charge_kwh")
     writer = (ledger.writeStream.format("parquet").outputMode("append").option("path", target_dir)
               .option("checkpointLocation", checkpoint_dir))
-    return _start(writer, trigger_available_now), late_query
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKS_DB)  # maps and timers need it; a query keeps the settings that it starts with
+    try:
+        return _start(writer, trigger_available_now), late_query
+    finally:
+        spark.conf.set(STATE_STORE, before)
 
 
 __all__ = ["ingest_price_stream", "ingest_frequency_stream", "dedupe_readings_stream", "fleet_imbalance_stream",

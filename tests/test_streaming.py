@@ -3,6 +3,7 @@ kept rows, across micro-batches and a stop and restart on the same checkpoint.""
 
 import datetime as dt
 import os
+import random
 import time
 
 from pyspark.sql import functions as F
@@ -55,6 +56,20 @@ def test_battery_ledger_stream_survives_restart(spark, scratch):
     assert charges[5] == 10.0 and charges[4] == 0.0 and charges[7] == 12.0 and charges[8] == 0.0
 
 
+def test_battery_ledger_stream_over_many_small_batches(spark, scratch):
+    rng = random.Random(2)
+    events = [_event(i, 1 + i % 2, rng.randrange(600), rng.choice(["charge", "discharge"]), rng.uniform(1, 30), rng.randrange(50)) for i in range(60)]
+    events.append(_event(99, 99, 60 * 24, "charge", 0.0, 0))
+    events.sort(key=lambda e: e[-1])
+    vehicles = spark.createDataFrame([(1, 60.0), (2, 10.0)], "vehicle_id long, capacity_kwh double")
+    src, out = os.path.join(scratch, "src"), os.path.join(scratch, "out")
+    for n in range(6):  # each file also brings the last events of the one before again
+        _arrive(spark, events[max(0, n * 11 - 3):n * 11 + 11], EVENT_SCHEMA, src, f"{n:05}")
+    jobs.battery_ledger_stream(spark, src + "/*", spark.createDataFrame([], EVENT_SCHEMA).schema, vehicles, out + "/ledger", out + "/late", out + "/ckpt")
+    want = battery_charge_ledger(clean_battery_events(spark.createDataFrame(events, EVENT_SCHEMA)), vehicles)
+    assert normalised_rows(spark.read.parquet(out + "/ledger").select(want.columns).collect()) == normalised_rows(want.collect())
+
+
 READING_SCHEMA = ("fleet_id long, vehicle_id long, ts timestamp, charge_kwh double, frequency_hz double, "
                   "received_at timestamp")
 
