@@ -18,7 +18,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Alternating large-star and small-star steps re-hang every node on the smallest
     neighbour known until nothing changes. Each step is an aggregate and a join, so
     no component is ever held by one task, and the number of rounds grows with the
-    logarithm of the longest path.
+    logarithm of the longest path. The joins merge, so no table of nodes passes through the driver.
     """
     a, b = edges.columns
     links = saved(edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
@@ -37,11 +37,11 @@ def _large_star(links: DataFrame) -> DataFrame:
     """Hang every larger neighbour of a node on the node's smallest neighbour."""
     both = links.union(links.select("v", "u"))
     smallest = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-    return both.join(smallest, "u").filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return both.join(smallest.hint("merge"), "u").filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Hang a node and its smaller neighbours on the smallest of them."""
     smallest = links.groupBy("u").agg(F.min("v").alias("m"))
-    moved = links.join(smallest, "u").filter("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    moved = links.join(smallest.hint("merge"), "u").filter("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
     return moved.union(smallest).distinct()

@@ -72,19 +72,22 @@ def similar_fingerprints(fps: DataFrame, max_bits: int = 2) -> DataFrame:
     are not compared pair by pair: each lists itself and its 64 one-bit neighbours, and
     all that list the same value, hence are within two bits, get an edge to the
     smallest. Either way no link is lost, though not every link is an edge of its own.
+
+    A fingerprint has 64 signatures and 65 neighbours, which Spark's size estimates leave out. The joins
+    are therefore told to merge; else all signatures may be gathered in the driver to be broadcast.
     """
     if not 0 <= max_bits <= 2:
         raise ValueError("max_bits must be 0, 1 or 2")
     signatures = _signatures(fps)
     sizes = signatures.groupBy("signature").agg(F.count("*").alias("size")).filter("size > 1")
-    shared = saved(signatures.join(sizes, "signature"), "signatures")
+    shared = saved(signatures.join(sizes.hint("merge"), "signature"), "signatures")
 
     few = shared.filter(F.col("size") <= CROWDED)
     a, b = few.select("signature", "bit", F.col("fp").alias("a")), few.select("signature", F.col("fp").alias("b"))
     differ = F.expr("a ^ b")
     own_half = F.when(F.col("bit") < 32, differ.bitwiseAND(F.lit(0xFFFFFFFF))).otherwise(F.shiftrightunsigned(differ, 32))
     # Equal halves share 32 signatures; one of them is enough to report the pair.
-    pairs = a.join(b, (a["signature"] == b["signature"]) & (F.col("a") < F.col("b")) & (F.bit_count(differ) <= max_bits)
+    pairs = a.join(b.hint("merge"), (a["signature"] == b["signature"]) & (F.col("a") < F.col("b")) & (F.bit_count(differ) <= max_bits)
                    & ((own_half != 0) | (F.col("bit") % 32 == 0))).select("a", "b")
 
     many = shared.filter(F.col("size") > CROWDED).select("fp").distinct()
@@ -96,7 +99,7 @@ def similar_fingerprints(fps: DataFrame, max_bits: int = 2) -> DataFrame:
         near = many.select("fp", F.lit(0).alias("bit"), F.explode(F.expr(
             "concat(array(fp), transform(sequence(0, 63), i -> fp ^ shiftleft(1L, i)))")).alias("near"))
     smallest = near.groupBy("bit", "near").agg(F.min("fp").alias("least"), F.count("*").alias("size")).filter("size > 1")
-    return pairs.union(near.join(smallest, ["bit", "near"]).filter("fp <> least").select("fp", "least").distinct())
+    return pairs.union(near.join(smallest.hint("merge"), ["bit", "near"]).filter("fp <> least").select("fp", "least").distinct())
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3,
@@ -112,8 +115,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     fps = saved(fingerprints(docs, id_col, text_col, shingle), "fingerprints")
     classes = saved(fps.groupBy("fp").agg(F.min("id").alias("least")), "classes")
     groups = connected_components(similar_fingerprints(classes.select("fp"), max_bits))
-    merged = classes.join(groups.withColumnRenamed("node", "fp"), "fp", "left").select(
+    merged = classes.join(groups.withColumnRenamed("node", "fp").hint("merge"), "fp", "left").select(
         "fp", "least", F.coalesce("component", "fp").alias("group"))
     named = merged.groupBy("group").agg(F.min("least").alias("component_id"))
-    return (fps.join(merged.join(named, "group").select("fp", "component_id"), "fp")
+    return (fps.join(merged.join(named.hint("merge"), "group").select("fp", "component_id").hint("merge"), "fp")
             .select(F.col("id").alias(id_col), F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id"))

@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from gridworks.llm import components, language, licences, packing, passages, queries, simhash, tokens, urls
@@ -266,3 +267,9 @@ def test_digest_columns(spark, data_dir):
     for r in queries.token_round_trip(spark, root).collect():
         ids = library.encode(text[r["doc_id"]] or "", add_special_tokens=False).ids
         assert tuple(r) == (r["doc_id"], len(ids), sha(" ".join(map(str, ids))), sha(library.decode(ids, skip_special_tokens=False)))
+
+
+def test_links_of_fingerprints_are_not_gathered_in_the_driver(spark):
+    edges = simhash.similar_fingerprints(spark.range(200).select(F.xxhash64("id").alias("fp")))
+    for found in (edges, components.connected_components(edges)):
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
