@@ -18,9 +18,9 @@ def month_bounds(year: Column, month: Column) -> tuple[Column, Column]:
 
 def week_one_hot(ts: Column) -> Column:
     """53 integers with a 1 at the ISO week of ``ts`` (week 1 first)."""
-    week = F.weekofyear(ts)
-    return F.transform(F.sequence(F.lit(1), F.lit(ISO_WEEKS)),
-                       lambda w: F.when(w == week, F.lit(1)).otherwise(F.lit(0)))
+    before = F.weekofyear(ts) - 1
+    zeros = lambda n: F.array_repeat(F.lit(0), n)
+    return F.coalesce(F.concat(zeros(before), F.array(F.lit(1)), zeros(ISO_WEEKS - 1 - before)), zeros(F.lit(ISO_WEEKS)))
 
 
 def scaled_month(ts: Column, lo_month: Column, hi_month: Column) -> Column:

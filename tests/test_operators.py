@@ -11,6 +11,7 @@ from gridworks.operators.features import sliding_windows
 from gridworks.operators.ledger import clamped_balance
 from gridworks.operators.sequence import consecutive_runs, previous_instant
 from gridworks.operators.spatial import SUMMARY_LEVELS_DEG, _summary_cell, cells_to_open, count_within, nearest_k
+from gridworks.operators.timeaxis import regular_axis
 from gridworks.plans.stations import page_stations, parse_pages, quarantine_pages
 
 UTC = dt.timezone.utc
@@ -181,3 +182,11 @@ def test_far_points_meet_few_targets(spark):
     opened = cells_to_open(points, targets, 10)
     pairs = opened.join(targets.select("_tid", *_summary_cell(F.col("_tlat"), F.col("_tlon"), SUMMARY_LEVELS_DEG[-1])), ["ci", "cj"]).count()
     assert 50 * 10 <= pairs < 50 * 4000 * 0.05
+
+
+def test_a_long_axis_is_made_in_several_tasks(spark):
+    bounds = spark.createDataFrame([("A", 0, 99_999)], "k string, a long, b long").groupBy("k").agg(
+        F.timestamp_seconds(F.min("a")).alias("a"), F.timestamp_seconds(F.max("b")).alias("b"))
+    axis = regular_axis(bounds, ["k"], "a", "b", 1)
+    assert axis.select(F.spark_partition_id()).distinct().count() > 1
+    assert axis.agg(F.count("*"), F.min("_pos"), F.max("_pos")).first() == (100_000, 0, 99_999)
