@@ -3,7 +3,8 @@
 At each zoom, markers become centres in order of their id unless an earlier centre is near. Whether a marker
 is a centre thus depends only on earlier ones around it. So the map is cut into blocks that tasks settle on
 their own, each with a margin of its surroundings. A marker whose fate depends on markers beyond the margin
-waits for the next pass, which knows what the blocks around found.
+waits for the next pass, which knows what the blocks around found. Most blocks hold few markers, so
+each call settles many blocks.
 
 From the second zoom on, markers keep a distance from each other, so a block holds a few thousand at most.
 """
@@ -24,24 +25,26 @@ from gridworks.session import new_work_dir
 TILE_PIXELS = 256
 #: Width and margin of a block, in distances within which markers merge.
 BLOCK, MARGIN = 32, 4
-#: As many markers as one task may take through all zooms that are left.
-FEW = 20_000
+#: As many markers as one task may take through all zooms that are left, and about as many as one call settles.
+FEW, AT_ONCE = 20_000, 2_000
 
 MARKER = "id long, x double, y double, lat double, lon double, stations long"
 LEVEL = "zoom int, station_id long, parent_id long, stations long, lat double, lon double"
 
 
-def settle(x: list[float], y: list[float], reach: float, known: list[int], inside: list[bool]) -> tuple[list[int], list[int]]:
+def settle(x: list[float], y: list[float], reach: float, known: list[int], inside: list[bool],
+           block: list[int] | None = None) -> tuple[list[int], list[int]]:
     """Which markers are centres (1), are not (0) or depend on others out of view (-1), and the nearest centre of each.
 
     Markers come in order of their id. ``known`` has what earlier passes found; ``inside`` tells whose whole surroundings are in
-    view. The nearest centre is given by its position in the lists, and is -1 while unknown.
+    view. Markers see only those of their own ``block``. The nearest centre is given by its position in the lists, and is -1 while unknown.
     """
     state, centres, open_ = list(known), {}, {}  # the latter two by cell
-    cells = [(floor(a / reach), floor(b / reach)) for a, b in zip(x, y)]
+    cells = [(floor(a / reach), floor(b / reach), n) for a, b, n in zip(x, y, block or [0] * len(x))]
 
     def near(found: dict, i: int) -> list[tuple[float, int]]:
-        around = (j for a in (-1, 0, 1) for b in (-1, 0, 1) for j in found.get((cells[i][0] + a, cells[i][1] + b), ()))
+        column, row, n = cells[i]
+        around = (j for a in (-1, 0, 1) for b in (-1, 0, 1) for j in found.get((column + a, row + b, n), ()))
         return [(d, j) for j in around if (d := (x[i] - x[j]) ** 2 + (y[i] - y[j]) ** 2) <= reach * reach]
 
     for i in range(len(x)):
@@ -58,21 +61,22 @@ def settle(x: list[float], y: list[float], reach: float, known: list[int], insid
     return state, nearest
 
 
-def _settle_block(key: tuple, markers: pd.DataFrame, zoom: int, reach: float) -> pd.DataFrame:
-    """The markers of one block, without its margin, with their ``state`` and ``centre``."""
+def _settle_blocks(markers: pd.DataFrame, zoom: int, reach: float) -> pd.DataFrame:
+    """The markers of some blocks, without the margins, with their ``state`` and ``centre``."""
     markers = markers.sort_values("id", ignore_index=True)
-    pixels = markers[["x", "y"]].to_numpy() * TILE_PIXELS * 2 ** zoom
-    start, width, seen = np.array(key) * BLOCK * reach, BLOCK * reach, (MARGIN - 1) * reach
-    inside = ((pixels >= start - seen) & (pixels < start + width + seen)).all(axis=1)
-    state, nearest = settle(*pixels.T.tolist(), reach, markers["state"].tolist(), inside.tolist())
+    pixels, blocks = markers[["x", "y"]].to_numpy() * TILE_PIXELS * 2 ** zoom, markers[["_bx", "_by"]].to_numpy()
+    width, seen = BLOCK * reach, (MARGIN - 1) * reach
+    inside = ((pixels >= blocks * width - seen) & (pixels < blocks * width + width + seen)).all(axis=1)
+    state, nearest = settle(*pixels.T.tolist(), reach, markers["state"].tolist(), inside.tolist(),
+                            markers.groupby(["_bx", "_by"]).ngroup().tolist())
     ids = markers["id"].to_numpy()
     markers["state"] = state
     markers["centre"] = pd.array([ids[j] if j >= 0 else None for j in nearest], "Int64")
-    return markers[(np.floor(pixels / width) == np.array(key)).all(axis=1)].drop(columns=["_bx", "_by"])
+    return markers[(np.floor(pixels / width) == blocks).all(axis=1)].drop(columns=["_bx", "_by"])
 
 
-def _settled(markers: DataFrame, zoom: int, reach: float, folder: str) -> DataFrame:
-    """All markers with the ``centre`` that each is or joins at ``zoom``."""
+def _settled(markers: DataFrame, zoom: int, reach: float, folder: str, calls: int) -> DataFrame:
+    """All markers with the ``centre`` that each is or joins at ``zoom``, settled in so many calls."""
     width, margin, scale = BLOCK * reach, MARGIN * reach, TILE_PIXELS * 2 ** zoom
     blocks = [F.explode(F.sequence(F.floor((F.col(c) * scale - margin) / width), F.floor((F.col(c) * scale + margin) / width))).alias(f"_b{c}")
               for c in ("x", "y")]
@@ -80,7 +84,8 @@ def _settled(markers: DataFrame, zoom: int, reach: float, folder: str) -> DataFr
     while True:
         spread = found.select("*", blocks[0]).select("*", blocks[1])
         path = f"{folder}/zoom-{zoom}-{turn}"
-        (spread.groupBy("_bx", "_by").applyInPandas(lambda key, rows: _settle_block(key, rows, zoom, reach), f"{MARKER}, state int, centre long")
+        (spread.groupBy(F.pmod(F.hash("_bx", "_by"), F.lit(calls))).applyInPandas(
+            lambda rows: _settle_blocks(rows, zoom, reach), f"{MARKER}, state int, centre long")
          .write.parquet(path))
         found = markers.sparkSession.read.parquet(path)
         if found.filter("centre is null").isEmpty():
@@ -122,8 +127,8 @@ def cluster_tree(stations: DataFrame, zoom: int = 18, reach: float = 80.0, few:
                .select(F.col("_s.station_id").alias("id"), "x", "y", F.col("_s.latitude").alias("lat"), F.col("_s.longitude").alias("lon"), "stations"))
     markers.write.parquet(f"{folder}/stations")
     markers = spark.read.parquet(f"{folder}/stations")
-    while zoom >= 0 and markers.count() > few:
-        settled = _settled(markers, zoom, reach, folder)
+    while zoom >= 0 and (size := markers.count()) > few:
+        settled = _settled(markers, zoom, reach, folder, size // AT_ONCE + 1)
         if zoom < top:
             levels.append(settled.select(F.lit(zoom + 1).alias("zoom"), F.col("id").alias("station_id"), F.col("centre").alias("parent_id"),
                                          "stations", "lat", "lon"))

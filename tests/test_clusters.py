@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from gridworks.operators.clusters import cluster_tree
+from gridworks.operators.clusters import cluster_tree, settle
 
 
 def plain_tree(stations, top, reach=80.0):
@@ -59,3 +59,7 @@ def test_a_chain_longer_than_the_margin_of_a_block(spark):
 
 def test_no_stations(spark):
     assert cluster_tree(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_blocks_settled_in_one_call_do_not_see_each_other():
+    assert settle([5.0] * 3, [5.0] * 3, 80.0, [-1] * 3, [True] * 3, [0, 1, 0]) == ([1, 1, 0], [0, 1, 0])
