@@ -5,13 +5,16 @@ import datetime as dt
 import os
 import random
 import time
+from unittest.mock import MagicMock
 
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from comparing import normalised_rows
 from gridworks.plans.fleet import battery_charge_ledger, clean_battery_events
 from gridworks.plans.prices import ingest_prices
 from gridworks.streaming import jobs
+from gridworks.streaming.ledger import BatteryLedger
 
 UTC = dt.timezone.utc
 T0 = dt.datetime(2024, 3, 4, tzinfo=UTC)
@@ -120,3 +123,12 @@ def test_stream_with_a_new_checkpoint_adds_to_its_target(spark, scratch):
         spark.createDataFrame([(market, market, 2, "2022-06-01T00:00:00+02:00", "1,5")], schema).write.parquet(f"{scratch}/{market}/0")
         jobs.ingest_price_stream(spark, f"{scratch}/{market}/*", spark.createDataFrame([], schema).schema, f"{scratch}/target", f"{scratch}/checkpoint-{market}")
     assert {r.market for r in jobs.read_ingested_prices(spark, f"{scratch}/target").collect()} == {"M", "N"}
+
+
+def test_the_events_of_a_batch_are_stored_together():
+    handle, ledger = MagicMock(), BatteryLedger()
+    handle.getValueState().get.return_value = None
+    ledger.init(handle)
+    rows = [Row(vehicle_id=1, ts_us=i, seq=0, event_id=i, s=1.0, lo=0.0, hi=9.0) for i in range(1000)]
+    assert not list(ledger.handleInputRows((1,), iter(rows), None))
+    assert handle.getMapState().updateValue.call_count == 1
