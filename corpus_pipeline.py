@@ -36,12 +36,13 @@ def identified(spark: SparkSession, docs: DataFrame, sf_dir: str, languages: Col
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates: that with the smallest id, or one without an id if none has any.
 
-    Rows are told apart by id and text; of rows equal in both, one stays.
+    Rows are told apart by id and text; of rows equal in both, one stays. The joins merge, here and in
+    ``without_repeats``, so no table with a row for each document passes through the driver.
     """
     keyed = docs.select(F.struct(*docs.columns).alias("doc"), F.struct(
         F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64("text").alias("text_hash")).alias("key"))
     firsts = simhash.near_duplicates(keyed, "key", "doc.text").filter("key = component_id").select("key")
-    return keyed.join(firsts, "key", "left_semi").dropDuplicates(["key"]).select("doc.*")
+    return keyed.join(firsts.hint("merge"), "key", "left_semi").dropDuplicates(["key"]).select("doc.*")
 
 
 def _with_own_keys(docs: DataFrame) -> DataFrame:
@@ -51,14 +52,14 @@ def _with_own_keys(docs: DataFrame) -> DataFrame:
     repeated = docs.filter("doc_id IS NOT NULL").groupBy("doc_id").count().filter("count > 1").select("doc_id", F.lit(True).alias("repeated"))
     if repeated.isEmpty():
         return rows.select("doc", "text", F.coalesce("doc_id", "own").alias("key"))
-    return rows.join(repeated, "doc_id", "left").select(
+    return rows.join(repeated.hint("merge"), "doc_id", "left").select(
         "doc", "text", F.when(F.col("repeated"), F.col("own")).otherwise(F.coalesce("doc_id", "own")).alias("key"))
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that an earlier one has; those with nothing left go."""
     keyed = _with_own_keys(docs)
-    found = keyed.join(passages.repeats_by_document(keyed, "key"), "key", "left").withColumn("left", passages.stripped("text", "ranges"))
+    found = keyed.join(passages.repeats_by_document(keyed, "key").hint("merge"), "key", "left").withColumn("left", passages.stripped("text", "ranges"))
     text = F.when(F.col("left.n_removed") > 0, F.col("left.kept")).otherwise(F.col("text"))
     changed = {"text": text, "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)}
     return found.filter("left.n_removed = 0 or left.n_removed < left.n_words").select(

@@ -63,3 +63,13 @@ def test_clashing_columns_and_an_empty_table(spark, tmp_path):
         assert [tuple(r)[5:] for r in docs.collect()] == [tuple(own)] * docs.count() and docs.count() > 0
     docs.limit(0).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_ids_of_documents_are_not_gathered_in_the_driver(spark, tmp_path):
+    # Made up for the test; two texts share an id.
+    docs = spark.createDataFrame([(i // 2, f"Made up text number {i} about harbours", "en", "web", 30) for i in range(40)],
+                                 "doc_id bigint, text string, lang string, source string, n_chars int")
+    for stage in (corpus_pipeline.distinct_documents, corpus_pipeline.without_repeats):
+        found = stage(spark, docs, str(tmp_path))
+        found.collect()
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
