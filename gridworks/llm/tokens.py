@@ -4,7 +4,8 @@ A text is cut wherever two neighbouring bytes occur inside no vocabulary token a
 the tokenizer's own word splitting parts them: no merge can cross such a place, so
 the pieces between the cuts can be encoded on their own and their ids concatenated.
 Most pieces repeat, so each distinct piece is encoded once per task and looked up
-from then on; texts of any length cost memory for one batch only.
+from then on; texts of any length cost memory for one batch only. Where the tokenizer
+lower-cases, A-Z are lower-cased first, so that a word has one entry in either case.
 """
 
 from __future__ import annotations
@@ -12,7 +13,9 @@ from __future__ import annotations
 import json
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import pairwise
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pandas as pd
@@ -64,6 +67,12 @@ def certain_cuts(tokenizer: Tokenizer) -> np.ndarray:
     return table
 
 
+@lru_cache(maxsize=1)
+def _cuts(definition: str) -> list[list[bool]]:
+    """``certain_cuts`` of a tokenizer file; the tasks of a Python worker share the table."""
+    return certain_cuts(Tokenizer.from_str(definition)).tolist()
+
+
 class Encoder(dict):
     """Ids by piece of text, both as bytes; a piece not met before is cut and encoded.
 
@@ -75,14 +84,20 @@ class Encoder(dict):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.cuts = certain_cuts(self.tokenizer).tolist()
+        self.cuts = _cuts(definition)
+        self.split_word = self.tokenizer.model.tokenize
+        normalizer = self.tokenizer.normalizer
+        self.lowers = normalizer is not None and normalizer.normalize_str(ascii_uppercase) == ascii_lowercase
+        # Texts that hold one of these keep their case: added tokens are looked for before lower-casing, and
+        # some accents (U+0300 to U+036F begin with these bytes) join a small letter only.
+        self.cased = [b"\xcc", b"\xcd", *(token.content.encode().lower() for token in self.tokenizer.get_added_tokens_decoder().values())]
 
     def __missing__(self, piece: bytes) -> bytes:
         text = piece.decode()
-        if text.isalpha() and max(text) < LATIN_END and "\u0130" not in text:
+        if piece.isalpha() or text.isalpha() and max(text) < LATIN_END and "\u0130" not in text:
             # One word that normalisation only lower-cases: the model alone gives its ids.
             symbols = text.lower() if text.isascii() else text.lower().encode().decode("latin-1").translate(BYTE_SYMBOLS)
-            ids = pack_ids([token.id for token in self.tokenizer.model.tokenize(symbols)])
+            ids = pack_ids([token.id for token in self.split_word(symbols)])
         elif cuts := [i for i, (a, b) in enumerate(pairwise(piece), 1) if self.cuts[a][b]]:
             ids = b"".join([self[piece[a:b]] for a, b in pairwise([0, *cuts, len(piece)])])
         else:
@@ -94,7 +109,11 @@ class Encoder(dict):
         """The ids of a whole text; white space is a cut and has no ids of its own."""
         if len(self) > KEPT_PIECES:
             self.clear()
-        return b"".join(map(self.__getitem__, (text or "").encode().split()))
+        data = (text or "").encode()
+        lower = data.lower()
+        if self.lowers and not any(part in lower for part in self.cased):
+            data = lower
+        return b"".join(map(self.__getitem__, data.split()))
 
 
 def pack_ids(ids: list[int]) -> bytes:

@@ -273,3 +273,12 @@ def test_links_of_fingerprints_are_not_gathered_in_the_driver(spark):
     edges = simhash.similar_fingerprints(spark.range(200).select(F.xxhash64("id").alias("fp")))
     for found in (edges, components.connected_components(edges)):
         assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_words_are_encoded_once_in_either_case(definition):
+    encoder, library = tokens.Encoder(definition), Tokenizer.from_str(definition)
+    encoder.encode("Harbour harbour HARBOUR")
+    assert set(encoder) == {b"harbour"}
+    # Made up for the test: accents that join small letters only, and names of added tokens in capitals.
+    for text in ("T\u0308 J\u030c H\u0331a T\u0344", "Ab<|ENDOFTEXT|>Cd", "Ab<|endoftext|>Cd", "\u212aELVIN \u0130A A\u030a \u039f\u03a3A", "IT'S O'Re 3RD"):
+        assert encoder.encode(text) == tokens.pack_ids(library.encode(text, add_special_tokens=False).ids), text
