@@ -25,17 +25,17 @@ HORIZON = 291
 
 
 def _recent(filled: DataFrame) -> DataFrame:
-    """The last four weeks of every market with prices: ``market, _pos, ts, price`` and their ``mean``."""
+    """The last four weeks of every market with prices: ``market, _pos, ts, price``."""
     ends = filled.filter("price_eur_mwh is not null").groupBy("market").agg(F.max("_pos").alias("_last"))
-    rows = filled.join(ends, "market").filter(F.col("_pos") > F.col("_last") - LEARNED_STEPS).select("market", "_pos", "ts", F.col("price_eur_mwh").alias("price"))
-    return rows.join(rows.groupBy("market").agg(bounded_mean("price").alias("mean")), "market")
+    return filled.join(ends, "market").filter(F.col("_pos") > F.col("_last") - LEARNED_STEPS).select("market", "_pos", "ts", F.col("price_eur_mwh").alias("price"))
 
 
 def learn_prices(filled: DataFrame, path: str) -> None:
     """Fit the model on gap-filled prices (with ``_pos``) of all markets and store it at ``path``, which must be new."""
     order = Window.partitionBy("market").orderBy("_pos")
     away = F.col("price") - F.col("mean")
-    rows = _recent(filled).select("market", "_pos", away.alias("label")).select("label", *[F.lag("label", n).over(order).alias(f"lag{n}") for n in LAGS])
+    recent = _recent(filled)
+    rows = recent.join(recent.groupBy("market").agg(bounded_mean("price").alias("mean")), "market").select("market", "_pos", away.alias("label")).select("label", *[F.lag("label", n).over(order).alias(f"lag{n}") for n in LAGS])
     # A price at its market's mean follows others at the mean: true of any market, and all that short series can tell.
     still = filled.sparkSession.createDataFrame([(0.0,) * (1 + len(LAGS))], rows.schema)
     stages = [VectorAssembler(inputCols=rows.columns[1:], outputCol="features"), LinearRegression(fitIntercept=False, regParam=1e-4, solver="normal")]
@@ -47,13 +47,17 @@ def forecast_prices(filled: DataFrame, path: str, horizon: int = HORIZON) -> Dat
 
     A market is one row that holds its last week. The model is applied step by step, each forecast
     joining the prices that the next ones build on, and stays within the market's prices of the last four weeks. Where
-    a market has less than a week, its mean stands in.
+    a market has less than a week, its mean stands in. Prices are summed in order of time, so
+    that each call gives exactly the same forecasts.
     """
     weights = PipelineModel.load(path).stages[-1].coefficients.toArray().tolist()
     mean = F.col("mean")
-    markets = _recent(filled).groupBy("market", "mean").agg(
+    priced = F.array_compact("known")
+    average = F.aggregate(priced, F.lit(0.0), lambda total, price: total + price) / F.size(priced)
+    markets = _recent(filled).groupBy("market").agg(
         F.max("ts").alias("last_ts"), F.min("price").alias("low"), F.max("price").alias("high"),
-        F.sort_array(F.collect_list(F.struct("_pos", "price")))["price"].alias("known"))
+        F.sort_array(F.collect_list(F.struct("_pos", "price")))["price"].alias("known")).withColumn(
+        "mean", F.greatest("low", F.least("high", average)))
     week = F.slice(F.concat(F.array_repeat(mean, F.lit(WEEK + 1)), "known"), -(WEEK + 1), WEEK + 1)
 
     def following(prices: F.Column, step: F.Column) -> F.Column:
