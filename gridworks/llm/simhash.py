@@ -52,6 +52,15 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return rows.mapInArrow(compute, f"id {rows.schema['id'].dataType.simpleString()}, fp bigint")
 
 
+def _dealt(fps: DataFrame) -> DataFrame:
+    """Fingerprints spread over as many tasks as a shuffle has.
+
+    They are few bytes each, so Spark reads or gathers very many in one task; where each becomes 64 rows or more, to be
+    counted by value, that task's table would take hundreds of megabytes.
+    """
+    return fps.repartition(int(fps.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fp")
+
+
 def _signatures(fps: DataFrame) -> DataFrame:
     """Each half of a fingerprint with each of its bits left out: 64 signatures a row.
 
@@ -60,7 +69,7 @@ def _signatures(fps: DataFrame) -> DataFrame:
     """
     half = F.when(F.col("bit") < 32, F.col("fp").bitwiseAND(F.lit(0xFFFFFFFF))).otherwise(F.shiftrightunsigned("fp", 32))
     without = half.bitwiseAND(F.bitwise_not(F.expr("shiftleft(1L, bit % 32)")))
-    return (fps.select("fp", F.explode(F.sequence(F.lit(0), F.lit(63))).alias("bit"))
+    return (_dealt(fps).select("fp", F.explode(F.sequence(F.lit(0), F.lit(63))).alias("bit"))
             .select("fp", "bit", F.expr("shiftleft(cast(bit as bigint), 32)").bitwiseOR(without).alias("signature")))
 
 
@@ -90,7 +99,7 @@ def similar_fingerprints(fps: DataFrame, max_bits: int = 2) -> DataFrame:
     pairs = a.join(b.hint("merge"), (a["signature"] == b["signature"]) & (F.col("a") < F.col("b")) & (F.bit_count(differ) <= max_bits)
                    & ((own_half != 0) | (F.col("bit") % 32 == 0))).select("a", "b")
 
-    many = shared.filter(F.col("size") > CROWDED).select("fp").distinct()
+    many = _dealt(shared.filter(F.col("size") > CROWDED).select("fp").distinct())
     if max_bits < 2:
         # Within one bit: the two fingerprints agree once the differing bit is cleared.
         near = many.select("fp", F.posexplode(F.expr("transform(sequence(0, 63), i -> fp & ~shiftleft(1L, i))")).alias("bit", "near"))

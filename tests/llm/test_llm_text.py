@@ -275,6 +275,12 @@ def test_links_of_fingerprints_are_not_gathered_in_the_driver(spark):
         assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_signatures_of_fingerprints_read_in_one_task_are_made_in_several(spark):
+    made = simhash._signatures(spark.range(400).coalesce(1).select(F.xxhash64("id").alias("fp")))
+    by_task = [r["count"] for r in made.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(by_task) == 400 * 64 and len(by_task) == 4 and max(by_task) < 200 * 64
+
+
 def test_words_are_encoded_once_in_either_case(definition):
     encoder, library = tokens.Encoder(definition), Tokenizer.from_str(definition)
     encoder.encode("Harbour harbour HARBOUR")
