@@ -22,8 +22,9 @@ from gridworks.llm.storage import text_rows
 
 #: Words in the runs whose hashes compete as minimisers.
 ANCHOR = 8
-#: Words of text whose windows are computed and compared at once (a longer text is taken whole).
-BATCH_WORDS = 2_000_000
+#: Words of text whose windows are computed and compared at once (a longer text is taken whole). It bounds a
+#: task's memory, some 200 bytes a word; windows that repeat beyond it meet in their buckets.
+BATCH_WORDS = 400_000
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -101,14 +102,20 @@ def _removals(ids: np.ndarray, starts: np.ndarray, width: int) -> pa.RecordBatch
         + [pa.nulls(len(first), pa.binary())], names=COLUMNS)
 
 
-def _windows_of(texts: list[tuple[int, list[bytes]]], width: int) -> Iterator[pa.RecordBatch]:
-    """Packed windows of some documents, ordered by id, each distinct window once.
+def _word_hashes(text: str) -> np.ndarray:
+    """Hash of every word: 8 bytes each, where the words themselves would take some 50."""
+    words = text.encode().split()
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+
+
+def _windows_of(texts: list[tuple[int, np.ndarray]], width: int) -> Iterator[pa.RecordBatch]:
+    """Packed windows of some documents, given by id and word hashes and ordered by id, each distinct window once.
 
     Of equal windows in several of these documents only those of the smallest id travel; the
     others are known to go. So a group of copies sends little more than one copy.
     """
     sizes = np.array([len(words) for _, words in texts])
-    words = np.fromiter((xxhash.xxh3_64_intdigest(w) for _, text in texts for w in text), np.uint64, sizes.sum())
+    words = np.concatenate([words for _, words in texts])
     if len(words) < width:
         return
     n = len(words) - width + 1
@@ -165,25 +172,27 @@ def _repeats(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Recor
         carried = tuple(x[keep] for x in every)
 
 
+def _cut(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """Packed windows of all documents, given by id and text, some ``BATCH_WORDS`` words at a time."""
+    held, words = [], 0
+    for batch in batches:
+        for i, text in zip(batch[0].to_pylist(), batch[1]):
+            held.append((i, _word_hashes(text.as_py())))
+            words += len(held[-1][1])
+            if words > BATCH_WORDS:
+                yield from _windows_of(sorted(held, key=lambda h: h[0]), width)
+                held, words = [], 0
+    if held:
+        yield from _windows_of(sorted(held, key=lambda h: h[0]), width)
+
+
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 50) -> DataFrame:
     """Word ranges (``id``, ``start``, ``length``) covered by windows that a document with a smaller id also has.
 
     Ranges of one document may overlap. Rows with a null id or text have none.
     """
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, words = [], 0
-        for batch in batches:
-            for i, text in zip(batch[0].to_pylist(), batch[1]):
-                held.append((i, text.as_py().encode().split()))
-                words += len(held[-1][1])
-                if words > BATCH_WORDS:
-                    yield from _windows_of(sorted(held, key=lambda h: h[0]), width)
-                    held, words = [], 0
-        if held:
-            yield from _windows_of(sorted(held, key=lambda h: h[0]), width)
-
     rows = text_rows(docs, id_col, text_col).select(F.col("id").cast("bigint").alias("id"), "text").na.drop()
-    windows = rows.mapInArrow(cut, SCHEMA).repartition("bucket").sortWithinPartitions("bucket", "id", "start")
+    windows = rows.mapInArrow(lambda batches: _cut(batches, width), SCHEMA).repartition("bucket").sortWithinPartitions("bucket", "id", "start")
     return windows.mapInArrow(lambda batches: _repeats(batches, width), SCHEMA).select("id", "start", "length")
 
 
@@ -194,8 +203,11 @@ def repeats_by_document(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
 
 def stripped(text: str, ranges: str) -> Column:
-    """``n_words``, ``n_removed`` and ``kept``: the words of a text outside its ranges, joined by one space."""
-    return F.pandas_udf(_strip, "n_words bigint, n_removed bigint, kept string")(text, ranges)
+    """``n_words``, ``n_removed`` and ``kept``: the words of a text outside its ranges, joined by one space.
+
+    Marked as not deterministic, so that Spark computes it once where a filter and later columns use it.
+    """
+    return F.pandas_udf(_strip, "n_words bigint, n_removed bigint, kept string").asNondeterministic()(text, ranges)
 
 
 def _strip(texts: pd.Series, ranges: pd.Series) -> pd.DataFrame:

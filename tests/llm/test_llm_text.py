@@ -4,10 +4,13 @@ import hashlib
 import os
 import random
 import textwrap
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -131,6 +134,21 @@ def test_buckets_that_go_on_over_many_batches(spark):
     assert removed == {i: 55 if i else 0 for i in range(60)}
 
 
+def test_windows_of_many_texts_take_little_memory():
+    """A task's memory does not grow with the number of its texts."""
+    words = prose(12, 5000).split()
+    texts = (" ".join(random.Random(i).choices(words, k=3000)) for i in range(350))
+    batches = (pa.RecordBatch.from_pydict({"id": [i], "text": [text]}) for i, text in enumerate(texts))
+    tracemalloc.start()
+    try:
+        windows = sum(pc.sum(b["length"]).as_py() for b in passages._cut(batches, 50) if len(b) and b["windows"].null_count == 0)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert windows == 350 * (3000 - 49)
+    assert peak < 80e6
+
+
 ODD_TEXTS = [None, "", " \n", "a\x1cb don't 's'sa I'LL x<|endoftext|>y <|startoftext|>", "É é é ́a ΣΑΣ İx ǅ ẛ̣ 가 日本 👍🏽", "12 3a4b5 !!?a_b_ a b",
              "\x00\x01 a\x7fb ﬁ ½ ² <|endoftext İ'S K'Ll ,̸x", "b" * 30000, "word " * 9000]
 

@@ -41,6 +41,12 @@ def test_repeated_and_missing_ids(spark, tmp_path):
     assert found(left) == sorted([rows[0], rows[3], (2, words(90, "c")), rows[7], (None, words(90, "e")), rows[10]], key=str)
 
 
+def test_texts_are_stripped_once(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "some text", "en", "s", 9)], "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    plan = corpus_pipeline.without_repeats(spark, docs, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_unwanted_languages_go_and_missing_ones_are_filled(spark, tmp_path):
     """What a text is written in decides, not what its row says."""
     english, german = ["the house and the garden of the king", "there is nothing that they have with them"], ["das Haus und der Garten des Königs", "es gibt nichts was sie bei sich haben"]
